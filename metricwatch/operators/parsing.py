@@ -82,21 +82,23 @@ def settle(frame: DataFrame, keep: list[str], fields: list[Column]) -> DataFrame
 
 
 def parse_metric_samples(records: DataFrame, metric: str = "pkts",
-                         prefix: str | None = "ifpkts") -> DataFrame:
+                         prefix: str | None = "ifpkts", keep: list[str] | None = None) -> DataFrame:
     """Generic metric samples: ``topic, partition, offset, event_time, <metric>, interface``.
 
     ``event_time`` comes from the integer epoch milliseconds in ``timestamp``
     (NULL when missing, quoted or out of range). The metric is read leniently
     as a whole number (see :func:`lenient_whole_number`); its column name is
-    the field name with non-word characters replaced by ``_``.
+    the field name with non-word characters replaced by ``_``. ``keep`` names
+    further record columns (such as the append ``timestamp``) to carry along.
     """
+    carried = [*COORDINATES, *(keep or [])]
     if prefix is not None:
         records = records.where(matches_topics(prefix))
     data = F.from_json(payload_text(F.col("value")), metric_sample_schema(metric))
-    decoded = records.select(*COORDINATES, data.alias("d"))
+    decoded = records.select(*carried, data.alias("d"))
     metric_field = F.col("d").getField(metric)
     typed = decoded.select(
-        *COORDINATES,
+        *carried,
         F.col("d.timestamp").alias("_millis"),
         F.when(~variant_kind(metric_field).isin("DOUBLE", "FLOAT"),
                F.try_variant_get(metric_field, "$", "string")).alias("_literal"),
@@ -104,7 +106,7 @@ def parse_metric_samples(records: DataFrame, metric: str = "pkts",
     )
     return settle(
         typed,
-        COORDINATES,
+        carried,
         [
             epoch_millis_time(F.col("_millis")).alias("event_time"),
             whole_number_text(F.col("_literal")).alias(metric_column_name(metric)),

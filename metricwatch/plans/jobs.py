@@ -10,7 +10,28 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from metricwatch.operators.baselines import (
+    attach_current_level,
+    attach_host_level,
+    current_levels,
+    host_levels,
+    trim_space,
+)
 from metricwatch.operators.medians import approx_median, exact_median, median_and_mad
+from metricwatch.operators.quality import (
+    alert_rate,
+    alert_summary,
+    lateness_by_topic,
+    redelivery_by_topic,
+)
+from metricwatch.operators.windows import (
+    volatile_sources,
+    window_counts,
+    window_median,
+    window_outliers,
+    window_stddev,
+    with_window_median,
+)
 from metricwatch.operators.parsing import (
     parse_cpu_samples,
     parse_metric_samples,
@@ -26,7 +47,9 @@ from metricwatch.plans.detectors import (
     packet_alerts,
     scored_samples,
 )
-from metricwatch.settings import CPU_THRESHOLD, GENERIC_THRESHOLD
+from metricwatch.settings import CPU_THRESHOLD, GENERIC_THRESHOLD, fresh_folder
+from metricwatch.sinks.alerts import index_alerts, publish_alerts
+from metricwatch.sources.baselines import read_host_baselines, read_interface_baselines
 from metricwatch.sources.records import check_prefix, read_records, subscribe
 
 RECORD_TABLES = ("metric_records", "cpu_records", "plugin_records")
@@ -252,3 +275,191 @@ def approx_outlier_alerts(spark: SparkSession, data_dir: str, rank_error: float
     return scored.where(F.col("score") >= F.lit(threshold)).select(
         "topic", "partition", "offset", "pkts", "interface", "median_used", "mad_used", "score"
     )
+
+
+# Windows ------------------------------------------------------------------
+
+CPU_WINDOW = ("2 minutes", "1 minute")
+
+
+def tumbling_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """CPU samples per five-minute tumbling window of creation time."""
+    return window_counts(cpu_samples(spark, data_dir), "created_at", "5 minutes")
+
+
+def sample_time_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Packet samples per five-minute tumbling window of event time."""
+    return window_counts(packet_samples(spark, data_dir), "event_time", "5 minutes")
+
+
+def cpu_window_stddev(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sample standard deviation of CPU usage per host and sliding two-minute window."""
+    samples = cpu_samples(spark, data_dir).where(F.col("source_computer").isNotNull())
+    return window_stddev(samples, "created_at", "usage", ["source_computer"], *CPU_WINDOW).select(
+        "source_computer", "window_start", "window_end",
+        F.col("samples").cast("bigint").alias("samples"), "stddev",
+    )
+
+
+def cpu_volatile_sources(spark: SparkSession, data_dir: str, threshold: float = 3.1) -> DataFrame:
+    """Hosts whose window standard deviations vary by more than ``threshold``."""
+    spread = volatile_sources(cpu_window_stddev(spark, data_dir), ["source_computer"], threshold)
+    return spread.select(
+        "source_computer", F.col("windows").cast("bigint").alias("windows"), "volatility"
+    )
+
+
+def cpu_sliding_median(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Median CPU usage per host and sliding two-minute window."""
+    samples = cpu_samples(spark, data_dir).where(F.col("source_computer").isNotNull())
+    return window_median(samples, "created_at", "usage", ["source_computer"], *CPU_WINDOW).select(
+        "source_computer", "window_start", "window_end", "samples", "median"
+    )
+
+
+def window_median_deviation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every CPU sample with the median usage of each of its windows (all hosts) and its deviation."""
+    rows = with_window_median(cpu_samples(spark, data_dir), "created_at", "usage", *CPU_WINDOW)
+    return rows.select(
+        "window_start", "window_end", "topic", "partition", "offset", "created_at", "usage",
+        "source_computer", "window_median", "deviation",
+    )
+
+
+def cpu_window_outliers(spark: SparkSession, data_dir: str, k: float = 3.0) -> DataFrame:
+    """Per-host sliding-window detector: rows at least ``k`` MADs from the window median."""
+    rows = window_outliers(cpu_samples(spark, data_dir), "created_at", "usage",
+                           ["source_computer"], *CPU_WINDOW, k=k)
+    return rows.select(
+        "window_start", "window_end", "source_computer", "topic", "partition", "offset",
+        "created_at", "usage", "median", "mad",
+    )
+
+
+def packet_window_outliers(spark: SparkSession, data_dir: str, k: float = 3.0) -> DataFrame:
+    """The sliding-window k-MAD detector on packet counts per interface."""
+    rows = window_outliers(packet_samples(spark, data_dir), "event_time", "pkts",
+                           ["interface"], *CPU_WINDOW, k=k)
+    return rows.select(
+        "window_start", "window_end", "interface", "topic", "partition", "offset",
+        "event_time", "pkts", "median", "mad",
+    )
+
+
+def plugin_window_outliers(spark: SparkSession, data_dir: str, k: float = 3.0) -> DataFrame:
+    """The sliding-window k-MAD detector on plugin samples per host and plugin."""
+    rows = window_outliers(plugin_samples(spark, data_dir), "event_time", "values",
+                           ["interface", "plugin"], *CPU_WINDOW, k=k)
+    return rows.select(
+        "window_start", "window_end", "interface", "plugin", "topic", "partition", "offset",
+        "pos", "event_time", "values", "median", "mad",
+    )
+
+
+# Baselines -----------------------------------------------------------------
+
+
+def host_baseline_levels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The wide host baseline table as one level per host and plugin."""
+    return host_levels(read_host_baselines(spark, table_path(data_dir, "host_baselines")))
+
+
+def current_interface_baselines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One current expected level per interface, merged from the edit history."""
+    return current_levels(read_interface_baselines(spark, table_path(data_dir, "interface_baselines")))
+
+
+def interface_baseline_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each packet sample with its interface's current level and its excess over it."""
+    enriched = attach_current_level(
+        packet_samples(spark, data_dir), current_interface_baselines(spark, data_dir),
+        "interface", "pkts",
+    )
+    return enriched.select(
+        "topic", "partition", "offset", "event_time", "interface", "pkts", "base", "excess"
+    )
+
+
+def envelope_baseline_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Plugin samples with the configured level of their exact host and plugin."""
+    enriched = attach_host_level(plugin_samples(spark, data_dir), host_baseline_levels(spark, data_dir))
+    return enriched.select(
+        "topic", "partition", "offset", "pos", "event_time", "interface", "plugin", "values",
+        F.col("base").cast("int").alias("base"), "excess",
+    )
+
+
+def configured_vs_observed_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Observed median packet count per (trimmed) interface next to its configured level."""
+    samples = packet_samples(spark, data_dir).where(F.col("interface").isNotNull())
+    trimmed = samples.withColumn("interface", trim_space(F.col("interface")))
+    observed = exact_median(trimmed, "pkts", ["interface"])
+    current = current_interface_baselines(spark, data_dir).select(
+        F.col("name").alias("interface"), F.col("base").alias("configured_base")
+    )
+    joined = observed.join(current, "interface", "left")
+    return joined.select(
+        "interface",
+        "samples",
+        F.col("median").alias("observed_median"),
+        "configured_base",
+        (F.col("median") - F.col("configured_base")).alias("difference"),
+    )
+
+
+# Delivery quality and alert reports -----------------------------------------
+
+
+def late_sample_counts(spark: SparkSession, data_dir: str, lateness_seconds: float = 300.0) -> DataFrame:
+    """Per topic: samples, those later than the 5-minute watermark delay, and the worst delay."""
+    samples = parse_metric_samples(records(spark, data_dir), "pkts", "ifpkts", keep=["timestamp"])
+    return lateness_by_topic(samples, lateness_seconds).select(
+        "topic", F.col("samples").cast("bigint").alias("samples"),
+        F.col("late").cast("bigint").alias("late"), "max_delay_seconds",
+    )
+
+
+def redelivery_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per topic: rows, records, distinct payloads and payloads delivered at several offsets."""
+    frames = [records(spark, data_dir, name) for name in RECORD_TABLES]
+    merged = frames[0]
+    for frame in frames[1:]:
+        merged = merged.unionByName(frame)
+    return redelivery_by_topic(merged)
+
+
+def _packet_alert_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    return packet_alerts(packet_samples(spark, data_dir))
+
+
+def alert_counts_per_window(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flagship alerts per interface and five-minute window of event time."""
+    rate = alert_rate(_packet_alert_rows(spark, data_dir), "interface", "event_time")
+    return rate.select("interface", "window_start", "window_end",
+                       F.col("alerts").cast("bigint").alias("alerts"), "max_score")
+
+
+def source_alert_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per interface: alert count, strongest score, first and last event, spikes."""
+    summary = alert_summary(_packet_alert_rows(spark, data_dir), "interface", "event_time", "pkts")
+    return summary.select(
+        "interface", F.col("alerts").cast("bigint").alias("alerts"), "max_score",
+        "first_event", "last_event", F.col("spikes").cast("bigint").alias("spikes"),
+    )
+
+
+# Sinks -----------------------------------------------------------------------
+
+
+def alert_topic_publish(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flagship alerts written as unkeyed records of topic ``alert`` to an alert folder."""
+    folder = fresh_folder(spark, "alert-topic")
+    publish_alerts(packet_outlier_alerts(spark, data_dir), folder)
+    return spark.read.parquet(folder).select("topic", "key", "value")
+
+
+def alert_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flagship alert messages copied into a store partitioned by alert date."""
+    store = fresh_folder(spark, "alert-store")
+    index_alerts(packet_outlier_alerts(spark, data_dir), store)
+    return spark.read.parquet(store).select("alert_date", "timestamp", "pkts", "interface")
