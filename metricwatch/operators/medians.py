@@ -6,11 +6,12 @@ aggregate, so the shuffle carries one row per distinct value and partition,
 not one per sample.
 
 The middle ranks are then located without putting a whole group into one
-task. The histogram is range-partitioned on ``(keys..., value)``, which
-splits a hot group (one interface holding a third of all samples) over many
-partitions. Each partition computes running counts of its own rows; the
-per-partition totals, one row per (partition, group), give every partition
-its starting rank, and the rows holding the two middle ranks are kept.
+task: the histogram rows are grouped into order-preserving log-scale
+buckets of their value, the bucket totals locate the one or two buckets
+holding the middle ranks, and only those buckets' rows are ranked. A hot
+group (one interface holding a third of all samples) is thus spread over
+its buckets, and every step is deterministic, so a recomputed task after a
+lost executor gives the same answer.
 
 The median is the middle value, or the mean of the two middle values for an
 even count; the MAD is the median of ``|x - median|`` over the same values,
@@ -25,7 +26,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from metricwatch.settings import shuffle_partitions
 
 # Exact decimal types for medians (half units) and deviations of 64-bit values.
 MEDIAN_TYPE = "decimal(21,1)"
@@ -56,40 +56,64 @@ def merge_histograms(frames: Sequence[DataFrame], value: str,
     return merged.groupBy(*keys, value).agg(F.sum("n").cast("bigint").alias("n"))
 
 
+# Sub-buckets per doubling of a value's magnitude.
+BUCKETS_PER_OCTAVE = 16
+
+
+def value_bucket(c: Column) -> Column:
+    """Order-preserving bucket of a value: sign times its log-scale magnitude class.
+
+    Monotone in the value, deterministic, and at most a few thousand
+    distinct buckets per group; a bucket of integers around ``v`` holds at
+    most about ``v / 16`` distinct values.
+    """
+    x = c.cast("double")
+    magnitude = F.floor(F.log2(F.abs(x) + F.lit(1.0)) * F.lit(BUCKETS_PER_OCTAVE)) + F.lit(1)
+    return (F.signum(x) * magnitude).cast("long")
+
+
 def middle_values(hist: DataFrame, value: str, keys: Sequence[str] = ()) -> DataFrame:
     """``(keys..., samples, low, high)``: the values at the two middle ranks.
 
     For an odd count both are the middle value. ``hist`` holds
     ``(keys..., value, n)`` with positive ``n``.
+
+    Ranks are found in two steps, both deterministic. Bucket totals
+    (a bounded number per group) give each bucket its first rank and show
+    which one or two buckets hold the middle ranks; only the histogram rows
+    of those buckets are then ranked one by one. A hot group is spread over
+    its buckets, and most of its rows never reach the ranking step.
     """
-    spark = hist.sparkSession
     keys = list(keys)
-    split = (
-        hist.repartitionByRange(shuffle_partitions(spark), *_cols(keys), F.col(value))
-        .withColumn("_split", F.spark_partition_id())
-    )
-    in_split = (
-        Window.partitionBy("_split", *keys)
-        .orderBy(value)
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    split = split.withColumn("_upto", F.sum("n").over(in_split))
-
-    totals = split.groupBy("_split", *keys).agg(F.sum("n").alias("_in_split"))
+    bucketed = hist.withColumn("_bucket", value_bucket(F.col(value)))
+    totals = bucketed.groupBy(*keys, "_bucket").agg(F.sum("n").alias("_in_bucket"))
     group = Window.partitionBy(*keys)
-    before = group.orderBy("_split").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = group.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     totals = totals.select(
-        "_split",
         *keys,
-        F.coalesce(F.sum("_in_split").over(before), F.lit(0)).alias("_before"),
-        F.sum("_in_split").over(group).alias("samples"),
+        "_bucket",
+        "_in_bucket",
+        F.coalesce(F.sum("_in_bucket").over(earlier), F.lit(0)).alias("_before"),
+        F.sum("_in_bucket").over(group).alias("samples"),
+    )
+    low_rank = F.floor((F.col("samples") + 1) / 2)
+    high_rank = F.floor(F.col("samples") / 2) + 1
+    bucket_first = F.col("_before") + 1
+    bucket_last = F.col("_before") + F.col("_in_bucket")
+    targets = totals.where(
+        ((bucket_first <= low_rank) & (low_rank <= bucket_last))
+        | ((bucket_first <= high_rank) & (high_rank <= bucket_last))
     )
 
-    ranked = split.join(totals, ["_split", *keys])
+    candidates = bucketed.join(targets, [*keys, "_bucket"])
+    in_bucket = (
+        Window.partitionBy(*keys, "_bucket")
+        .orderBy(value)
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    )
+    ranked = candidates.withColumn("_upto", F.sum("n").over(in_bucket))
     last = F.col("_before") + F.col("_upto")
     first = last - F.col("n") + 1
-    low_rank = F.floor((F.col("samples") + 1) / 2)
-    high_rank = F.floor(F.col("samples") / 2) + 1
     holds_low = (first <= low_rank) & (low_rank <= last)
     holds_high = (first <= high_rank) & (high_rank <= last)
     return (
