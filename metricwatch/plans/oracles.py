@@ -1,25 +1,258 @@
-"""DuckDB statements that state what some jobs return, used to test them.
+"""DuckDB statements that state what the batch jobs return, used to test them.
 
-Each statement runs over the record tables registered as views under their
-table names (``metric_records``, ``cpu_records``, ...).
+Each statement runs over the record tables registered as DuckDB views under
+their table names (``metric_records``, ``cpu_records``, ``plugin_records``,
+``interface_baselines``, ``host_baselines``). They decode the payloads
+independently of Spark: DuckDB reads every JSON decimal as a double, so the
+literal text of a number is taken from the payload itself, after DuckDB has
+checked that the payload is a JSON object and the field a number.
 """
 
 from __future__ import annotations
 
-from pathlib import Path
+# Plain number after trimming: optional sign, digits with an optional dot and
+# digits, or a dot and digits.
+_WHOLE = r"\s*[+-]?(\d+\.?\d*|\.\d*)\s*"
+_WHOLE_PARTS = r"^\s*([+-]?)(\d*)(?:\.\d*)?\s*$"
 
-_SQL_DIR = Path(__file__).with_name("sql")
 
+def _lenient(literal: str) -> str:
+    return (
+        f"CASE WHEN {literal} IS NOT NULL AND NOT regexp_matches({literal}, '[eE]')"
+        f" AND regexp_full_match({literal}, '{_WHOLE}')"
+        f" THEN TRY_CAST(regexp_replace({literal}, '{_WHOLE_PARTS}', '\\10\\2') AS BIGINT) END"
+    )
 
-def load(name: str) -> str:
-    """The statement stored in ``sql/<name>.sql``."""
-    return (_SQL_DIR / f"{name}.sql").read_text()
 
+def _metric_samples(name: str, field: str, pattern: str, column: str) -> str:
+    literal = (
+        f"CASE WHEN ok AND json_type(txt, '$.\"{field}\"') IN ('BIGINT', 'UBIGINT', 'DOUBLE')"
+        f" THEN regexp_extract(txt, '\"{field}\"\\s*:\\s*(-?[0-9][0-9.eE+-]*)', 1)"
+        f" WHEN ok AND json_type(txt, '$.\"{field}\"') = 'VARCHAR'"
+        f" THEN json_extract_string(txt, '$.\"{field}\"') END"
+    )
+    return f"""{name} AS (
+  SELECT topic, "partition", "offset", appended,
+         CASE WHEN millis BETWEEN -62135596800000 AND 253402300799999
+              THEN make_timestamp(millis * 1000) END AS event_time,
+         {_lenient('literal')} AS {column},
+         interface
+  FROM (
+    SELECT topic, "partition", "offset", appended,
+           CASE WHEN ok AND json_type(txt, '$.timestamp') IN ('BIGINT', 'UBIGINT')
+                THEN TRY_CAST(json_extract(txt, '$.timestamp') AS BIGINT) END AS millis,
+           {literal} AS literal,
+           CASE WHEN ok AND json_type(txt, '$.interface') = 'VARCHAR'
+                THEN json_extract_string(txt, '$.interface') END AS interface
+    FROM (
+      SELECT topic, "partition", "offset", "timestamp" AS appended,
+             CASE WHEN coalesce(json_type(CASE WHEN json_valid(txt) THEN txt END) = 'OBJECT', false) THEN txt END AS txt,
+             coalesce(json_type(CASE WHEN json_valid(txt) THEN txt END) = 'OBJECT', false) AS ok
+      FROM (SELECT *, decode(value) AS txt FROM metric_records)
+      WHERE regexp_full_match(topic, '{pattern}')
+    )
+  )
+)"""
 
-def _all() -> dict[str, str]:
-    if not _SQL_DIR.is_dir():
-        return {}
-    return {p.stem: p.read_text() for p in sorted(_SQL_DIR.glob("*.sql"))}
 
+PACKET_SAMPLES_CTE = _metric_samples("packet_samples", "pkts", "ifpkts.*", "pkts")
+BYTE_SAMPLES_CTE = _metric_samples("byte_samples", "rx-bytes", "ifbytes.*", "rx_bytes")
 
-ORACLES: dict[str, str] = _all()
+CPU_SAMPLES_CTE = r"""cpu_samples AS (
+  SELECT topic, "partition", "offset",
+         CASE WHEN time_kind IN ('BIGINT', 'UBIGINT', 'DOUBLE')
+                   AND TRY_CAST(time_text AS DOUBLE) BETWEEN -62135596800 AND 253402300799
+              THEN make_timestamp(CAST(round(TRY_CAST(time_text AS DECIMAL(38, 9)) * 1000000) AS BIGINT))
+              WHEN time_kind = 'VARCHAR'
+                   AND regexp_full_match(time_text, '\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d{1,9})?(Z|[+-]\d{2}:\d{2})?')
+              THEN CAST(timezone('UTC', CAST(
+                     regexp_replace(time_text, '^(\d{4}-\d{2}-\d{2})[T ](.*?)(Z)?$', '\1 \2') ||
+                     CASE WHEN regexp_matches(time_text, '[+-]\d{2}:\d{2}$') THEN '' ELSE '+00:00' END
+                   AS TIMESTAMPTZ)) AS TIMESTAMP)
+         END AS created_at,
+         CASE WHEN usage_kind IN ('BIGINT', 'UBIGINT') THEN TRY_CAST(usage_text AS INTEGER) END AS usage,
+         source_computer
+  FROM (
+    SELECT topic, "partition", "offset",
+           CASE WHEN ok THEN json_type(txt, '$.created_at') END AS time_kind,
+           CASE WHEN ok THEN json_extract_string(txt, '$.created_at') END AS time_text,
+           CASE WHEN ok THEN json_type(txt, '$.usage') END AS usage_kind,
+           CASE WHEN ok THEN json_extract_string(txt, '$.usage') END AS usage_text,
+           CASE WHEN ok AND json_type(txt, '$.source_computer') = 'VARCHAR'
+                THEN json_extract_string(txt, '$.source_computer') END AS source_computer
+    FROM (
+      SELECT topic, "partition", "offset",
+             CASE WHEN coalesce(json_type(CASE WHEN json_valid(txt) THEN txt END) = 'OBJECT', false) THEN txt END AS txt,
+             coalesce(json_type(CASE WHEN json_valid(txt) THEN txt END) = 'OBJECT', false) AS ok
+      FROM (SELECT *, decode(value) AS txt FROM cpu_records)
+      WHERE regexp_full_match(topic, 'hostcpu.*')
+    )
+  )
+)"""
+
+
+def _alert_value(time_key: str, time_col: str, metric_key: str, metric_col: str,
+                 source_col: str) -> str:
+    return (
+        "'{' || array_to_string(list_filter(["
+        f"CASE WHEN {time_col} IS NOT NULL THEN '\"{time_key}\":\"' || "
+        f"strftime({time_col}, '%Y-%m-%dT%H:%M:%S.%g') || 'Z\"' END, "
+        f"CASE WHEN {metric_col} IS NOT NULL THEN '\"{metric_key}\":' || CAST({metric_col} AS VARCHAR) END, "
+        f"CASE WHEN {source_col} IS NOT NULL THEN '\"{source_col}\":' || to_json({source_col}) END"
+        "], lambda x: x IS NOT NULL), ',') || '}'"
+    )
+
+
+def _pooled_scores(samples: str, metric: str) -> str:
+    return f"""valid AS (SELECT * FROM {samples} WHERE {metric} IS NOT NULL),
+  med AS (SELECT quantile_cont({metric}, 0.5) AS median FROM valid),
+  stats AS (SELECT median, quantile_cont(abs({metric} - median), 0.5) AS mad FROM valid, med GROUP BY median),
+  scored AS (
+    SELECT valid.*, median, mad, abs({metric} - median) AS deviation,
+           abs({metric} - median) / nullif(CAST(1.4826 AS DOUBLE) * mad, 0) AS score
+    FROM valid, stats
+  )"""
+
+
+GLOBAL_MEDIAN_SQL = f"""WITH {PACKET_SAMPLES_CTE}
+SELECT count(pkts) AS samples, quantile_cont(pkts, 0.5) AS median FROM packet_samples"""
+
+GLOBAL_MAD_SQL = f"""WITH {PACKET_SAMPLES_CTE},
+  med AS (SELECT count(pkts) AS samples, quantile_cont(pkts, 0.5) AS median FROM packet_samples)
+SELECT samples, median, (SELECT quantile_cont(abs(pkts - median), 0.5) FROM packet_samples) AS mad FROM med"""
+
+PARSE_PACKET_SAMPLES_SQL = f"""WITH {PACKET_SAMPLES_CTE}
+SELECT topic, "partition", "offset", event_time, pkts, interface FROM packet_samples"""
+
+PARSE_CPU_SAMPLES_SQL = f"""WITH {CPU_SAMPLES_CTE}
+SELECT topic, "partition", "offset", created_at, usage, source_computer FROM cpu_samples"""
+
+ROBUST_SCORES_SQL = f"""WITH {PACKET_SAMPLES_CTE},
+  {_pooled_scores('packet_samples', 'pkts')}
+SELECT topic, "partition", "offset", pkts, interface, median, deviation, mad, score FROM scored"""
+
+PACKET_OUTLIER_ALERTS_SQL = f"""WITH {PACKET_SAMPLES_CTE},
+  {_pooled_scores('packet_samples', 'pkts')}
+SELECT topic, "partition", "offset", event_time, pkts, interface, score,
+       {_alert_value('timestamp', 'event_time', 'pkts', 'pkts', 'interface')} AS value
+FROM scored WHERE score >= 3.12"""
+
+BYTE_OUTLIER_ALERTS_SQL = f"""WITH {BYTE_SAMPLES_CTE},
+  {_pooled_scores('byte_samples', 'rx_bytes')}
+SELECT topic, "partition", "offset", event_time, rx_bytes, interface, score,
+       {_alert_value('timestamp', 'event_time', 'rx-bytes', 'rx_bytes', 'interface')} AS value
+FROM scored WHERE score >= 3.12"""
+
+CPU_OUTLIER_ALERTS_SQL = f"""WITH {CPU_SAMPLES_CTE},
+  {_pooled_scores('cpu_samples', 'usage')}
+SELECT topic, "partition", "offset", created_at, usage, source_computer, score,
+       {_alert_value('created_at', 'created_at', 'usage', 'usage', 'source_computer')} AS value
+FROM scored WHERE score >= 3.2"""
+
+THRESHOLD_SWEEP_SQL = f"""WITH {PACKET_SAMPLES_CTE},
+  {_pooled_scores('packet_samples', 'pkts')},
+  thresholds AS (SELECT unnest([3.0, 3.12, 3.2, 3.5]) AS threshold)
+SELECT CAST(threshold AS DOUBLE) AS threshold,
+       count(*) FILTER (WHERE score >= threshold) AS alerts,
+       count(*) FILTER (WHERE deviation >= threshold * mad AND mad > 0) AS k_mad_rows
+FROM thresholds, scored GROUP BY threshold"""
+
+EXCESS_OVER_MEDIAN_SQL = f"""WITH {PACKET_SAMPLES_CTE},
+  valid AS (SELECT * FROM packet_samples WHERE pkts IS NOT NULL),
+  med AS (SELECT quantile_cont(pkts, 0.5) AS median FROM valid)
+SELECT topic, "partition", "offset", pkts, interface, median, pkts - median AS excess
+FROM valid, med WHERE pkts - median >= 3.12"""
+
+SOURCE_MEDIAN_MAD_SQL = f"""WITH {PACKET_SAMPLES_CTE},
+  valid AS (SELECT * FROM packet_samples WHERE pkts IS NOT NULL AND interface IS NOT NULL),
+  med AS (SELECT interface, count(*) AS samples, quantile_cont(pkts, 0.5) AS median FROM valid GROUP BY interface)
+SELECT med.interface, samples, median, quantile_cont(abs(pkts - median), 0.5) AS mad
+FROM valid JOIN med USING (interface) GROUP BY med.interface, samples, median"""
+
+SOURCE_OUTLIER_ALERTS_SQL = f"""WITH {PACKET_SAMPLES_CTE},
+  valid AS (SELECT * FROM packet_samples WHERE pkts IS NOT NULL AND interface IS NOT NULL),
+  med AS (SELECT interface, quantile_cont(pkts, 0.5) AS median FROM valid GROUP BY interface),
+  stats AS (SELECT interface, median, quantile_cont(abs(pkts - median), 0.5) AS mad
+            FROM valid JOIN med USING (interface) GROUP BY interface, median),
+  scored AS (SELECT valid.*, median, mad, abs(pkts - median) / nullif(CAST(1.4826 AS DOUBLE) * mad, 0) AS score
+             FROM valid JOIN stats USING (interface))
+SELECT topic, "partition", "offset", event_time, pkts, interface, median, mad, score,
+       {_alert_value('timestamp', 'event_time', 'pkts', 'pkts', 'interface')} AS value
+FROM scored WHERE score >= 3.12"""
+
+SAMPLE_TIME_WINDOWS_SQL = f"""WITH {PACKET_SAMPLES_CTE},
+  w AS (SELECT epoch_us(event_time) // 300000000 * 300000000 AS start_us FROM packet_samples WHERE event_time IS NOT NULL)
+SELECT make_timestamp(start_us) AS window_start, make_timestamp(start_us + 300000000) AS window_end,
+       count(*) AS samples
+FROM w GROUP BY start_us"""
+
+TUMBLING_COUNT_SQL = f"""WITH {CPU_SAMPLES_CTE},
+  w AS (SELECT epoch_us(created_at) // 300000000 * 300000000 AS start_us FROM cpu_samples WHERE created_at IS NOT NULL)
+SELECT make_timestamp(start_us) AS window_start, make_timestamp(start_us + 300000000) AS window_end,
+       count(*) AS samples
+FROM w GROUP BY start_us"""
+
+SLIDING_MEDIAN_SQL = f"""WITH {CPU_SAMPLES_CTE},
+  valid AS (SELECT * FROM cpu_samples
+            WHERE created_at IS NOT NULL AND usage IS NOT NULL AND source_computer IS NOT NULL),
+  pairs AS (
+    SELECT source_computer, usage, epoch_us(created_at) // 60000000 * 60000000 - k * 60000000 AS start_us
+    FROM valid, (SELECT unnest([0, 1]) AS k)
+  )
+SELECT source_computer, make_timestamp(start_us) AS window_start, make_timestamp(start_us + 120000000) AS window_end,
+       count(*) AS samples, quantile_cont(usage, 0.5) AS median
+FROM pairs GROUP BY source_computer, start_us"""
+
+HOST_BASELINE_LEVELS_SQL = """SELECT name, plugin, CAST(base AS INTEGER) AS base
+FROM host_baselines UNPIVOT INCLUDE NULLS (base FOR plugin IN (cpu, ram, disk))"""
+
+CURRENT_INTERFACE_BASELINES_SQL = r"""WITH named AS (
+  SELECT regexp_replace(name, '^\s+|\s+$', '', 'g') AS name, base, edited_at
+  FROM interface_baselines WHERE name IS NOT NULL AND regexp_replace(name, '^\s+|\s+$', '', 'g') <> ''
+),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY name ORDER BY edited_at DESC, base DESC NULLS LAST) AS rn
+  FROM named
+),
+versions AS (SELECT name, count(*) AS versions FROM (SELECT DISTINCT name, base, edited_at FROM named) GROUP BY name)
+SELECT ranked.name, base, edited_at, versions FROM ranked JOIN versions USING (name) WHERE rn = 1"""
+
+REDELIVERY_COUNTS_SQL = """WITH all_records AS (
+  SELECT * FROM metric_records UNION ALL SELECT * FROM cpu_records UNION ALL SELECT * FROM plugin_records
+),
+volume AS (SELECT topic, count(*) AS rows, count(DISTINCT ("partition", "offset")) AS records FROM all_records GROUP BY topic),
+per_payload AS (
+  SELECT topic, value, count(DISTINCT ("partition", "offset")) AS offsets
+  FROM all_records WHERE value IS NOT NULL GROUP BY topic, value
+),
+payloads AS (SELECT topic, count(*) AS payloads, count(*) FILTER (WHERE offsets >= 2) AS repeated_payloads
+             FROM per_payload GROUP BY topic)
+SELECT volume.topic, rows, records, coalesce(payloads, 0) AS payloads,
+       coalesce(repeated_payloads, 0) AS repeated_payloads
+FROM volume LEFT JOIN payloads USING (topic)"""
+
+TOPIC_SUBSCRIPTION_SQL = """SELECT * FROM (
+  SELECT * FROM metric_records UNION ALL SELECT * FROM cpu_records UNION ALL SELECT * FROM plugin_records
+) WHERE regexp_full_match(topic, 'ifpkts.*')"""
+
+ORACLES: dict[str, str] = {
+    "parse_packet_samples": PARSE_PACKET_SAMPLES_SQL,
+    "parse_cpu_samples": PARSE_CPU_SAMPLES_SQL,
+    "global_median": GLOBAL_MEDIAN_SQL,
+    "global_mad": GLOBAL_MAD_SQL,
+    "robust_scores": ROBUST_SCORES_SQL,
+    "packet_outlier_alerts": PACKET_OUTLIER_ALERTS_SQL,
+    "byte_outlier_alerts": BYTE_OUTLIER_ALERTS_SQL,
+    "cpu_outlier_alerts": CPU_OUTLIER_ALERTS_SQL,
+    "threshold_sweep": THRESHOLD_SWEEP_SQL,
+    "excess_over_median": EXCESS_OVER_MEDIAN_SQL,
+    "source_median_mad": SOURCE_MEDIAN_MAD_SQL,
+    "source_outlier_alerts": SOURCE_OUTLIER_ALERTS_SQL,
+    "sample_time_windows": SAMPLE_TIME_WINDOWS_SQL,
+    "tumbling_count": TUMBLING_COUNT_SQL,
+    "sliding_median": SLIDING_MEDIAN_SQL,
+    "host_baseline_levels": HOST_BASELINE_LEVELS_SQL,
+    "current_interface_baselines": CURRENT_INTERFACE_BASELINES_SQL,
+    "redelivery_counts": REDELIVERY_COUNTS_SQL,
+    "topic_subscription": TOPIC_SUBSCRIPTION_SQL,
+}
