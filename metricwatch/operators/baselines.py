@@ -48,6 +48,29 @@ def current_levels(edits: DataFrame) -> DataFrame:
     )
 
 
+def merge_current_levels(current: DataFrame, updates: DataFrame) -> DataFrame:
+    """Upsert newer current levels into a current-level table keyed by name.
+
+    For each name the row with the greater ``(edited_at, base)`` wins, by
+    the same rule as :func:`current_levels`; names only in one side are kept.
+    ``versions`` of a merged name counts the versions of both sides, so
+    updates should hold only edits the table has not seen.
+    """
+    both = current.select("name", "base", "edited_at", "versions").unionByName(
+        updates.select("name", "base", "edited_at", "versions")
+    )
+    merged = both.groupBy("name").agg(
+        F.max(F.struct("edited_at", "base")).alias("_latest"),
+        F.sum("versions").alias("versions"),
+    )
+    return merged.select(
+        "name",
+        F.col("_latest.base").alias("base"),
+        F.col("_latest.edited_at").alias("edited_at"),
+        F.col("versions").cast("bigint").alias("versions"),
+    )
+
+
 def agreed_levels(levels: DataFrame, keys: list[str]) -> DataFrame:
     """One row per key: the level when all rows for the key agree, else NULL."""
     grouped = levels.groupBy(*keys).agg(

@@ -7,6 +7,8 @@ Each job takes a SparkSession and the folder holding the Parquet tables
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +17,7 @@ from metricwatch.operators.baselines import (
     attach_host_level,
     current_levels,
     host_levels,
+    merge_current_levels,
     trim_space,
 )
 from metricwatch.operators.medians import approx_median, exact_median, median_and_mad
@@ -369,6 +372,40 @@ def current_interface_baselines(spark: SparkSession, data_dir: str) -> DataFrame
     return current_levels(read_interface_baselines(spark, table_path(data_dir, "interface_baselines")))
 
 
+def upsert_current_baselines(spark: SparkSession, edits: DataFrame, table: str) -> DataFrame:
+    """Upsert the current levels of new ``edits`` into the current-baseline table at ``table``.
+
+    The table is append-only: each upsert adds a complete snapshot under a
+    new ``version=<microseconds>`` folder, and readers take the highest
+    version (see :func:`read_current_baselines`). Nothing is rewritten or
+    deleted, so a failed upsert leaves the previous snapshot in force.
+    """
+    updates = current_levels(edits)
+    previous = read_current_baselines(spark, table)
+    merged = updates if previous is None else merge_current_levels(previous, updates)
+    version = int(time.time() * 1_000_000)
+    merged.write.parquet(f"{table.rstrip('/')}/version={version}")
+    return read_current_baselines(spark, table)
+
+
+def current_interface_baselines_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The edit history upserted into a fresh current-baseline table, read back."""
+    edits = read_interface_baselines(spark, table_path(data_dir, "interface_baselines"))
+    return upsert_current_baselines(spark, edits, fresh_folder(spark, "current-baselines"))
+
+
+def read_current_baselines(spark: SparkSession, table: str) -> DataFrame | None:
+    """The latest snapshot of a current-baseline table, or None when it has none yet."""
+    try:
+        snapshots = spark.read.parquet(table)
+    except Exception:
+        return None
+    latest = snapshots.agg(F.max("version")).first()[0]
+    if latest is None:
+        return None
+    return snapshots.where(F.col("version") == F.lit(latest)).drop("version")
+
+
 def interface_baseline_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each packet sample with its interface's current level and its excess over it."""
     enriched = attach_current_level(

@@ -56,8 +56,15 @@ def check_prefix(prefix: str, alert_topic: str = ALERT_TOPIC) -> str:
 
 
 def matches_topics(prefix: str, topic: Column | None = None) -> Column:
-    """Predicate: the whole topic name matches ``prefix + '.*'``."""
+    """Predicate: the whole topic name matches ``prefix + '.*'``.
+
+    A prefix without pattern characters is a plain ``startsWith``, which the
+    Parquet reader uses to skip row groups and a topic-partitioned archive
+    uses to skip whole folders; other prefixes are matched as patterns.
+    """
     topic = F.col("topic") if topic is None else topic
+    if re.fullmatch(r"[A-Za-z0-9_\-]*", prefix):
+        return topic.startswith(prefix)
     return topic.rlike(f"^(?:{topic_pattern(prefix)})$")
 
 

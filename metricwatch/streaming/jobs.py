@@ -177,28 +177,31 @@ def combined_detectors_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 # Row capture, baseline refresh and archive ---------------------------------
 
 
-def capture_samples(stream: DataFrame, parse, target: str, checkpoint: str,
+def capture_samples(stream: DataFrame, parse, table: str, path: str, checkpoint: str,
                     trigger: dict | None = None):
-    """Append parsed samples of a stream to a Parquet table, exactly once per record.
+    """Append parsed samples of a stream to the named table ``table`` stored at ``path``.
 
-    The file sink commits each micro-batch in its own log, so a restart from
-    the checkpoint resumes after the last committed batch.
+    The table's file sink commits each micro-batch in its own log, so a
+    restart from the checkpoint resumes after the last committed batch:
+    every record lands exactly once, copies included.
     """
     return (
         parse(stream).writeStream.format("parquet")
         .outputMode("append")
         .option("checkpointLocation", checkpoint)
+        .option("path", path)
         .trigger(**(trigger or {"availableNow": True}))
-        .start(target)
+        .toTable(table)
     )
 
 
 def stream_row_capture(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typed packet samples of the replayed stream, appended to a table."""
+    """Typed packet samples of the replayed stream, appended to a named table."""
     run = fresh_folder(spark, "capture")
+    table = "captured_packet_samples_" + run.rsplit("-", 1)[-1]
     stream = daily_stream(spark, replay_folder(spark, data_dir, ["metric_records"]))
-    capture_samples(stream, packet_parser(), f"{run}/samples", f"{run}/checkpoint").awaitTermination()
-    return spark.read.parquet(f"{run}/samples")
+    capture_samples(stream, packet_parser(), table, f"{run}/samples", f"{run}/checkpoint").awaitTermination()
+    return spark.table(table)
 
 
 class BaselineRefresher:

@@ -71,3 +71,16 @@ def test_redelivery_counts(spark):
     ])
     rows = {r["topic"]: tuple(r)[1:] for r in redelivery_by_topic(recs).collect()}
     assert rows == {"t": (5, 4, 2, 1), "u": (1, 1, 1, 0)}
+
+
+def test_upsert_current_baselines(spark):
+    from metricwatch.plans.jobs import upsert_current_baselines
+    from metricwatch.settings import fresh_folder
+
+    table = fresh_folder(spark, "test-upsert")
+    t1, t2 = dt.datetime(2025, 1, 1), dt.datetime(2025, 2, 1)
+    first = spark.createDataFrame([("a", 1, t1), ("b", 2, t1)], "name string, base int, edited_at timestamp")
+    upsert_current_baselines(spark, first, table)
+    second = spark.createDataFrame([("a", 5, t2), ("c", 3, t2)], "name string, base int, edited_at timestamp")
+    rows = {r["name"]: (r["base"], r["versions"]) for r in upsert_current_baselines(spark, second, table).collect()}
+    assert rows == {"a": (5, 2), "b": (2, 1), "c": (3, 1)}
