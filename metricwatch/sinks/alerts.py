@@ -98,3 +98,14 @@ def index_alerts(messages: DataFrame, target: str, fmt: str = "parquet",
         writer.save(target)
     else:
         writer.mode("append").save(target)
+
+
+def start_console(stream: DataFrame, rows: int = 20):
+    """Print each micro-batch of a streaming DataFrame to the console, for debugging."""
+    return (
+        stream.writeStream.format("console")
+        .outputMode("append")
+        .option("numRows", str(rows))
+        .option("truncate", "false")
+        .start()
+    )

@@ -211,3 +211,15 @@ def start_detector(stream: DataFrame, detector: RunningDetector, checkpoint: str
     if name:
         writer = writer.queryName(name)
     return writer.start()
+
+
+def read_snapshot(spark: SparkSession, name: str) -> DataFrame:
+    """The latest statistics a detector published under ``name``, as a static table."""
+    return spark.table(f"global_temp.{name}")
+
+
+def with_lateness(stream: DataFrame, time: str, delay: str) -> DataFrame:
+    """Declare how late event times may arrive. The running detector drops nothing:
+    its baseline has no time key, so late rows still count; windowed jobs use the
+    watermark to close windows and drop rows for windows already closed."""
+    return stream.withWatermark(time, delay)
