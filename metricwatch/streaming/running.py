@@ -18,7 +18,7 @@ Batch ``b`` reads version ``b - 1`` and writes version ``b``, overwriting any
 earlier attempt at ``b``: a batch retried after a failure, or replayed after
 a restart from the checkpoint, is counted exactly once. Histograms hold one
 row per distinct value, not per sample, and the medians are located with the
-range-split rank search of :mod:`metricwatch.operators.medians`, so neither
+bucketed rank search of :mod:`metricwatch.operators.medians`, so neither
 state nor any task grows with the number of samples of a hot source.
 """
 
@@ -112,10 +112,12 @@ class RunningDetector:
         for key in self.keys:
             samples = samples.where(F.col(key).isNotNull())
         samples = samples.persist(StorageLevel.MEMORY_AND_DISK)
+        self._cached = [samples]
         try:
             self._process(spark, records, samples, batch_id)
         finally:
-            samples.unpersist()
+            for frame in self._cached:
+                frame.unpersist()
 
     def _process(self, spark: SparkSession, records: DataFrame, samples: DataFrame,
                  batch_id: int) -> None:
@@ -136,7 +138,10 @@ class RunningDetector:
             *keys, F.col(metric).cast("bigint").alias(metric), "n"
         )
         values = self._write(merge_histograms([previous, batch_values], metric, keys), "values", batch_id)
-        medians = histogram_median(values, metric, keys)
+        # One row per group, used by the deviations and by the statistics:
+        # kept for the rest of the batch instead of being located twice.
+        medians = histogram_median(values, metric, keys).persist(StorageLevel.MEMORY_AND_DISK)
+        self._cached.append(medians)
 
         if self.mad_mode == "accumulated":
             fixed = self._read(spark, "deviations", batch_id - 1, dev_schema)
