@@ -45,10 +45,6 @@ def _is_integral(kind: Column) -> Column:
     return kind.isin(INTEGRAL_KINDS)
 
 
-def _is_exact_number(kind: Column) -> Column:
-    return _is_integral(kind) | kind.startswith("DECIMAL")
-
-
 def whole_number_text(text: Column) -> Column:
     """Whole number from text, truncated toward zero; NULL unless the text is a plain number.
 
@@ -102,16 +98,3 @@ def iso_instant(text: Column) -> Column:
     )
     parsed = normal.try_cast("timestamp")
     return F.when(text.rlike(_ISO_INSTANT), parsed)
-
-
-def json_time_seconds_or_iso(v: Column) -> Column:
-    """A JSON number as epoch seconds, or a JSON string as an ISO-8601 instant."""
-    kind = variant_kind(v)
-    seconds = F.try_variant_get(v, "$", "decimal(38,9)")
-    text = F.try_variant_get(v, "$", "string")
-    guard_lo = F.lit("0001-01-01T00:00:00Z").cast("timestamp")
-    from_text = iso_instant(text)
-    return (
-        F.when(_is_exact_number(kind) | (kind == "DOUBLE"), epoch_seconds_time(seconds))
-        .when(kind == "STRING", F.when(from_text >= guard_lo, from_text))
-    )

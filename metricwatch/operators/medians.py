@@ -72,11 +72,72 @@ def value_bucket(c: Column) -> Column:
     return (F.signum(x) * magnitude).cast("long")
 
 
-def middle_values(hist: DataFrame, value: str, keys: Sequence[str] = ()) -> DataFrame:
+# Groups with at most this many distinct values may be ranked inside one
+# aggregate: their sorted (value, count) pairs, a few MB at most, are walked
+# in a single task. Larger groups take the bucketed search.
+SINGLE_TASK_DISTINCT_LIMIT = 100_000
+
+
+def fits_single_task(hist: DataFrame, keys: Sequence[str] = (),
+                     limit: int = SINGLE_TASK_DISTINCT_LIMIT) -> bool:
+    """Whether every group of a (materialized) histogram has at most ``limit`` distinct values.
+
+    The check runs a small job; call it on histograms that are already
+    stored, such as streaming state, where it reads no raw data.
+    """
+    keys = list(keys)
+    if not keys:
+        return hist.count() <= limit
+    widest = hist.groupBy(*keys).count().agg(F.max("count")).first()[0]
+    return widest is None or widest <= limit
+
+
+def middle_values(hist: DataFrame, value: str, keys: Sequence[str] = (),
+                  single_task: bool = False) -> DataFrame:
     """``(keys..., samples, low, high)``: the values at the two middle ranks.
 
     For an odd count both are the middle value. ``hist`` holds
-    ``(keys..., value, n)`` with positive ``n``.
+    ``(keys..., value, n)`` with positive ``n``. With ``single_task`` (only
+    after :func:`fits_single_task` said so) each group's sorted histogram is
+    walked inside one aggregate; otherwise :func:`bucketed_middle_values`
+    ranks groups of any size without holding a group in one task.
+    """
+    if single_task:
+        return _walked_middle_values(hist, value, list(keys))
+    return bucketed_middle_values(hist, value, keys)
+
+
+def _walked_middle_values(hist: DataFrame, value: str, keys: list[str]) -> DataFrame:
+    """Middle values of small groups: sort each group's (value, n) pairs and walk the ranks."""
+    value_type = hist.schema[value].dataType
+    pairs = F.array_sort(F.collect_list(F.struct(F.col(value).alias("v"), F.col("n").alias("n"))))
+    grouped = hist.groupBy(*keys).agg(F.sum("n").alias("samples"), pairs.alias("_pairs"))
+    low_rank = F.floor((F.col("samples") + 1) / 2)
+    high_rank = F.floor(F.col("samples") / 2) + 1
+
+    def value_at(rank):
+        start = F.struct(F.lit(0).cast("long").alias("upto"), F.lit(None).cast(value_type).alias("v"))
+        return F.aggregate(
+            "_pairs",
+            start,
+            lambda acc, e: F.struct(
+                (acc["upto"] + e["n"]).alias("upto"),
+                F.when(acc["v"].isNull() & (acc["upto"] + e["n"] >= rank), e["v"])
+                .otherwise(acc["v"]).alias("v"),
+            ),
+            lambda acc: acc["v"],
+        )
+
+    return grouped.select(
+        *keys,
+        F.col("samples").cast("bigint").alias("samples"),
+        value_at(low_rank).alias("low"),
+        value_at(high_rank).alias("high"),
+    )
+
+
+def bucketed_middle_values(hist: DataFrame, value: str, keys: Sequence[str] = ()) -> DataFrame:
+    """Middle values for groups of any size, never holding a group in one task.
 
     Ranks are found in two steps, both deterministic. Bucket totals
     (a bounded number per group) give each bucket its first rank and show
@@ -131,9 +192,10 @@ def _mean_of_middle(low: Column, high: Column, dtype: str) -> Column:
     return ((low.cast("decimal(38,1)") + high.cast("decimal(38,1)")) / 2).cast(dtype)
 
 
-def histogram_median(hist: DataFrame, value: str, keys: Sequence[str] = ()) -> DataFrame:
+def histogram_median(hist: DataFrame, value: str, keys: Sequence[str] = (),
+                     single_task: bool = False) -> DataFrame:
     """``(keys..., samples, median)`` from a value histogram; median is exact decimal."""
-    mids = middle_values(hist, value, keys)
+    mids = middle_values(hist, value, keys, single_task)
     return mids.select(
         *keys, "samples", _mean_of_middle(F.col("low"), F.col("high"), MEDIAN_TYPE).alias("median")
     )

@@ -94,3 +94,29 @@ def window_outliers(df: DataFrame, time: str, value: str, keys: Sequence[str],
     joined = rows.join(stats, group)
     deviation = F.abs(F.col(value).cast("double") - F.col("median"))
     return joined.where((deviation >= F.lit(k) * F.col("mad")) & (F.col("mad") > 0))
+
+
+def level_shifts(df: DataFrame, time: str, value: str, keys: Sequence[str],
+                 period: str = "1 day", k: float = 3.0) -> DataFrame:
+    """Per source and period: the period's median against the source's overall median and MAD.
+
+    ``shift`` is the period median minus the overall median; ``shifted`` is
+    true when the shift is at least ``k`` overall MADs (and the MAD is
+    positive). A source whose level moved part-way through the data shows a
+    run of shifted periods after the move.
+    """
+    rows = df.where(F.col(value).isNotNull())
+    for key in keys:
+        rows = rows.where(F.col(key).isNotNull())
+    overall = median_and_mad(rows, value, keys).select(
+        *keys, F.col("median").alias("overall_median"), F.col("mad").alias("overall_mad")
+    )
+    periods = in_windows(rows, time, period)
+    per_period = exact_median(periods, value, [*keys, *WINDOW_KEYS]).select(
+        *keys, *WINDOW_KEYS, "samples", F.col("median").alias("period_median")
+    )
+    joined = per_period.join(overall, list(keys))
+    shift = F.col("period_median") - F.col("overall_median")
+    return joined.withColumn("shift", shift).withColumn(
+        "shifted", (F.abs(shift) >= F.lit(k) * F.col("overall_mad")) & (F.col("overall_mad") > 0)
+    )

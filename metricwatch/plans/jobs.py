@@ -12,6 +12,7 @@ import time
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from metricwatch.functions.times import utc_date
 from metricwatch.operators.baselines import (
     attach_current_level,
     attach_host_level,
@@ -28,6 +29,7 @@ from metricwatch.operators.quality import (
     redelivery_by_topic,
 )
 from metricwatch.operators.windows import (
+    level_shifts,
     volatile_sources,
     window_counts,
     window_median,
@@ -500,3 +502,15 @@ def alert_index(spark: SparkSession, data_dir: str) -> DataFrame:
     store = fresh_folder(spark, "alert-store")
     index_alerts(packet_outlier_alerts(spark, data_dir), store)
     return spark.read.parquet(store).select("alert_date", "timestamp", "pkts", "interface")
+
+
+def interface_level_shifts(spark: SparkSession, data_dir: str, k: float = 3.0) -> DataFrame:
+    """Per interface and UTC day of event time: daily median packet count against the
+    interface's overall median and MAD, flagging days whose level moved by ``k`` MADs."""
+    shifts = level_shifts(packet_samples(spark, data_dir), "event_time", "pkts", ["interface"], "1 day", k)
+    return shifts.select(
+        "interface",
+        utc_date(F.col("window_start")).alias("day"),
+        F.col("samples").cast("bigint").alias("samples"),
+        "period_median", "overall_median", "overall_mad", "shift", "shifted",
+    )

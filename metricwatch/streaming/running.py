@@ -40,6 +40,7 @@ from metricwatch.operators.medians import (
     DEVIATION_TYPE,
     MEDIAN_TYPE,
     deviation_histogram,
+    fits_single_task,
     histogram_median,
     merge_histograms,
     middle_values,
@@ -138,9 +139,12 @@ class RunningDetector:
             *keys, F.col(metric).cast("bigint").alias(metric), "n"
         )
         values = self._write(merge_histograms([previous, batch_values], metric, keys), "values", batch_id)
+        # The stored histogram's size decides how ranks are found; a group has
+        # no more distinct deviations than distinct values, so one check serves both.
+        walk = fits_single_task(values, keys)
         # One row per group, used by the deviations and by the statistics:
         # kept for the rest of the batch instead of being located twice.
-        medians = histogram_median(values, metric, keys).persist(StorageLevel.MEMORY_AND_DISK)
+        medians = histogram_median(values, metric, keys, walk).persist(StorageLevel.MEMORY_AND_DISK)
         self._cached.append(medians)
 
         if self.mad_mode == "accumulated":
@@ -151,7 +155,7 @@ class RunningDetector:
         else:
             devs = deviation_histogram(values, medians, metric, keys)
 
-        mads = middle_values(devs, "deviation", keys).select(
+        mads = middle_values(devs, "deviation", keys, walk).select(
             *keys,
             ((F.col("low").cast("decimal(38,1)") + F.col("high").cast("decimal(38,1)")) / 2)
             .cast(DEVIATION_TYPE).alias("mad"),

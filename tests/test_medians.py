@@ -101,3 +101,37 @@ def test_no_python_udf_in_detector_plan(spark):
     plan = detect_outliers(df, SHAPE, 3.12)._jdf.queryExecution().executedPlan().toString()
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
     assert "BroadcastNestedLoopJoin" in plan or "BroadcastHashJoin" in plan
+
+
+@settings(max_examples=8, deadline=None)
+@given(
+    st.lists(
+        st.tuples(st.sampled_from(["a", "b"]), st.integers(-(2**40), 2**40)),
+        min_size=1, max_size=50,
+    ),
+    st.booleans(),
+)
+def test_both_rank_paths_agree_with_brute_force(spark, pairs, walk):
+    from metricwatch.operators.medians import middle_values, value_histogram
+
+    df = spark.createDataFrame(pairs, "s string, x long")
+    hist = value_histogram(df, "x", ["s"])
+    got = {r["s"]: (r["samples"], r["low"], r["high"]) for r in middle_values(hist, "x", ["s"], walk).collect()}
+    expected = {}
+    for key in {k for k, _ in pairs}:
+        xs = sorted(x for k, x in pairs if k == key)
+        n = len(xs)
+        expected[key] = (n, xs[(n + 1) // 2 - 1], xs[n // 2])
+    assert got == expected
+    pooled = middle_values(value_histogram(df, "x"), "x", (), walk).collect()
+    xs = sorted(x for _, x in pairs)
+    assert [(r["samples"], r["low"], r["high"]) for r in pooled] == [(len(xs), xs[(len(xs) + 1) // 2 - 1], xs[len(xs) // 2])]
+
+
+def test_pooled_empty_is_one_null_row(spark):
+    from metricwatch.operators.medians import middle_values, value_histogram
+
+    df = spark.createDataFrame([(None,)], "x long")
+    for walk in (False, True):
+        rows = middle_values(value_histogram(df, "x"), "x", (), walk).collect()
+        assert [(r["samples"], r["low"], r["high"]) for r in rows] == [(None, None, None)]

@@ -84,3 +84,16 @@ def test_upsert_current_baselines(spark):
     second = spark.createDataFrame([("a", 5, t2), ("c", 3, t2)], "name string, base int, edited_at timestamp")
     rows = {r["name"]: (r["base"], r["versions"]) for r in upsert_current_baselines(spark, second, table).collect()}
     assert rows == {"a": (5, 2), "b": (2, 1), "c": (3, 1)}
+
+
+def test_level_shifts(spark):
+    from metricwatch.operators.windows import level_shifts
+
+    day = 86400
+    rows = [("a", d * day + s, 100 + (s // 3) % 3) for d in range(3) for s in range(0, 30, 3)]
+    rows += [("a", 3 * day + s, 400 + (s // 3) % 3) for s in range(0, 30, 3)]
+    df = samples(spark, rows)
+    got = {r["window_start"].date(): (r["period_median"], r["shifted"])
+           for r in level_shifts(df, "t", "x", ["h"]).collect()}
+    assert got[dt.date(1970, 1, 1)] == (101.0, False)
+    assert got[dt.date(1970, 1, 4)] == (401.0, True)
