@@ -235,6 +235,170 @@ TOPIC_SUBSCRIPTION_SQL = """SELECT * FROM (
   SELECT * FROM metric_records UNION ALL SELECT * FROM cpu_records UNION ALL SELECT * FROM plugin_records
 ) WHERE regexp_full_match(topic, 'ifpkts.*')"""
 
+PLUGIN_SAMPLES_CTE = r"""plugin_samples AS (
+  SELECT topic, "partition", "offset", CAST(pos - 1 AS INTEGER) AS pos,
+         CASE WHEN json_type(e, '$.timestamp') IN ('BIGINT', 'UBIGINT')
+                   AND TRY_CAST(json_extract_string(e, '$.timestamp') AS BIGINT) BETWEEN -62135596800000 AND 253402300799999
+              THEN make_timestamp(TRY_CAST(json_extract_string(e, '$.timestamp') AS BIGINT) * 1000) END AS event_time,
+         CASE WHEN json_type(e, '$.interface') = 'VARCHAR' THEN json_extract_string(e, '$.interface') END AS interface,
+         CASE WHEN json_type(e, '$.plugin') = 'VARCHAR' THEN json_extract_string(e, '$.plugin') END AS plugin,
+         CASE WHEN json_type(e, '$.values') IN ('BIGINT', 'UBIGINT')
+              THEN TRY_CAST(json_extract_string(e, '$.values') AS BIGINT) END AS "values"
+  FROM (
+    SELECT topic, "partition", "offset", unnest(elems) AS e, generate_subscripts(elems, 1) AS pos
+    FROM (
+      SELECT topic, "partition", "offset",
+             CASE WHEN kind = 'OBJECT' THEN [CAST(txt AS JSON)]
+                  WHEN kind = 'ARRAY' THEN CAST(json_extract(txt, '$[*]') AS JSON[]) END AS elems
+      FROM (
+        SELECT topic, "partition", "offset", txt, json_type(CASE WHEN json_valid(txt) THEN txt END) AS kind
+        FROM (SELECT *, decode(value) AS txt FROM plugin_records WHERE topic = 'input')
+      )
+    )
+    WHERE elems IS NOT NULL AND list_bool_and(list_transform(elems, lambda x: json_type(x) = 'OBJECT'))
+  )
+)"""
+
+_CURRENT_LEVELS_CTE = r"""named AS (
+  SELECT regexp_replace(name, '^\s+|\s+$', '', 'g') AS name, base, edited_at
+  FROM interface_baselines WHERE name IS NOT NULL AND regexp_replace(name, '^\s+|\s+$', '', 'g') <> ''
+),
+current_levels AS (
+  SELECT name, base FROM (
+    SELECT *, row_number() OVER (PARTITION BY name ORDER BY edited_at DESC, base DESC NULLS LAST) AS rn FROM named
+  ) WHERE rn = 1
+)"""
+
+PARSE_PLUGIN_SAMPLES_SQL = f"""WITH {PLUGIN_SAMPLES_CTE}
+SELECT topic, "partition", "offset", pos, event_time, interface, plugin, "values" FROM plugin_samples"""
+
+PLUGIN_OUTLIER_ALERTS_SQL = f"""WITH {PLUGIN_SAMPLES_CTE},
+  valid AS (SELECT * FROM plugin_samples WHERE "values" IS NOT NULL AND interface IS NOT NULL AND plugin IS NOT NULL),
+  med AS (SELECT interface, plugin, quantile_cont("values", 0.5) AS median FROM valid GROUP BY ALL),
+  stats AS (SELECT interface, plugin, median, quantile_cont(abs("values" - median), 0.5) AS mad
+            FROM valid JOIN med USING (interface, plugin) GROUP BY ALL),
+  scored AS (SELECT valid.*, median, mad, abs("values" - median) / nullif(CAST(1.4826 AS DOUBLE) * mad, 0) AS score
+             FROM valid JOIN stats USING (interface, plugin))
+SELECT topic, "partition", "offset", pos, event_time, interface, plugin, "values", median, mad, score
+FROM scored WHERE score >= 3.12"""
+
+ENVELOPE_BASELINE_CHECK_SQL = f"""WITH {PLUGIN_SAMPLES_CTE},
+  levels AS (SELECT name, plugin, base FROM host_baselines UNPIVOT INCLUDE NULLS (base FOR plugin IN (cpu, ram, disk))),
+  agreed AS (SELECT name, plugin, CASE WHEN count(base) = count(*) AND min(base) = max(base) THEN min(base) END AS base
+             FROM levels GROUP BY name, plugin)
+SELECT s.topic, s."partition", s."offset", s.pos, s.event_time, s.interface, s.plugin, s."values",
+       CAST(a.base AS INTEGER) AS base, s."values" - a.base AS excess
+FROM plugin_samples s LEFT JOIN agreed a ON s.interface = a.name AND s.plugin = a.plugin"""
+
+INTERFACE_BASELINE_LOOKUP_SQL = f"""WITH {PACKET_SAMPLES_CTE}, {_CURRENT_LEVELS_CTE}
+SELECT s.topic, s."partition", s."offset", s.event_time, s.interface, s.pkts, c.base, s.pkts - c.base AS excess
+FROM packet_samples s LEFT JOIN current_levels c ON regexp_replace(s.interface, '^\\s+|\\s+$', '', 'g') = c.name"""
+
+CONFIGURED_VS_OBSERVED_BASELINE_SQL = f"""WITH {PACKET_SAMPLES_CTE}, {_CURRENT_LEVELS_CTE},
+  observed AS (
+    SELECT regexp_replace(interface, '^\\s+|\\s+$', '', 'g') AS interface, count(*) AS samples,
+           quantile_cont(pkts, 0.5) AS observed_median
+    FROM packet_samples WHERE pkts IS NOT NULL AND interface IS NOT NULL GROUP BY 1
+  )
+SELECT o.interface, samples, observed_median, c.base AS configured_base, observed_median - c.base AS difference
+FROM observed o LEFT JOIN current_levels c ON o.interface = c.name"""
+
+CPU_SOURCE_OUTLIER_ALERTS_SQL = f"""WITH {CPU_SAMPLES_CTE},
+  valid AS (SELECT * FROM cpu_samples WHERE usage IS NOT NULL AND source_computer IS NOT NULL),
+  med AS (SELECT source_computer, quantile_cont(usage, 0.5) AS median FROM valid GROUP BY ALL),
+  stats AS (SELECT source_computer, median, quantile_cont(abs(usage - median), 0.5) AS mad
+            FROM valid JOIN med USING (source_computer) GROUP BY ALL),
+  scored AS (SELECT valid.*, median, mad, abs(usage - median) / nullif(CAST(1.4826 AS DOUBLE) * mad, 0) AS score
+             FROM valid JOIN stats USING (source_computer))
+SELECT topic, "partition", "offset", created_at, usage, source_computer, median, mad, score,
+       {_alert_value('created_at', 'created_at', 'usage', 'usage', 'source_computer')} AS value
+FROM scored WHERE score >= 3.2"""
+
+SOURCE_K_MAD_OUTLIERS_SQL = f"""WITH {PACKET_SAMPLES_CTE},
+  valid AS (SELECT * FROM packet_samples WHERE pkts IS NOT NULL AND interface IS NOT NULL),
+  med AS (SELECT interface, quantile_cont(pkts, 0.5) AS median FROM valid GROUP BY ALL),
+  stats AS (SELECT interface, median, quantile_cont(abs(pkts - median), 0.5) AS mad
+            FROM valid JOIN med USING (interface) GROUP BY ALL)
+SELECT topic, "partition", "offset", pkts, interface, median, mad, abs(pkts - median) AS deviation
+FROM valid JOIN stats USING (interface) WHERE abs(pkts - median) >= 3 * mad AND mad > 0"""
+
+
+def _window_pairs(samples: str, time: str, columns: str, where: str) -> str:
+    return f"""pairs AS (
+    SELECT {columns}, epoch_us({time}) // 60000000 * 60000000 - k * 60000000 AS start_us
+    FROM (SELECT * FROM {samples} WHERE {where}), (SELECT unnest([0, 1]) AS k)
+  )"""
+
+
+def _window_outliers(samples: str, time: str, value: str, keys: str, columns: str, where: str) -> str:
+    return f"""{_window_pairs(samples, time, columns, where)},
+  med AS (SELECT {keys}, start_us, quantile_cont({value}, 0.5) AS median FROM pairs GROUP BY ALL),
+  stats AS (SELECT {keys}, start_us, median, quantile_cont(abs({value} - median), 0.5) AS mad
+            FROM pairs JOIN med USING ({keys}, start_us) GROUP BY ALL)"""
+
+
+CPU_WINDOW_OUTLIERS_SQL = f"""WITH {CPU_SAMPLES_CTE},
+  {_window_outliers('cpu_samples', 'created_at', 'usage', 'source_computer',
+                    'topic, "partition", "offset", created_at, usage, source_computer',
+                    'created_at IS NOT NULL AND usage IS NOT NULL AND source_computer IS NOT NULL')}
+SELECT make_timestamp(start_us) AS window_start, make_timestamp(start_us + 120000000) AS window_end,
+       source_computer, topic, "partition", "offset", created_at, usage, median, mad
+FROM pairs JOIN stats USING (source_computer, start_us)
+WHERE abs(usage - median) >= 3 * mad AND mad > 0"""
+
+PACKET_WINDOW_OUTLIERS_SQL = f"""WITH {PACKET_SAMPLES_CTE},
+  {_window_outliers('packet_samples', 'event_time', 'pkts', 'interface',
+                    'topic, "partition", "offset", event_time, pkts, interface',
+                    'event_time IS NOT NULL AND pkts IS NOT NULL AND interface IS NOT NULL')}
+SELECT make_timestamp(start_us) AS window_start, make_timestamp(start_us + 120000000) AS window_end,
+       interface, topic, "partition", "offset", event_time, pkts, median, mad
+FROM pairs JOIN stats USING (interface, start_us)
+WHERE abs(pkts - median) >= 3 * mad AND mad > 0"""
+
+WINDOW_STDDEV_SQL = f"""WITH {CPU_SAMPLES_CTE},
+  {_window_pairs('cpu_samples', 'created_at', 'usage, source_computer',
+                 'created_at IS NOT NULL AND usage IS NOT NULL AND source_computer IS NOT NULL')}
+SELECT source_computer, make_timestamp(start_us) AS window_start, make_timestamp(start_us + 120000000) AS window_end,
+       count(*) AS samples, stddev_samp(usage) AS stddev
+FROM pairs GROUP BY source_computer, start_us"""
+
+VOLATILE_SOURCES_SQL = f"""WITH {CPU_SAMPLES_CTE},
+  {_window_pairs('cpu_samples', 'created_at', 'usage, source_computer',
+                 'created_at IS NOT NULL AND usage IS NOT NULL AND source_computer IS NOT NULL')},
+  spreads AS (SELECT source_computer, stddev_samp(usage) AS stddev FROM pairs GROUP BY source_computer, start_us)
+SELECT source_computer, count(*) AS windows, stddev_samp(stddev) AS volatility
+FROM spreads WHERE stddev IS NOT NULL GROUP BY source_computer HAVING stddev_samp(stddev) > 3.1"""
+
+WINDOW_MEDIAN_DEVIATION_SQL = f"""WITH {CPU_SAMPLES_CTE},
+  {_window_pairs('cpu_samples', 'created_at', 'topic, "partition", "offset", created_at, usage, source_computer',
+                 'created_at IS NOT NULL AND usage IS NOT NULL')},
+  med AS (SELECT start_us, quantile_cont(usage, 0.5) AS window_median FROM pairs GROUP BY start_us)
+SELECT make_timestamp(start_us) AS window_start, make_timestamp(start_us + 120000000) AS window_end,
+       topic, "partition", "offset", created_at, usage, source_computer, window_median,
+       abs(usage - window_median) AS deviation
+FROM pairs JOIN med USING (start_us)"""
+
+LATE_SAMPLE_COUNTS_SQL = f"""WITH {PACKET_SAMPLES_CTE},
+  timed AS (SELECT topic, (epoch_us(appended) - epoch_us(event_time)) / 1000000.0 AS delay
+            FROM packet_samples WHERE event_time IS NOT NULL)
+SELECT topic, count(*) AS samples, count(*) FILTER (WHERE delay > 300) AS late, max(delay) AS max_delay_seconds
+FROM timed GROUP BY topic"""
+
+ALERT_COUNTS_PER_WINDOW_SQL = f"""WITH {PACKET_SAMPLES_CTE},
+  {_pooled_scores('packet_samples', 'pkts')},
+  alerts AS (SELECT * FROM scored WHERE score >= 3.12 AND event_time IS NOT NULL)
+SELECT interface, make_timestamp(epoch_us(event_time) // 300000000 * 300000000) AS window_start,
+       make_timestamp(epoch_us(event_time) // 300000000 * 300000000 + 300000000) AS window_end,
+       count(*) AS alerts, max(score) AS max_score
+FROM alerts GROUP BY interface, epoch_us(event_time) // 300000000"""
+
+SOURCE_ALERT_SUMMARY_SQL = f"""WITH {PACKET_SAMPLES_CTE},
+  {_pooled_scores('packet_samples', 'pkts')},
+  alerts AS (SELECT * FROM scored WHERE score >= 3.12)
+SELECT interface, count(*) AS alerts, max(score) AS max_score, min(event_time) AS first_event,
+       max(event_time) AS last_event, count(*) FILTER (WHERE pkts > median) AS spikes
+FROM alerts GROUP BY interface"""
+
 ORACLES: dict[str, str] = {
     "parse_packet_samples": PARSE_PACKET_SAMPLES_SQL,
     "parse_cpu_samples": PARSE_CPU_SAMPLES_SQL,
@@ -255,4 +419,19 @@ ORACLES: dict[str, str] = {
     "current_interface_baselines": CURRENT_INTERFACE_BASELINES_SQL,
     "redelivery_counts": REDELIVERY_COUNTS_SQL,
     "topic_subscription": TOPIC_SUBSCRIPTION_SQL,
+    "parse_plugin_samples": PARSE_PLUGIN_SAMPLES_SQL,
+    "plugin_outlier_alerts": PLUGIN_OUTLIER_ALERTS_SQL,
+    "envelope_baseline_check": ENVELOPE_BASELINE_CHECK_SQL,
+    "interface_baseline_lookup": INTERFACE_BASELINE_LOOKUP_SQL,
+    "configured_vs_observed_baseline": CONFIGURED_VS_OBSERVED_BASELINE_SQL,
+    "cpu_source_outlier_alerts": CPU_SOURCE_OUTLIER_ALERTS_SQL,
+    "source_k_mad_outliers": SOURCE_K_MAD_OUTLIERS_SQL,
+    "cpu_window_outliers": CPU_WINDOW_OUTLIERS_SQL,
+    "packet_window_outliers": PACKET_WINDOW_OUTLIERS_SQL,
+    "window_stddev": WINDOW_STDDEV_SQL,
+    "volatile_sources": VOLATILE_SOURCES_SQL,
+    "window_median_deviation": WINDOW_MEDIAN_DEVIATION_SQL,
+    "late_sample_counts": LATE_SAMPLE_COUNTS_SQL,
+    "alert_counts_per_window": ALERT_COUNTS_PER_WINDOW_SQL,
+    "source_alert_summary": SOURCE_ALERT_SUMMARY_SQL,
 }
