@@ -217,12 +217,12 @@ def deviation_histogram(hist: DataFrame, medians: DataFrame, value: str,
 
 
 def histogram_median_and_mad(hist: DataFrame, value: str,
-                             keys: Sequence[str] = ()) -> DataFrame:
+                             keys: Sequence[str] = (), single_task: bool = False) -> DataFrame:
     """``(keys..., samples, median, mad)`` from a value histogram, exact decimals."""
     keys = list(keys)
-    medians = histogram_median(hist, value, keys)
+    medians = histogram_median(hist, value, keys, single_task)
     devs = deviation_histogram(hist, medians, value, keys)
-    mads = middle_values(devs, "deviation", keys).select(
+    mads = middle_values(devs, "deviation", keys, single_task).select(
         *keys, _mean_of_middle(F.col("low"), F.col("high"), DEVIATION_TYPE).alias("mad")
     )
     if keys:
@@ -241,21 +241,41 @@ def _global_fill(result: DataFrame) -> DataFrame:
     return result.withColumn("samples", F.coalesce(F.col("samples"), F.lit(0).cast("bigint")))
 
 
-def exact_median(df: DataFrame, value: str, keys: Sequence[str] = ()) -> DataFrame:
+def _histogram(df: DataFrame, value: str, keys: list[str], store: str | None) -> tuple[DataFrame, bool]:
+    """The value histogram, and whether its groups may be ranked in one task.
+
+    With ``store`` (a fresh folder below the checkpoint root) the histogram
+    is written there first: the lineage is cut, the size check reads the
+    stored rows, and the ranking reads them back instead of recomputing the
+    histogram. Without it the plan stays lazy and uses the bucketed search.
+    """
+    hist = value_histogram(df, value, keys)
+    if store is None:
+        return hist, False
+    hist.write.parquet(store)
+    stored = df.sparkSession.read.schema(hist.schema).parquet(store)
+    return stored, fits_single_task(stored, keys)
+
+
+def exact_median(df: DataFrame, value: str, keys: Sequence[str] = (),
+                 store: str | None = None) -> DataFrame:
     """``(keys..., samples, median DOUBLE)`` over non-NULL values.
 
     Without keys the result is one row; with no values, samples is 0 and the
     median NULL.
     """
     keys = list(keys)
-    result = _as_double(histogram_median(value_histogram(df, value, keys), value, keys), ["median"])
+    hist, walk = _histogram(df, value, keys, store)
+    result = _as_double(histogram_median(hist, value, keys, walk), ["median"])
     return result if keys else _global_fill(result)
 
 
-def median_and_mad(df: DataFrame, value: str, keys: Sequence[str] = ()) -> DataFrame:
+def median_and_mad(df: DataFrame, value: str, keys: Sequence[str] = (),
+                   store: str | None = None) -> DataFrame:
     """``(keys..., samples, median DOUBLE, mad DOUBLE)`` over non-NULL values."""
     keys = list(keys)
-    stats = histogram_median_and_mad(value_histogram(df, value, keys), value, keys)
+    hist, walk = _histogram(df, value, keys, store)
+    stats = histogram_median_and_mad(hist, value, keys, walk)
     result = _as_double(stats, ["median", "mad"])
     return result if keys else _global_fill(result)
 

@@ -60,18 +60,19 @@ def volatile_sources(stddevs: DataFrame, keys: Sequence[str], threshold: float =
 
 
 def window_median(df: DataFrame, time: str, value: str, keys: Sequence[str],
-                  size: str, slide: str | None = None) -> DataFrame:
+                  size: str, slide: str | None = None, store: str | None = None) -> DataFrame:
     """Exact median of ``value`` per group and window, with the sample count."""
     rows = in_windows(df.where(F.col(value).isNotNull()), time, size, slide)
-    return exact_median(rows, value, [*keys, *WINDOW_KEYS])
+    return exact_median(rows, value, [*keys, *WINDOW_KEYS], store)
 
 
 def with_window_median(df: DataFrame, time: str, value: str, size: str,
-                       slide: str | None = None, keys: Sequence[str] = ()) -> DataFrame:
+                       slide: str | None = None, keys: Sequence[str] = (),
+                       store: str | None = None) -> DataFrame:
     """Every (row, window) with the window's median (``window_median``) and ``deviation``."""
     rows = in_windows(df.where(F.col(value).isNotNull()), time, size, slide)
     group = [*keys, *WINDOW_KEYS]
-    medians = exact_median(rows, value, group).select(
+    medians = exact_median(rows, value, group, store).select(
         *group, F.col("median").alias("window_median")
     )
     joined = rows.join(medians, group)
@@ -81,7 +82,8 @@ def with_window_median(df: DataFrame, time: str, value: str, size: str,
 
 
 def window_outliers(df: DataFrame, time: str, value: str, keys: Sequence[str],
-                    size: str, slide: str | None = None, k: float = 3.0) -> DataFrame:
+                    size: str, slide: str | None = None, k: float = 3.0,
+                    store: str | None = None) -> DataFrame:
     """(row, window) pairs at least ``k`` MADs from their group's window median, MAD > 0.
 
     Adds ``median`` and ``mad`` of the (keys, window) group.
@@ -90,17 +92,19 @@ def window_outliers(df: DataFrame, time: str, value: str, keys: Sequence[str],
     for key in keys:
         rows = rows.where(F.col(key).isNotNull())
     group = [*keys, *WINDOW_KEYS]
-    stats = median_and_mad(rows, value, group).select(*group, "median", "mad")
+    stats = median_and_mad(rows, value, group, store).select(*group, "median", "mad")
     joined = rows.join(stats, group)
     deviation = F.abs(F.col(value).cast("double") - F.col("median"))
     return joined.where((deviation >= F.lit(k) * F.col("mad")) & (F.col("mad") > 0))
 
 
 def level_shifts(df: DataFrame, time: str, value: str, keys: Sequence[str],
-                 period: str = "1 day", k: float = 3.0) -> DataFrame:
+                 period: str = "1 day", k: float = 3.0,
+                 stores: tuple[str | None, str | None] = (None, None)) -> DataFrame:
     """Per source and period: the period's median against the source's overall median and MAD.
 
-    ``shift`` is the period median minus the overall median; ``shifted`` is
+    ``stores`` are optional folders for the two stored histograms (overall,
+    per period). ``shift`` is the period median minus the overall median; ``shifted`` is
     true when the shift is at least ``k`` overall MADs (and the MAD is
     positive). A source whose level moved part-way through the data shows a
     run of shifted periods after the move.
@@ -108,11 +112,11 @@ def level_shifts(df: DataFrame, time: str, value: str, keys: Sequence[str],
     rows = df.where(F.col(value).isNotNull())
     for key in keys:
         rows = rows.where(F.col(key).isNotNull())
-    overall = median_and_mad(rows, value, keys).select(
+    overall = median_and_mad(rows, value, keys, stores[0]).select(
         *keys, F.col("median").alias("overall_median"), F.col("mad").alias("overall_mad")
     )
     periods = in_windows(rows, time, period)
-    per_period = exact_median(periods, value, [*keys, *WINDOW_KEYS]).select(
+    per_period = exact_median(periods, value, [*keys, *WINDOW_KEYS], stores[1]).select(
         *keys, *WINDOW_KEYS, "samples", F.col("median").alias("period_median")
     )
     joined = per_period.join(overall, list(keys))

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from metricwatch.functions.alerts import alert_message
 from metricwatch.operators.medians import median_and_mad
 from metricwatch.operators.scoring import attach_stats, modified_z
-from metricwatch.settings import CPU_THRESHOLD, GENERIC_THRESHOLD
+from metricwatch.settings import CPU_THRESHOLD, GENERIC_THRESHOLD, histogram_store
 
 
 @dataclass(frozen=True)
@@ -47,7 +47,9 @@ def scored_samples(samples: DataFrame, metric: str, keys: Sequence[str] = ()) ->
     valid = samples.where(F.col(metric).isNotNull())
     for key in keys:
         valid = valid.where(F.col(key).isNotNull())
-    stats = median_and_mad(valid, metric, keys).select(*keys, "median", "mad")
+    stats = median_and_mad(valid, metric, keys, store=histogram_store(samples.sparkSession)).select(
+        *keys, "median", "mad"
+    )
     joined = attach_stats(valid, stats, keys)
     return joined.withColumn(
         "deviation", F.abs(F.col(metric).cast("double") - F.col("median"))

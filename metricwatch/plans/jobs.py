@@ -46,13 +46,12 @@ from metricwatch.operators.parsing import (
 from metricwatch.operators.scoring import attach_stats, filter_k_mad, modified_z
 from metricwatch.plans.detectors import (
     BYTES,
-    PACKETS,
     cpu_alerts,
     detect_outliers,
     packet_alerts,
     scored_samples,
 )
-from metricwatch.settings import CPU_THRESHOLD, GENERIC_THRESHOLD, fresh_folder
+from metricwatch.settings import CPU_THRESHOLD, GENERIC_THRESHOLD, fresh_folder, histogram_store
 from metricwatch.sinks.alerts import index_alerts, publish_alerts
 from metricwatch.sources.baselines import read_host_baselines, read_interface_baselines
 from metricwatch.sources.records import check_prefix, read_records, subscribe
@@ -108,12 +107,12 @@ def payload_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def global_median(spark: SparkSession, data_dir: str) -> DataFrame:
     """``samples, median`` of all packet counts, pooled."""
-    return exact_median(packet_samples(spark, data_dir), "pkts")
+    return exact_median(packet_samples(spark, data_dir), "pkts", store=histogram_store(spark))
 
 
 def global_mad(spark: SparkSession, data_dir: str) -> DataFrame:
     """``samples, median, mad`` of all packet counts, pooled; the MAD is unscaled."""
-    return median_and_mad(packet_samples(spark, data_dir), "pkts")
+    return median_and_mad(packet_samples(spark, data_dir), "pkts", store=histogram_store(spark))
 
 
 def robust_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -154,7 +153,7 @@ def cpu_outlier_alerts(spark: SparkSession, data_dir: str,
 def excess_over_median(spark: SparkSession, data_dir: str, margin: float = 3.12) -> DataFrame:
     """Packet samples at least ``margin`` raw units above the pooled median."""
     samples = packet_samples(spark, data_dir).where(F.col("pkts").isNotNull())
-    stats = exact_median(samples, "pkts").select("median")
+    stats = exact_median(samples, "pkts", store=histogram_store(spark)).select("median")
     joined = attach_stats(samples, stats)
     excess = F.col("pkts").cast("double") - F.col("median")
     return (
@@ -197,7 +196,9 @@ def threshold_sweep(spark: SparkSession, data_dir: str,
 def source_median_mad(spark: SparkSession, data_dir: str) -> DataFrame:
     """Median and MAD of the packet count per interface (exact string)."""
     samples = packet_samples(spark, data_dir).where(F.col("interface").isNotNull())
-    return median_and_mad(samples, "pkts", ["interface"]).select("interface", "samples", "median", "mad")
+    return median_and_mad(samples, "pkts", ["interface"], store=histogram_store(spark)).select(
+        "interface", "samples", "median", "mad"
+    )
 
 
 def source_outlier_alerts(spark: SparkSession, data_dir: str,
@@ -317,14 +318,16 @@ def cpu_volatile_sources(spark: SparkSession, data_dir: str, threshold: float =
 def cpu_sliding_median(spark: SparkSession, data_dir: str) -> DataFrame:
     """Median CPU usage per host and sliding two-minute window."""
     samples = cpu_samples(spark, data_dir).where(F.col("source_computer").isNotNull())
-    return window_median(samples, "created_at", "usage", ["source_computer"], *CPU_WINDOW).select(
+    return window_median(samples, "created_at", "usage", ["source_computer"], *CPU_WINDOW,
+                         store=histogram_store(spark)).select(
         "source_computer", "window_start", "window_end", "samples", "median"
     )
 
 
 def window_median_deviation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every CPU sample with the median usage of each of its windows (all hosts) and its deviation."""
-    rows = with_window_median(cpu_samples(spark, data_dir), "created_at", "usage", *CPU_WINDOW)
+    rows = with_window_median(cpu_samples(spark, data_dir), "created_at", "usage", *CPU_WINDOW,
+                              store=histogram_store(spark))
     return rows.select(
         "window_start", "window_end", "topic", "partition", "offset", "created_at", "usage",
         "source_computer", "window_median", "deviation",
@@ -334,7 +337,7 @@ def window_median_deviation(spark: SparkSession, data_dir: str) -> DataFrame:
 def cpu_window_outliers(spark: SparkSession, data_dir: str, k: float = 3.0) -> DataFrame:
     """Per-host sliding-window detector: rows at least ``k`` MADs from the window median."""
     rows = window_outliers(cpu_samples(spark, data_dir), "created_at", "usage",
-                           ["source_computer"], *CPU_WINDOW, k=k)
+                           ["source_computer"], *CPU_WINDOW, k=k, store=histogram_store(spark))
     return rows.select(
         "window_start", "window_end", "source_computer", "topic", "partition", "offset",
         "created_at", "usage", "median", "mad",
@@ -344,7 +347,7 @@ def cpu_window_outliers(spark: SparkSession, data_dir: str, k: float = 3.0) -> D
 def packet_window_outliers(spark: SparkSession, data_dir: str, k: float = 3.0) -> DataFrame:
     """The sliding-window k-MAD detector on packet counts per interface."""
     rows = window_outliers(packet_samples(spark, data_dir), "event_time", "pkts",
-                           ["interface"], *CPU_WINDOW, k=k)
+                           ["interface"], *CPU_WINDOW, k=k, store=histogram_store(spark))
     return rows.select(
         "window_start", "window_end", "interface", "topic", "partition", "offset",
         "event_time", "pkts", "median", "mad",
@@ -354,7 +357,7 @@ def packet_window_outliers(spark: SparkSession, data_dir: str, k: float = 3.0) -
 def plugin_window_outliers(spark: SparkSession, data_dir: str, k: float = 3.0) -> DataFrame:
     """The sliding-window k-MAD detector on plugin samples per host and plugin."""
     rows = window_outliers(plugin_samples(spark, data_dir), "event_time", "values",
-                           ["interface", "plugin"], *CPU_WINDOW, k=k)
+                           ["interface", "plugin"], *CPU_WINDOW, k=k, store=histogram_store(spark))
     return rows.select(
         "window_start", "window_end", "interface", "plugin", "topic", "partition", "offset",
         "pos", "event_time", "values", "median", "mad",
@@ -432,7 +435,7 @@ def configured_vs_observed_baseline(spark: SparkSession, data_dir: str) -> DataF
     """Observed median packet count per (trimmed) interface next to its configured level."""
     samples = packet_samples(spark, data_dir).where(F.col("interface").isNotNull())
     trimmed = samples.withColumn("interface", trim_space(F.col("interface")))
-    observed = exact_median(trimmed, "pkts", ["interface"])
+    observed = exact_median(trimmed, "pkts", ["interface"], store=histogram_store(spark))
     current = current_interface_baselines(spark, data_dir).select(
         F.col("name").alias("interface"), F.col("base").alias("configured_base")
     )
@@ -507,7 +510,8 @@ def alert_index(spark: SparkSession, data_dir: str) -> DataFrame:
 def interface_level_shifts(spark: SparkSession, data_dir: str, k: float = 3.0) -> DataFrame:
     """Per interface and UTC day of event time: daily median packet count against the
     interface's overall median and MAD, flagging days whose level moved by ``k`` MADs."""
-    shifts = level_shifts(packet_samples(spark, data_dir), "event_time", "pkts", ["interface"], "1 day", k)
+    shifts = level_shifts(packet_samples(spark, data_dir), "event_time", "pkts", ["interface"], "1 day", k,
+                          (histogram_store(spark), histogram_store(spark)))
     return shifts.select(
         "interface",
         utc_date(F.col("window_start")).alias("day"),

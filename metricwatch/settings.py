@@ -45,6 +45,13 @@ def fresh_folder(spark: SparkSession, purpose: str) -> str:
     return f"{checkpoint_root(spark)}/metricwatch/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
-def shuffle_partitions(spark: SparkSession) -> int:
-    """The session's shuffle partition count, used to split large histograms."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+def histogram_store(spark: SparkSession) -> str | None:
+    """A fresh folder for a stored value histogram, or None without a checkpoint root.
+
+    Jobs that rank values store their histogram there (cutting the lineage
+    and letting a size check pick the ranking plan); without a shared
+    checkpoint folder they keep a lazy plan instead.
+    """
+    if not spark.conf.get("spark.checkpoint.dir", None):
+        return None
+    return fresh_folder(spark, "histogram")

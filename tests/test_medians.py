@@ -3,9 +3,8 @@ import statistics
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
-from metricwatch.operators.medians import approx_median, exact_median, median_and_mad
+from metricwatch.operators.medians import approx_median, median_and_mad
 from metricwatch.plans.detectors import SampleShape, detect_outliers, scored_samples
 
 SHAPE = SampleShape(time="t", metric="x", source="s")

@@ -1,6 +1,7 @@
 """Streaming detectors on the sample tables against a plain-Python replay of the daily batches."""
 
 import datetime as dt
+import os
 import re
 import statistics
 
@@ -46,19 +47,22 @@ def replay(batches, mode):
     return sorted(alerts), stats
 
 
+SCALE = os.environ.get("CHECK_SCALE", "sf0.001")
+
+
 @pytest.fixture(scope="module")
 def batches(data_root):
-    return daily_batches(f"{data_root}/sf0.001")
+    return daily_batches(f"{data_root}/{SCALE}")
 
 
 @pytest.mark.parametrize("mode", ["accumulated", "exact"])
 def test_stream_alerts_match_replay(spark, data_root, batches, mode):
     expected, _ = replay(batches, mode)
-    got = streams.packet_outlier_stream(spark, f"{data_root}/sf0.001", mad_mode=mode).collect()
+    got = streams.packet_outlier_stream(spark, f"{data_root}/{SCALE}", mad_mode=mode).collect()
     assert sorted((r["topic"], r["partition"], r["offset"], round(r["score"], 9)) for r in got) == expected
 
 
 def test_running_mad_snapshots_match_replay(spark, data_root, batches):
     _, expected = replay(batches, "accumulated")
-    got = streams.running_mad_stream(spark, f"{data_root}/sf0.001").orderBy("batch_day").collect()
+    got = streams.running_mad_stream(spark, f"{data_root}/{SCALE}").orderBy("batch_day").collect()
     assert [(r["samples"], r["median"], r["mad"]) for r in got] == expected

@@ -1,6 +1,5 @@
 """Detectors on the sample tables against a plain-Python reading of the same records."""
 
-import datetime as dt
 import json
 import re
 import statistics
