@@ -11,6 +11,7 @@ streaming detectors can be run, stopped and resumed over history.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,13 +29,21 @@ def record_days(records: DataFrame) -> list[dt.date]:
 def stage_days(records: DataFrame, folder: str, days: list[dt.date] | None = None) -> list[dt.date]:
     """Write one Parquet file per UTC append day into ``folder``, oldest day first.
 
-    Returns the staged days. Each day's write starts after the previous one
-    finished, so the files' modification times follow the day order.
+    The records are first copied once into a day-partitioned folder next to
+    ``folder``; each day's file is then written from its own partition, so
+    the table is scanned once, not once per day. Each day's write starts
+    after the previous one finished, so the files' modification times
+    follow the day order. Returns the staged days.
     """
-    days = record_days(records) if days is None else days
-    dated = records.select(*RECORD_COLUMNS).withColumn("_day", utc_date(F.col("timestamp")))
+    spark = records.sparkSession
+    by_day = f"{folder.rstrip('/')}-by-day-{uuid.uuid4().hex[:8]}"
+    dated = records.select(*RECORD_COLUMNS).withColumn("day", utc_date(F.col("timestamp")))
+    dated.repartition("day").write.partitionBy("day").parquet(by_day)
+    partitioned = spark.read.parquet(by_day)
+    if days is None:
+        days = sorted(r["day"] for r in partitioned.select("day").distinct().collect() if r["day"] is not None)
     for day in days:
-        one_day = dated.where(F.col("_day") == F.lit(day)).drop("_day")
+        one_day = partitioned.where(F.col("day") == F.lit(day)).select(*RECORD_COLUMNS)
         one_day.coalesce(1).write.mode("append").parquet(folder)
     return days
 
