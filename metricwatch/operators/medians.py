@@ -11,7 +11,10 @@ buckets of their value, the bucket totals locate the one or two buckets
 holding the middle ranks, and only those buckets' rows are ranked. A hot
 group (one interface holding a third of all samples) is thus spread over
 its buckets, and every step is deterministic, so a recomputed task after a
-lost executor gives the same answer.
+lost executor gives the same answer. When the histogram is stored (below
+the checkpoint root) and a size check shows that no group has more than
+100,000 distinct values, each group's sorted histogram is instead walked
+inside a single aggregate, which needs far fewer stages.
 
 The median is the middle value, or the mean of the two middle values for an
 even count; the MAD is the median of ``|x - median|`` over the same values,
@@ -32,10 +35,6 @@ MEDIAN_TYPE = "decimal(21,1)"
 DEVIATION_TYPE = "decimal(22,1)"
 
 
-def _cols(keys: Sequence[str]) -> list[Column]:
-    return [F.col(k) for k in keys]
-
-
 def value_histogram(df: DataFrame, value: str, keys: Sequence[str] = (),
                     weight: str | None = None) -> DataFrame:
     """``(keys..., value, n)``: how many non-NULL samples hold each value."""
@@ -64,8 +63,8 @@ def value_bucket(c: Column) -> Column:
     """Order-preserving bucket of a value: sign times its log-scale magnitude class.
 
     Monotone in the value, deterministic, and at most a few thousand
-    distinct buckets per group; a bucket of integers around ``v`` holds at
-    most about ``v / 16`` distinct values.
+    distinct buckets per group; a bucket of integers around ``v`` spans
+    about ``v / 23`` distinct values.
     """
     x = c.cast("double")
     magnitude = F.floor(F.log2(F.abs(x) + F.lit(1.0)) * F.lit(BUCKETS_PER_OCTAVE)) + F.lit(1)

@@ -2,7 +2,11 @@
 
 Each job takes a SparkSession and the folder holding the Parquet tables
 (``metric_records``, ``cpu_records``, ``plugin_records``,
-``interface_baselines``, ``host_baselines``) and returns a lazy DataFrame.
+``interface_baselines``, ``host_baselines``) and returns a DataFrame. Jobs
+that rank values (medians, MADs) write their value histogram below the
+session's checkpoint root while the plan is built, one Spark job; the rest
+of the plan runs when the result is read. Sink jobs write their output and
+return what was written.
 """
 
 from __future__ import annotations

@@ -1,9 +1,9 @@
 """Replay a table of records as a stream, one micro-batch per UTC day of append time.
 
-The records are written once into a staging folder, one Parquet file per
-day, in day order. A file stream with ``maxFilesPerTrigger = 1`` then takes
-one file, hence one day, per micro-batch: the file source orders files by
-the time they were written. This turns an archived table into the same
+The records are written once into a staging folder, the same number of
+Parquet files for every day, in day order. A file stream with
+``maxFilesPerTrigger`` set to that number then takes one day per
+micro-batch: the file source orders files by the time they were written. This turns an archived table into the same
 sequence of batches a live queue would have delivered day by day, so the
 streaming detectors can be run, stopped and resumed over history.
 """
@@ -26,14 +26,18 @@ def record_days(records: DataFrame) -> list[dt.date]:
     return sorted(r["d"] for r in rows if r["d"] is not None)
 
 
-def stage_days(records: DataFrame, folder: str, days: list[dt.date] | None = None) -> list[dt.date]:
-    """Write one Parquet file per UTC append day into ``folder``, oldest day first.
+def stage_days(records: DataFrame, folder: str, days: list[dt.date] | None = None,
+               files_per_day: int = 1) -> list[dt.date]:
+    """Write ``files_per_day`` Parquet files per UTC append day into ``folder``, oldest day first.
 
     The records are first copied once into a day-partitioned folder next to
-    ``folder``; each day's file is then written from its own partition, so
+    ``folder``; each day's files are then written from its own partition, so
     the table is scanned once, not once per day. Each day's write starts
     after the previous one finished, so the files' modification times
-    follow the day order. Returns the staged days.
+    follow the day order. For large tables choose ``files_per_day`` so a
+    day's files are a few hundred MB each (every day needs at least that
+    many records) and stream with the same number of files per trigger.
+    Returns the staged days.
     """
     spark = records.sparkSession
     by_day = f"{folder.rstrip('/')}-by-day-{uuid.uuid4().hex[:8]}"
@@ -44,10 +48,12 @@ def stage_days(records: DataFrame, folder: str, days: list[dt.date] | None = Non
         days = sorted(r["day"] for r in partitioned.select("day").distinct().collect() if r["day"] is not None)
     for day in days:
         one_day = partitioned.where(F.col("day") == F.lit(day)).select(*RECORD_COLUMNS)
-        one_day.coalesce(1).write.mode("append").parquet(folder)
+        spread_day = one_day.coalesce(1) if files_per_day == 1 else one_day.repartition(files_per_day)
+        spread_day.write.mode("append").parquet(folder)
     return days
 
 
-def daily_stream(spark: SparkSession, folder: str, prefix: str | None = None) -> DataFrame:
+def daily_stream(spark: SparkSession, folder: str, prefix: str | None = None,
+                 files_per_day: int = 1) -> DataFrame:
     """The staged records as a stream of one-day micro-batches."""
-    return file_stream(spark, folder, prefix=prefix, max_files_per_trigger=1)
+    return file_stream(spark, folder, prefix=prefix, max_files_per_trigger=files_per_day)

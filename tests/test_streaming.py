@@ -116,3 +116,23 @@ def test_late_row_dropped_by_tumbling_count(spark):
     query.awaitTermination()
     starts = sorted(r["window_start"] for r in spark.read.parquet(f"{run_dir}/out").collect())
     assert starts == [dt.datetime(1970, 1, 1, 2, 45), dt.datetime(1970, 1, 1, 5, 30)]
+
+
+def test_replay_keeps_one_day_per_batch_with_several_files(spark):
+    from metricwatch.streaming.replay import daily_stream, stage_days
+
+    run_dir = fresh_folder(spark, "test-replay")
+    rows = [("ifpkts.a", day * 100 + i, 1748822400 + day * 86400 + i, '{"pkts": %d}' % i)
+            for day in range(3) for i in range(7)]
+    days = stage_days(records_frame(spark, rows), f"{run_dir}/in", files_per_day=3)
+    assert len(days) == 3
+    seen = []
+
+    def remember(batch, batch_id):
+        seen.append(sorted({r["d"] for r in batch.select(F.to_date("timestamp").alias("d")).collect()}))
+        assert batch.count() == 7
+
+    query = (daily_stream(spark, f"{run_dir}/in", files_per_day=3).writeStream.foreachBatch(remember)
+             .option("checkpointLocation", f"{run_dir}/ck").trigger(availableNow=True).start())
+    query.awaitTermination()
+    assert seen == [[d] for d in days]
