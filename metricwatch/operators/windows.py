@@ -91,9 +91,15 @@ def window_outliers(df: DataFrame, time: str, value: str, keys: Sequence[str],
     rows = in_windows(df.where(F.col(value).isNotNull()), time, size, slide)
     for key in keys:
         rows = rows.where(F.col(key).isNotNull())
+    return outliers_in_windows(rows, value, keys, k, store)
+
+
+def outliers_in_windows(pairs: DataFrame, value: str, keys: Sequence[str], k: float = 3.0,
+                        store: str | None = None) -> DataFrame:
+    """k-MAD outliers among (row, window) pairs that already carry their window bounds."""
     group = [*keys, *WINDOW_KEYS]
-    stats = median_and_mad(rows, value, group, store).select(*group, "median", "mad")
-    joined = rows.join(stats, group)
+    stats = median_and_mad(pairs, value, group, store).select(*group, "median", "mad")
+    joined = pairs.join(stats, group)
     deviation = F.abs(F.col(value).cast("double") - F.col("median"))
     return joined.where((deviation >= F.lit(k) * F.col("mad")) & (F.col("mad") > 0))
 

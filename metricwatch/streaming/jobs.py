@@ -26,6 +26,7 @@ from metricwatch.functions.times import utc_date
 from metricwatch.sources.records import check_prefix
 from metricwatch.streaming.replay import daily_stream, stage_days
 from metricwatch.streaming.running import RunningDetector, start_detector
+from metricwatch.streaming.window_state import WindowOutlierDetector, start_window_detector
 
 _STAGED: dict[tuple[str, str], str] = {}
 
@@ -256,3 +257,28 @@ def raw_topic_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     start_archive(stream, f"{run}/archive", f"{run}/checkpoint").awaitTermination()
     archived = spark.read.parquet(f"{run}/archive")
     return archived.select("topic", "partition", "offset", "timestamp", "key", "value", "date")
+
+
+CPU_WINDOW_COLUMNS = ["topic", "partition", "offset", "created_at", "usage", "source_computer"]
+
+
+def cpu_window_outlier_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-host sliding-window k-MAD detector over the replayed CPU stream, 10-minute lateness.
+
+    Late (row, window) pairs are dropped by the watermark of earlier batches;
+    each window's outliers are written once when the window closes, and the
+    windows still open when the replay ends are closed by a final flush.
+    """
+    run = fresh_folder(spark, "window-detector")
+    detector = WindowOutlierDetector(
+        parse=cpu_parser(), time="created_at", value="usage", keys=["source_computer"],
+        columns=CPU_WINDOW_COLUMNS, state_dir=f"{run}/checkpoint/state",
+        sink=FolderAlertSink(f"{run}/alerts"),
+    )
+    stream = daily_stream(spark, replay_folder(spark, data_dir, ["cpu_records"]))
+    start_window_detector(stream, detector, f"{run}/checkpoint/offsets").awaitTermination()
+    detector.flush(spark)
+    return spark.read.parquet(f"{run}/alerts").select(
+        "window_start", "window_end", "source_computer", "topic", "partition", "offset",
+        "created_at", "usage", "median", "mad",
+    )

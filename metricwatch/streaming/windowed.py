@@ -9,9 +9,10 @@ in the same batch it is computed for: the session setting
 rule (a single stateful operator per query), and it is captured when the
 query starts and kept in its checkpoint.
 
-State is bounded by the open windows. The window-outlier job keeps the rows
-of each open (source, window) group, which a source's sampling rate bounds;
-the medians of the other jobs keep one count per distinct value.
+State is bounded by the open windows: a count per window, or one count per
+distinct value for the medians. The window-outlier detector, which needs
+the rows of a window, keeps them as stored state instead (see
+:mod:`metricwatch.streaming.window_state`).
 """
 
 from __future__ import annotations
@@ -76,57 +77,6 @@ def windowed_medians(samples: DataFrame, time: str, value: str, keys: Sequence[s
     )
 
 
-def _middle(sorted_values) -> F.Column:
-    """Median of a sorted, non-empty array column (mean of the two middle values)."""
-    size = F.size(sorted_values)
-    low = F.element_at(sorted_values, ((size + 1) / 2).cast("int"))
-    high = F.element_at(sorted_values, (size / 2).cast("int") + 1)
-    return (low.cast("double") + high.cast("double")) / 2
-
-
-def windowed_outliers(samples: DataFrame, time: str, value: str, keys: Sequence[str],
-                      row_columns: Sequence[str], size: str = "2 minutes",
-                      slide: str | None = "1 minute", k: float = 3.0,
-                      lateness: str = WINDOW_LATENESS) -> DataFrame:
-    """Streaming k-MAD outliers per source and sliding window, emitted when the window closes.
-
-    Each (source, window) group keeps its rows until it closes; its median
-    and MAD are then taken from the sorted values and deviations, and the
-    rows at least ``k`` MADs away (MAD > 0) are emitted.
-    """
-    valid = samples.where(F.col(time).isNotNull() & F.col(value).isNotNull())
-    for key in keys:
-        valid = valid.where(F.col(key).isNotNull())
-    grouped = valid.withWatermark(time, lateness).groupBy(*keys, _window(time, size, slide).alias("w"))
-    collected = grouped.agg(
-        F.collect_list(F.struct(*[F.col(c) for c in row_columns])).alias("rows"),
-    )
-    values = F.array_sort(F.transform("rows", lambda r: r[value].cast("double")))
-    with_median = collected.withColumn("median", _middle(values))
-    deviations = F.array_sort(
-        F.transform("rows", lambda r: F.abs(r[value].cast("double") - F.col("median")))
-    )
-    with_mad = with_median.withColumn("mad", _middle(deviations))
-    outlying = F.filter(
-        "rows",
-        lambda r: (F.abs(r[value].cast("double") - F.col("median")) >= F.lit(k) * F.col("mad"))
-        & (F.col("mad") > 0),
-    )
-    exploded = with_mad.select(
-        F.col("w.start").alias("window_start"),
-        F.col("w.end").alias("window_end"),
-        *keys,
-        F.explode(outlying).alias("r"),
-        "median",
-        "mad",
-    )
-    return exploded.select(
-        "window_start", "window_end", *keys,
-        *[F.col(f"r.{c}").alias(c) for c in row_columns if c not in keys],
-        "median", "mad",
-    )
-
-
 def start_append(result: DataFrame, target: str, checkpoint: str,
                  trigger: dict | None = None) -> StreamingQuery:
     """Append a windowed result to a Parquet folder, checkpointed, under the same-batch watermark rule."""

@@ -136,3 +136,40 @@ def test_replay_keeps_one_day_per_batch_with_several_files(spark):
              .option("checkpointLocation", f"{run_dir}/ck").trigger(availableNow=True).start())
     query.awaitTermination()
     assert seen == [[d] for d in days]
+
+
+def test_window_detector_closes_drops_and_flushes(spark):
+    from metricwatch.operators.parsing import parse_cpu_samples
+    from metricwatch.streaming.window_state import WindowOutlierDetector, start_window_detector
+
+    run_dir = fresh_folder(spark, "test-window-detector")
+    stage = f"{run_dir}/in"
+    batches = [
+        [(0, 10), (10, 11), (20, 12), (30, 100)],
+        [(3600, 50)],
+        [(5, 500)],  # late: its windows closed before this batch
+    ]
+    offset = 0
+    for day, rows in enumerate(batches):
+        frame = records_frame(spark, [
+            ("hostcpu.h", offset + i, day * 86400 + 100000,
+             '{"created_at": %d, "usage": %d, "source_computer": "h"}' % (secs, usage))
+            for i, (secs, usage) in enumerate(rows)
+        ])
+        frame.coalesce(1).write.mode("append").parquet(stage)
+        offset += len(rows)
+    columns = ["topic", "partition", "offset", "created_at", "usage", "source_computer"]
+    detector = WindowOutlierDetector(
+        parse=parse_cpu_samples, time="created_at", value="usage", keys=["source_computer"],
+        columns=columns, state_dir=f"{run_dir}/ck/state", sink=FolderAlertSink(f"{run_dir}/alerts"),
+    )
+    start_window_detector(file_stream(spark, stage, max_files_per_trigger=1), detector,
+                          f"{run_dir}/ck/offsets").awaitTermination()
+    detector.flush(spark)
+    rows = spark.read.parquet(f"{run_dir}/alerts").collect()
+    epoch = dt.datetime(1970, 1, 1)
+    assert sorted((r["window_start"], r["usage"], r["median"], r["mad"]) for r in rows) == [
+        (epoch - dt.timedelta(minutes=1), 100, 11.5, 1.0),
+        (epoch, 100, 11.5, 1.0),
+    ]
+    assert {r["batch_id"] for r in rows} == {1}
