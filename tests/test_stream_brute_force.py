@@ -1,5 +1,6 @@
 """Streaming detectors on the sample tables against a plain-Python replay of the daily batches."""
 
+import collections
 import datetime as dt
 import os
 import re
@@ -66,3 +67,41 @@ def test_running_mad_snapshots_match_replay(spark, data_root, batches):
     _, expected = replay(batches, "accumulated")
     got = streams.running_mad_stream(spark, f"{data_root}/{SCALE}").orderBy("batch_day").collect()
     assert [(r["samples"], r["median"], r["mad"]) for r in got] == expected
+
+
+def test_baseline_refresh_matches_replay(spark, data_root):
+    from metricwatch.plans import jobs
+
+    folder = f"{data_root}/{SCALE}"
+    edits = pq.read_table(f"{folder}/interface_baselines.parquet").to_pylist()
+    days = {}
+    for r in pq.read_table(f"{folder}/metric_records.parquet", columns=["topic", "partition", "offset", "timestamp"]).to_pylist():
+        days[(r["topic"], r["partition"], r["offset"])] = r["timestamp"].astimezone(dt.timezone.utc).date()
+
+    def current(day):
+        cutoff = dt.datetime.combine(day + dt.timedelta(days=1), dt.time(), dt.timezone.utc)
+        best = {}
+        for e in edits:
+            name = e["name"].strip() if e["name"] is not None else None
+            if not name or e["edited_at"] >= cutoff:
+                continue
+            rank = (e["edited_at"], -1 if e["base"] is None else e["base"])
+            if name not in best or rank > best[name][0]:
+                best[name] = (rank, e["base"])
+        return {k: v[1] for k, v in best.items()}
+
+    levels = {}
+    expected = collections.Counter()
+    for s in jobs.packet_samples(spark, folder).collect():
+        day = days[(s["topic"], s["partition"], s["offset"])]
+        if day not in levels:
+            levels[day] = current(day)
+        name = s["interface"].strip() if s["interface"] is not None else None
+        base = levels[day].get(name) if name is not None else None
+        excess = s["pkts"] - base if s["pkts"] is not None and base is not None else None
+        expected[(day, s["topic"], s["partition"], s["offset"], base, excess)] += 1
+    got = collections.Counter(
+        (r["batch_day"], r["topic"], r["partition"], r["offset"], r["base"], r["excess"])
+        for r in streams.baseline_refresh_stream(spark, folder).collect()
+    )
+    assert got == expected
