@@ -399,6 +399,43 @@ SELECT interface, count(*) AS alerts, max(score) AS max_score, min(event_time) A
        max(event_time) AS last_event, count(*) FILTER (WHERE pkts > median) AS spikes
 FROM alerts GROUP BY interface"""
 
+PAYLOAD_QUARANTINE_SQL = rf"""WITH classified AS (
+  SELECT topic, "partition", "offset", value, txt,
+         coalesce(json_valid(txt), false) AS valid,
+         json_type(CASE WHEN json_valid(txt) THEN txt END) AS kind
+  FROM (SELECT *, decode(value) AS txt FROM metric_records WHERE regexp_full_match(topic, 'ifpkts.*'))
+),
+with_literal AS (
+  SELECT *,
+         CASE WHEN kind = 'OBJECT' AND json_type(CASE WHEN kind = 'OBJECT' THEN txt END, '$.pkts') IN ('BIGINT', 'UBIGINT', 'DOUBLE')
+              THEN regexp_extract(txt, '"pkts"\s*:\s*(-?[0-9][0-9.eE+-]*)', 1)
+              WHEN kind = 'OBJECT' AND json_type(CASE WHEN kind = 'OBJECT' THEN txt END, '$.pkts') = 'VARCHAR'
+              THEN json_extract_string(CASE WHEN kind = 'OBJECT' THEN txt END, '$.pkts') END AS literal
+  FROM classified
+)
+SELECT topic, "partition", "offset",
+       CASE WHEN value IS NULL THEN 'null_payload'
+            WHEN octet_length(value) = 0 THEN 'empty'
+            WHEN NOT valid THEN 'not_json'
+            WHEN kind <> 'OBJECT' THEN 'not_object'
+            ELSE 'no_metric' END AS reason,
+       txt AS payload
+FROM with_literal
+WHERE ({_lenient('literal')}) IS NULL"""
+
+INTERFACE_LEVEL_SHIFTS_SQL = f"""WITH {PACKET_SAMPLES_CTE},
+  valid AS (SELECT * FROM packet_samples WHERE pkts IS NOT NULL AND interface IS NOT NULL),
+  overall AS (SELECT interface, quantile_cont(pkts, 0.5) AS overall_median FROM valid GROUP BY interface),
+  spread AS (SELECT interface, overall_median, quantile_cont(abs(pkts - overall_median), 0.5) AS overall_mad
+             FROM valid JOIN overall USING (interface) GROUP BY interface, overall_median),
+  days AS (SELECT interface, epoch_us(event_time) // 86400000000 AS day_number, count(*) AS samples,
+                  quantile_cont(pkts, 0.5) AS period_median
+           FROM valid WHERE event_time IS NOT NULL GROUP BY interface, day_number)
+SELECT interface, CAST(make_timestamp(day_number * 86400000000) AS DATE) AS day, samples, period_median,
+       overall_median, overall_mad, period_median - overall_median AS shift,
+       abs(period_median - overall_median) >= 3 * overall_mad AND overall_mad > 0 AS shifted
+FROM days JOIN spread USING (interface)"""
+
 ORACLES: dict[str, str] = {
     "parse_packet_samples": PARSE_PACKET_SAMPLES_SQL,
     "parse_cpu_samples": PARSE_CPU_SAMPLES_SQL,
@@ -434,4 +471,6 @@ ORACLES: dict[str, str] = {
     "late_sample_counts": LATE_SAMPLE_COUNTS_SQL,
     "alert_counts_per_window": ALERT_COUNTS_PER_WINDOW_SQL,
     "source_alert_summary": SOURCE_ALERT_SUMMARY_SQL,
+    "payload_quarantine": PAYLOAD_QUARANTINE_SQL,
+    "interface_level_shifts": INTERFACE_LEVEL_SHIFTS_SQL,
 }
