@@ -55,3 +55,21 @@ def test_capture_holds_every_sample_once(spark, folder):
     expected = collections.Counter(tuple(r) for r in jobs.packet_samples(spark, folder).collect())
     got = collections.Counter(tuple(r) for r in streams.stream_row_capture(spark, folder).collect())
     assert got == expected
+
+
+def test_capture_survives_a_restart(spark, folder):
+    from metricwatch.streaming.replay import daily_stream, record_days, stage_days
+
+    run = fresh_folder(spark, "test-capture-restart")
+    table_name = "captured_restart_" + run.rsplit("-", 1)[-1]
+    records = jobs.records(spark, folder)
+    days = record_days(records)
+    stage = f"{run}/replay"
+    for part in (days[: len(days) // 2], days[len(days) // 2:]):
+        stage_days(records, stage, part)
+        query = streams.capture_samples(daily_stream(spark, stage), streams.packet_parser(), table_name,
+                                        f"{run}/samples", f"{run}/checkpoint")
+        query.awaitTermination()
+    expected = collections.Counter(tuple(r) for r in jobs.packet_samples(spark, folder).collect())
+    got = collections.Counter(tuple(r) for r in spark.table(table_name).collect())
+    assert got == expected
