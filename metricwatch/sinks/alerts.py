@@ -2,18 +2,21 @@
 
 An alert record is what the queue receives: topic ``alert``, no key, and the
 JSON message as UTF-8 bytes. Writes are batch writes, usable directly or
-inside ``foreachBatch``; folder writes of one micro-batch overwrite that
-batch's own folder, so a retried batch never writes an alert twice.
+inside ``foreachBatch``; each micro-batch's folder is written once, so a
+retried batch never writes an alert twice.
 """
 
 from __future__ import annotations
 
+import hashlib
+
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from metricwatch.functions.times import utc_date
+from metricwatch.sinks.files import write_once
 from metricwatch.settings import ALERT_TOPIC
 
 
@@ -46,8 +49,9 @@ class KafkaAlertSink:
 class FolderAlertSink:
     """Alerts kept as Parquet below ``path``, one folder per micro-batch.
 
-    Rewriting a batch replaces only that batch's folder, which makes the
-    sink idempotent under batch retries and restarts.
+    Each batch's folder is written once (see :func:`write_once`): a retried
+    or replayed batch finds its committed folder and adds nothing, which
+    makes the sink exactly-once under retries and restarts.
     """
 
     path: str
@@ -61,7 +65,7 @@ class FolderAlertSink:
         if batch_id is None:
             frame.write.mode("append").parquet(self.path)
         else:
-            frame.write.mode("overwrite").parquet(self.batch_path(batch_id))
+            write_once(frame, self.batch_path(batch_id))
 
 
 def publish_alerts(alerts: DataFrame, path: str, topic: str = ALERT_TOPIC) -> None:
@@ -82,22 +86,35 @@ def alert_store_rows(messages: DataFrame, message: str = "value",
     )
 
 
+def message_fingerprint(rows: DataFrame) -> str:
+    """Order-independent fingerprint of a multiset of rows: count and two hash sums."""
+    cols = [F.col(c) for c in rows.columns]
+    summary = rows.agg(
+        F.count(F.lit(1)).alias("n"),
+        F.sum(F.xxhash64(*cols).cast("decimal(38,0)")).alias("a"),
+        F.sum(F.hash(*cols).cast("decimal(38,0)")).alias("b"),
+    ).first()
+    text = f"{summary['n']}:{summary['a'] or 0}:{summary['b'] or 0}"
+    return hashlib.sha256(text.encode("ascii")).hexdigest()[:24]
+
+
 def index_alerts(messages: DataFrame, target: str, fmt: str = "parquet",
                  options: dict[str, str] | None = None, message: str = "value") -> None:
     """Copy alert messages into a store partitioned by alert date.
 
-    Only the dates present in the messages are rewritten (dynamic partition
-    overwrite), so copying the same messages again leaves the store as it
-    was. ``fmt`` and ``options`` pass through to another connector (for a
-    search index) when the store is not a folder of Parquet files.
+    Each copy lands in its own ``copy=<fingerprint>`` folder, named after the
+    messages it holds and partitioned by ``alert_date`` inside; copying the
+    same messages again finds that folder committed and adds nothing, and
+    nothing already in the store is rewritten. ``fmt`` and ``options`` pass
+    through to another connector (for a search index) when the store is not
+    a folder of Parquet files.
     """
     rows = alert_store_rows(messages, message)
-    writer = rows.write.format(fmt).options(**(options or {}))
     if fmt == "parquet":
-        writer = writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("alert_date")
-        writer.save(target)
+        folder = f"{target.rstrip('/')}/copy={message_fingerprint(rows)}"
+        write_once(rows, folder, partition_by=["alert_date"])
     else:
-        writer.mode("append").save(target)
+        rows.write.format(fmt).options(**(options or {})).mode("append").save(target)
 
 
 def start_console(stream: DataFrame, rows: int = 20):

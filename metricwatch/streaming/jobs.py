@@ -21,6 +21,7 @@ from metricwatch.plans.jobs import records, table_path
 from metricwatch.settings import CPU_THRESHOLD, GENERIC_THRESHOLD, checkpoint_root, fresh_folder
 from metricwatch.sinks.alerts import FolderAlertSink
 from metricwatch.sinks.archive import start_archive
+from metricwatch.sinks.files import write_once
 from metricwatch.sources.baselines import read_interface_baselines
 from metricwatch.functions.times import utc_date
 from metricwatch.sources.records import check_prefix
@@ -228,10 +229,10 @@ class BaselineRefresher:
             edits = edits.where(F.col("edited_at") < F.lit(cutoff))
         samples = self.parse(batch)
         enriched = attach_current_level(samples, current_levels(edits), "interface", "pkts")
-        enriched.select(
+        write_once(enriched.select(
             F.lit(day).cast("date").alias("batch_day"),
             "topic", "partition", "offset", "event_time", "interface", "pkts", "base", "excess",
-        ).write.mode("overwrite").parquet(f"{self.target}/batch_id={batch_id}")
+        ), f"{self.target}/batch_id={batch_id}")
 
 
 def baseline_refresh_stream(spark: SparkSession, data_dir: str) -> DataFrame:

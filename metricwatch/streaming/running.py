@@ -14,9 +14,9 @@ State is two histograms stored as Parquet next to the query's checkpoint:
   the current median, so the final baseline equals the batch baseline
   however the input was split.
 
-Batch ``b`` reads version ``b - 1`` and writes version ``b``, overwriting any
-earlier attempt at ``b``: a batch retried after a failure, or replayed after
-a restart from the checkpoint, is counted exactly once. Histograms hold one
+Batch ``b`` reads version ``b - 1`` and writes version ``b`` once: a batch
+retried after a failure, or replayed after a restart from the checkpoint,
+finds the versions it already committed and is counted exactly once. Histograms hold one
 row per distinct value, not per sample, and the medians are located with the
 bucketed rank search of :mod:`metricwatch.operators.medians`, so neither
 state nor any task grows with the number of samples of a hot source.
@@ -48,6 +48,7 @@ from metricwatch.operators.medians import (
 )
 from metricwatch.operators.scoring import attach_stats, modified_z
 from metricwatch.plans.detectors import SampleShape
+from metricwatch.sinks.files import write_once
 
 
 @dataclass
@@ -101,7 +102,7 @@ class RunningDetector:
 
     def _write(self, frame: DataFrame, part: str, batch_id: int) -> DataFrame:
         path = self._path(part, batch_id)
-        frame.write.mode("overwrite").parquet(path)
+        write_once(frame, path)
         return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
     # One micro-batch ------------------------------------------------------

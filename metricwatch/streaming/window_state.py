@@ -34,6 +34,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from metricwatch.operators.windows import in_windows, outliers_in_windows
 from metricwatch.settings import fresh_folder
+from metricwatch.sinks.files import write_once
 
 
 @dataclass
@@ -115,9 +116,9 @@ class WindowOutlierDetector:
             closes = F.col("window_end") <= F.lit(latest - self.lateness)
             remaining, closing = open_pairs.where(~closes), open_pairs.where(closes)
 
-        remaining.write.mode("overwrite").parquet(self._path("open", batch_id))
-        spark.createDataFrame([(latest,)], "latest timestamp").coalesce(1).write.mode(
-            "overwrite").parquet(self._path("clock", batch_id))
+        write_once(remaining, self._path("open", batch_id))
+        write_once(spark.createDataFrame([(latest,)], "latest timestamp").coalesce(1),
+                   self._path("clock", batch_id))
         if closing is not None:
             self.sink.write(self._outliers(spark, closing), batch_id)
 

@@ -73,3 +73,14 @@ def test_capture_survives_a_restart(spark, folder):
     expected = collections.Counter(tuple(r) for r in jobs.packet_samples(spark, folder).collect())
     got = collections.Counter(tuple(r) for r in spark.table(table_name).collect())
     assert got == expected
+
+
+def test_write_once_keeps_a_committed_output(spark):
+    from metricwatch.sinks.files import committed, write_once
+
+    path = fresh_folder(spark, "test-write-once")
+    assert not committed(spark, path)
+    assert write_once(spark.range(3), path)
+    assert committed(spark, path)
+    assert not write_once(spark.range(10), path)
+    assert spark.read.parquet(path).count() == 3
