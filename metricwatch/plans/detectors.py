@@ -18,6 +18,7 @@ from metricwatch.functions.alerts import alert_message
 from metricwatch.operators.medians import median_and_mad
 from metricwatch.operators.scoring import attach_stats, modified_z
 from metricwatch.settings import CPU_THRESHOLD, GENERIC_THRESHOLD, histogram_store
+from metricwatch.sinks.files import write_once
 
 
 @dataclass(frozen=True)
@@ -42,15 +43,23 @@ CPU = SampleShape(time="created_at", metric="usage", source="source_computer")
 
 
 def scored_samples(samples: DataFrame, metric: str, keys: Sequence[str] = ()) -> DataFrame:
-    """Samples with a non-NULL metric (and keys), plus ``median``, ``deviation``, ``mad``, ``score``."""
+    """Samples with a non-NULL metric (and keys), plus ``median``, ``deviation``, ``mad``, ``score``.
+
+    With a checkpoint root the typed samples are written there once and both
+    the statistics and the scoring read that table: each payload is decoded
+    once, and a lost executor re-reads the stored samples instead of
+    decoding again. Without one the plan stays lazy.
+    """
     keys = list(keys)
     valid = samples.where(F.col(metric).isNotNull())
     for key in keys:
         valid = valid.where(F.col(key).isNotNull())
-    stats = median_and_mad(valid, metric, keys, store=histogram_store(samples.sparkSession)).select(
-        *keys, "median", "mad"
-    )
-    joined = attach_stats(valid, stats, keys)
+    store = histogram_store(samples.sparkSession)
+    if store is not None:
+        write_once(valid, f"{store}/samples")
+        valid = samples.sparkSession.read.schema(valid.schema).parquet(f"{store}/samples")
+    stats = median_and_mad(valid, metric, keys, store=None if store is None else f"{store}/histogram")
+    joined = attach_stats(valid, stats.select(*keys, "median", "mad"), keys)
     return joined.withColumn(
         "deviation", F.abs(F.col(metric).cast("double") - F.col("median"))
     ).withColumn("score", modified_z(F.col(metric), F.col("median"), F.col("mad")))
