@@ -16,10 +16,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from metricwatch.operators.medians import median_and_mad, exact_median
+from metricwatch.sinks.files import write_once
 
 WINDOW_KEYS = ["window_start", "window_end"]
 
 
+def _stored_rows(df: DataFrame, store: str | None) -> tuple[DataFrame, str | None]:
+    """Write the input rows below ``store`` once and read them back; the histogram goes next to them.
+
+    The rows feed both the statistics and the final join, so storing them
+    means each record is decoded once. Without a store nothing changes.
+    """
+    if store is None:
+        return df, None
+    write_once(df, f"{store}/rows")
+    return df.sparkSession.read.schema(df.schema).parquet(f"{store}/rows"), f"{store}/histogram"
+
+
 def in_windows(df: DataFrame, time: str, size: str, slide: str | None = None) -> DataFrame:
     """One row per (row, window) for rows with a time: adds ``window_start, window_end``."""
     window = F.window(time, size) if slide is None else F.window(time, size, slide)
@@ -70,9 +83,10 @@ def with_window_median(df: DataFrame, time: str, value: str, size: str,
                        slide: str | None = None, keys: Sequence[str] = (),
                        store: str | None = None) -> DataFrame:
     """Every (row, window) with the window's median (``window_median``) and ``deviation``."""
-    rows = in_windows(df.where(F.col(value).isNotNull()), time, size, slide)
+    stored, hist_store = _stored_rows(df.where(F.col(value).isNotNull()), store)
+    rows = in_windows(stored, time, size, slide)
     group = [*keys, *WINDOW_KEYS]
-    medians = exact_median(rows, value, group, store).select(
+    medians = exact_median(rows, value, group, hist_store).select(
         *group, F.col("median").alias("window_median")
     )
     joined = rows.join(medians, group)
@@ -88,10 +102,12 @@ def window_outliers(df: DataFrame, time: str, value: str, keys: Sequence[str],
 
     Adds ``median`` and ``mad`` of the (keys, window) group.
     """
-    rows = in_windows(df.where(F.col(value).isNotNull()), time, size, slide)
+    valid = df.where(F.col(value).isNotNull())
     for key in keys:
-        rows = rows.where(F.col(key).isNotNull())
-    return outliers_in_windows(rows, value, keys, k, store)
+        valid = valid.where(F.col(key).isNotNull())
+    stored, hist_store = _stored_rows(valid, store)
+    rows = in_windows(stored, time, size, slide)
+    return outliers_in_windows(rows, value, keys, k, hist_store)
 
 
 def outliers_in_windows(pairs: DataFrame, value: str, keys: Sequence[str], k: float = 3.0,
