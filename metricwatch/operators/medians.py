@@ -30,9 +30,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-# Exact decimal types for medians (half units) and deviations of 64-bit values.
+# Exact decimal types for 64-bit values: medians are in half units, so are
+# deviations from them, and a MAD (the mean of two deviations) in quarter units.
 MEDIAN_TYPE = "decimal(21,1)"
 DEVIATION_TYPE = "decimal(22,1)"
+MAD_TYPE = "decimal(23,2)"
 
 
 def value_histogram(df: DataFrame, value: str, keys: Sequence[str] = (),
@@ -188,7 +190,7 @@ def bucketed_middle_values(hist: DataFrame, value: str, keys: Sequence[str] = ()
 
 
 def _mean_of_middle(low: Column, high: Column, dtype: str) -> Column:
-    return ((low.cast("decimal(38,1)") + high.cast("decimal(38,1)")) / 2).cast(dtype)
+    return ((low.cast("decimal(37,2)") + high.cast("decimal(37,2)")) / 2).cast(dtype)
 
 
 def histogram_median(hist: DataFrame, value: str, keys: Sequence[str] = (),
@@ -222,7 +224,7 @@ def histogram_median_and_mad(hist: DataFrame, value: str,
     medians = histogram_median(hist, value, keys, single_task)
     devs = deviation_histogram(hist, medians, value, keys)
     mads = middle_values(devs, "deviation", keys, single_task).select(
-        *keys, _mean_of_middle(F.col("low"), F.col("high"), DEVIATION_TYPE).alias("mad")
+        *keys, _mean_of_middle(F.col("low"), F.col("high"), MAD_TYPE).alias("mad")
     )
     if keys:
         return medians.join(mads, keys)

@@ -38,6 +38,7 @@ from pyspark.sql.streaming import StreamingQuery
 from metricwatch.functions.times import utc_date
 from metricwatch.operators.medians import (
     DEVIATION_TYPE,
+    MAD_TYPE,
     MEDIAN_TYPE,
     deviation_histogram,
     fits_single_task,
@@ -158,8 +159,8 @@ class RunningDetector:
 
         mads = middle_values(devs, "deviation", keys, walk).select(
             *keys,
-            ((F.col("low").cast("decimal(38,1)") + F.col("high").cast("decimal(38,1)")) / 2)
-            .cast(DEVIATION_TYPE).alias("mad"),
+            ((F.col("low").cast("decimal(37,2)") + F.col("high").cast("decimal(37,2)")) / 2)
+            .cast(MAD_TYPE).alias("mad"),
         )
         stats = (medians.join(mads, keys, "left") if keys else medians.crossJoin(mads))
         stats = stats.select(

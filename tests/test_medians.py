@@ -134,3 +134,4 @@ def test_pooled_empty_is_one_null_row(spark):
     for walk in (False, True):
         rows = middle_values(value_histogram(df, "x"), "x", (), walk).collect()
         assert [(r["samples"], r["low"], r["high"]) for r in rows] == [(None, None, None)]
+

@@ -105,3 +105,54 @@ def test_baseline_refresh_matches_replay(spark, data_root):
         for r in streams.baseline_refresh_stream(spark, folder).collect()
     )
     assert got == expected
+
+
+def keyed_batches(folder):
+    batches = {}
+    for r in pq.read_table(f"{folder}/metric_records.parquet").to_pylist():
+        if not re.fullmatch(r"ifpkts.*", r["topic"]):
+            continue
+        doc = decode(r["value"])
+        token = doc.get("pkts") if isinstance(doc, dict) else None
+        pkts = lenient(token) if isinstance(token, (tuple, str)) else None
+        source = doc.get("interface") if isinstance(doc, dict) and isinstance(doc.get("interface"), str) else None
+        day = r["timestamp"].astimezone(dt.timezone.utc).date()
+        batches.setdefault(day, [])
+        if pkts is not None and source is not None:
+            batches[day].append((r["topic"], r["partition"], r["offset"], pkts, source))
+    return [(d, batches[d]) for d in sorted(batches)]
+
+
+def test_per_interface_streams_match_replay(spark, data_root):
+    folder = f"{data_root}/{SCALE}"
+    values, deviations, alerts, snapshots = {}, {}, [], collections.Counter()
+    for day, rows in keyed_batches(folder):
+        for r in rows:
+            values.setdefault(r[4], []).append(r[3])
+        medians = {k: statistics.median(v) for k, v in values.items()}
+        for r in rows:
+            deviations.setdefault(r[4], []).append(abs(r[3] - medians[r[4]]))
+        mads = {k: statistics.median(v) for k, v in deviations.items()}
+        for r in rows:
+            m, d = medians[r[4]], mads[r[4]]
+            if d > 0 and abs(r[3] - m) / (1.4826 * d) >= 3.12:
+                alerts.append((r[0], r[1], r[2], round(abs(r[3] - m) / (1.4826 * d), 9)))
+        for k, v in values.items():
+            snapshots[(day, k, len(v), float(medians[k]))] += 1
+    got = streams.source_outlier_stream(spark, folder).collect()
+    assert sorted((r["topic"], r["partition"], r["offset"], round(r["score"], 9)) for r in got) == sorted(alerts)
+    got = streams.source_running_median_stream(spark, folder).collect()
+    assert collections.Counter((r["batch_day"], r["interface"], r["samples"], r["median"]) for r in got) == snapshots
+
+
+def test_combined_detectors_equal_the_separate_streams(spark, data_root):
+    folder = f"{data_root}/{SCALE}"
+    combined = collections.Counter(
+        (r["detector"], r["batch_day"], r["value"]) for r in streams.combined_detectors_stream(spark, folder).collect()
+    )
+    separate = collections.Counter(
+        ("packets", r["batch_day"], r["value"]) for r in streams.packet_outlier_stream(spark, folder).collect()
+    ) + collections.Counter(
+        ("cpu", r["batch_day"], r["value"]) for r in streams.cpu_outlier_stream(spark, folder).collect()
+    )
+    assert combined == separate

@@ -173,3 +173,9 @@ def test_window_detector_closes_drops_and_flushes(spark):
         (epoch, 100, 11.5, 1.0),
     ]
     assert {r["batch_id"] for r in rows} == {1}
+
+
+def test_accumulated_mad_keeps_quarter_units(spark):
+    # Deviations fixed against medians 7 and 4.5 mix whole and half units: MAD (1 + 2.5) / 2.
+    detector, _ = run(spark, "accumulated", batches=[[7, 8, 1], [2]])
+    assert stats(spark, detector) == [(7.0, 1.0), (4.5, 1.75)]
