@@ -2,9 +2,9 @@
 
 Each document becomes a set of word shingles and each set a row of minima
 under many hash functions. Runs of minima (bands) that agree propose
-candidates; two low bits of every minimum are kept as a packed signature,
-whose differing bits give the similarity of a candidate pair, corrected for
-bits that agree by chance. Pairs that pass are confirmed on the full sets.
+candidates. Of those documents, two low bits of many more minima are kept as a
+packed signature, whose differing bits give the similarity of a pair, corrected
+for bits that agree by chance. Pairs that pass are confirmed on the full sets.
 """
 
 from __future__ import annotations
@@ -18,24 +18,27 @@ from pyspark.sql import functions as F
 
 from metricwatch.llm.components import connected_components
 from metricwatch.llm.storage import stored
-from metricwatch.llm.words import hash_words, scramble, texts_of, windows
+from metricwatch.llm.words import hash_words, scramble, text_slices, texts_of, windows
 
 # 32 bands of 6 minima: of pairs with similarity 0.8, one in 16,000 shares no band.
 BANDS, ROWS = 32, 6
-MINIMA = BANDS * ROWS
-PLANES = MINIMA // 64
+
+# Minima in a signature, of which two bits each are kept.
+SIGNED = 1024
+PLANES = SIGNED // 64
 
 # How far an estimate may lie below the threshold: over four standard errors.
-MARGIN = 0.16
+MARGIN = 0.065
+
+# Rounds in which each bucket picks a member by chance to compare the others with.
+CHANCE_ROUNDS = 2
 
 _random = np.random.default_rng(20240229)
-_FACTORS = _random.integers(0, 1 << 31, MINIMA, np.uint32) * np.uint32(2) + np.uint32(1)
-_SHIFTS = _random.integers(0, 1 << 32, MINIMA, np.uint32)
+_FACTORS = _random.integers(0, 1 << 31, SIGNED, np.uint32) * np.uint32(2) + np.uint32(1)
+_SHIFTS = _random.integers(0, 1 << 32, SIGNED, np.uint32)
 
-SIGNATURES = (
-    "doc_id long, n_shingles long, set_low long, set_high long, bands array<long>, "
-    + ", ".join(f"bit{b}_{p} long" for b in range(2) for p in range(PLANES))
-)
+_BANDS = "doc_id long, n_shingles long, set_low long, set_high long, bands array<long>"
+_BITS = [f"bit{b}_{p}" for b in range(2) for p in range(PLANES)]
 
 
 def shingle_sets(texts: list[bytes], size: int) -> list[np.ndarray]:
@@ -57,13 +60,14 @@ def shingle_sets(texts: list[bytes], size: int) -> list[np.ndarray]:
     return sets
 
 
-def minima(shingles: np.ndarray) -> np.ndarray:
-    """Smallest value of a non-empty set under each hash function."""
+def minima(shingles: np.ndarray, count: int) -> np.ndarray:
+    """Smallest value of a set under each of the first ``count`` hash functions."""
     short = (shingles >> np.uint64(32)).astype(np.uint32)
-    lowest = np.full(MINIMA, 0xFFFFFFFF, np.uint32)
-    for start in range(0, len(short), 1024):
-        block = _FACTORS[:, None] * short[None, start : start + 1024]
-        block += _SHIFTS[:, None]
+    lowest = np.full(count, 0xFFFFFFFF, np.uint32)
+    step = (1 << 18) // count
+    for start in range(0, len(short), step):
+        block = _FACTORS[:count, None] * short[None, start : start + step]
+        block += _SHIFTS[:count, None]
         np.minimum(lowest, block.min(axis=1), out=lowest)
     return lowest
 
@@ -91,31 +95,43 @@ def bit_planes(lowest: np.ndarray) -> list[np.ndarray]:
     ]
 
 
-def _signature_batches(size: int):
+def _band_lists(lowest: np.ndarray) -> pa.ListArray:
+    keys = band_keys(lowest[:, : BANDS * ROWS]).view(np.int64)
+    return pa.ListArray.from_arrays(np.arange(0, keys.size + 1, BANDS, dtype=np.int32), keys.ravel())
+
+
+def _band_batches(size: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
-            for start in range(0, whole.num_rows, 2000):
-                batch = whole.slice(start, 2000)
+            for batch in text_slices(whole, 1):
                 sets = shingle_sets(texts_of(batch.column(1)), size)
-                counts = np.array([len(s) for s in sets], np.int64)
-                lowest = np.stack([minima(s) for s in sets])
-                bands = band_keys(lowest).view(np.int64)
                 columns = [
                     batch.column(0),
-                    pa.array(counts),
+                    pa.array(np.array([len(s) for s in sets], np.int64)),
                     pa.array(np.array([s.sum() for s in sets], np.uint64).view(np.int64)),
                     pa.array(np.array([scramble(s).sum() for s in sets], np.uint64).view(np.int64)),
-                    pa.ListArray.from_arrays(np.arange(0, bands.size + 1, BANDS, dtype=np.int32), bands.ravel()),
-                    *map(pa.array, bit_planes(lowest)),
+                    _band_lists(np.stack([minima(s, BANDS * ROWS) for s in sets])),
                 ]
-                yield pa.RecordBatch.from_arrays(columns, [c.split()[0] for c in SIGNATURES.split(", ")])
+                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_shingles", "set_low", "set_high", "bands"])
 
     return run
 
 
-def signatures(docs: DataFrame, size: int) -> DataFrame:
-    """Shingle count, set digest, band keys and packed low bits of each document."""
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(_signature_batches(size), SIGNATURES)
+def _bit_batches(size: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for whole in batches:
+            for batch in text_slices(whole, 1):
+                sets = shingle_sets(texts_of(batch.column(1)), size)
+                lowest = np.stack([minima(s, SIGNED) for s in sets])
+                columns = [
+                    batch.column(0),
+                    pa.array(np.array([len(s) for s in sets], np.int64)),
+                    _band_lists(lowest),
+                    *map(pa.array, bit_planes(lowest)),
+                ]
+                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_shingles", "bands", *_BITS])
+
+    return run
 
 
 def estimated_similarity(left: str, right: str) -> Column:
@@ -129,7 +145,7 @@ def estimated_similarity(left: str, right: str) -> Column:
         for p in range(PLANES)
     )
     # Two unequal minima agree in both bits one time in four.
-    return 1 - differing / F.lit(MINIMA * 0.75)
+    return 1 - differing / F.lit(SIGNED * 0.75)
 
 
 def _confirm_batches(size: int, threshold: int):
@@ -167,10 +183,12 @@ def near_duplicate_groups(docs: DataFrame, size: int = 5, threshold: int = 80) -
     Documents with equal sets are folded into one class first. Within a band
     bucket, every class is compared with the bucket's smallest and largest id,
     which joins large groups of copies by a number of pairs in proportion to
-    their size. Then only classes that still lie in different groups are
-    compared: the closest of each foreign group first, all others after that.
+    their size. Classes that still lie in different groups are then compared
+    with one that each bucket picks by chance, and what remains apart after
+    that with all likely partners.
     """
-    marks = stored(signatures(docs, size), "signatures")
+    whole = docs.select(F.col("doc_id").cast("long"), "text")
+    marks = stored(whole.mapInArrow(_band_batches(size), _BANDS), "bands")
     classes = marks.where("n_shingles > 0").groupBy("set_low", "set_high").agg(F.min("doc_id").alias("class_id"))
     classes = stored(
         marks.where("n_shingles > 0")
@@ -179,16 +197,14 @@ def near_duplicate_groups(docs: DataFrame, size: int = 5, threshold: int = 80) -
         .select("doc_id", "class_id"),
         "classes",
     )
-    bits = [c for c in marks.columns if c.startswith("bit")]
     heads = marks.join(classes.where("doc_id = class_id"), "doc_id")
     members = heads.select(F.explode("bands").alias("bucket"), "doc_id")
     spans = members.groupBy("bucket").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low != high")
     members = stored(members.join(spans, "bucket"), "buckets")
-    sketch = stored(
-        marks.select("doc_id", "n_shingles", *bits).join(members.select("doc_id").distinct(), "doc_id", "left_semi"),
-        "sketches",
-    )
-    texts = stored(docs.select(F.col("doc_id").cast("long"), "text").join(sketch.select("doc_id"), "doc_id", "left_semi"), "texts")
+    # The same kind of join at every size, so that what it moves grows evenly.
+    texts = stored(whole.join(members.select("doc_id").distinct().hint("merge"), "doc_id", "left_semi"), "texts")
+    columns = "doc_id long, n_shingles long, bands array<long>, " + ", ".join(f"{name} long" for name in _BITS)
+    sketch = stored(texts.mapInArrow(_bit_batches(size), columns), "signatures")
 
     likely = (
         (estimated_similarity("x", "y") >= threshold / 100 - MARGIN)
@@ -202,30 +218,36 @@ def near_duplicate_groups(docs: DataFrame, size: int = 5, threshold: int = 80) -
         .select("a", "b")
     )
     checked = _confirmed(stars, texts, size, threshold, "pairs")
-    for closest_only in (True, False):
+    for seed in (*range(CHANCE_ROUNDS), None):
         groups = connected_components(checked.where("linked"))
         placed = (
             members.select("bucket", "doc_id")
             .join(groups, F.col("doc_id") == F.col("id"), "left")
             .select("bucket", "doc_id", F.coalesce("component", "doc_id").alias("component"))
         )
-        mixed = placed.groupBy("bucket").agg(F.min("component").alias("c"), F.max("component").alias("d")).where("c != d")
-        placed = placed.join(mixed.select("bucket"), "bucket").join(sketch, "doc_id")
-        pairs = (
-            placed.alias("x")
-            .join(
+        mixed = placed.groupBy("bucket").agg(
+            F.min("component").alias("c"),
+            F.max("component").alias("d"),
+            F.min_by(F.struct("doc_id", "component"), F.xxhash64("bucket", "doc_id", F.lit(seed or 0))).alias("pick"),
+        )
+        mixed = mixed.where("c != d")
+        if seed is None:
+            placed = placed.join(mixed.select("bucket"), "bucket").join(sketch, "doc_id")
+            pairs = placed.alias("x").join(
                 placed.alias("y"),
-                (F.col("x.bucket") == F.col("y.bucket"))
-                & (F.col("x.component") < F.col("y.component"))
-                & likely,
+                (F.col("x.bucket") == F.col("y.bucket")) & (F.col("x.component") < F.col("y.component")) & likely
+                # Each pair once, from the first bucket it shares.
+                & (F.array_min(F.array_intersect("x.bands", "y.bands")) == F.col("x.bucket")),
             )
-            .select(
-                F.col("x.doc_id").alias("p"), F.col("y.doc_id").alias("q"),
-                F.col("y.component").alias("foreign"), estimated_similarity("x", "y").alias("similarity"),
+            pairs = pairs.select(F.col("x.doc_id").alias("p"), F.col("y.doc_id").alias("q"))
+        else:
+            picked = placed.join(mixed.select("bucket", "pick"), "bucket").where("component != pick.component")
+            picked = picked.select(F.col("doc_id").alias("p"), F.col("pick.doc_id").alias("q")).distinct()
+            pairs = (
+                picked.join(sketch.alias("x"), F.col("p") == F.col("x.doc_id"))
+                .join(sketch.alias("y"), (F.col("q") == F.col("y.doc_id")) & likely)
+                .select("p", "q")
             )
-        )
-        if closest_only:
-            pairs = pairs.groupBy("p", "foreign").agg(F.max_by("q", "similarity").alias("q"))
         pairs = pairs.select(F.least("p", "q").alias("a"), F.greatest("p", "q").alias("b")).distinct()
         fresh = pairs.join(checked.select("a", "b"), ["a", "b"], "left_anti")
         checked = checked.union(_confirmed(fresh, texts, size, threshold, "pairs"))
