@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from typing import NamedTuple
 
 import numpy as np
@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from metricwatch.llm.words import scramble
+from metricwatch.llm.words import scramble, text_slices, texts_of
 
 SAMPLE_RANGE = 1_000_000
 
@@ -38,7 +38,21 @@ def count_terms(hashes: np.ndarray, owners: np.ndarray, rows: int, bits: int) ->
     keys = (owners.astype(np.uint64) << np.uint64(bits)) | (hashes >> np.uint64(64 - bits))
     keys, counts = np.unique(keys, return_counts=True)
     offsets = np.searchsorted(keys, np.arange(rows + 1, dtype=np.uint64) << np.uint64(bits))
-    return SparseRows((keys & np.uint64((1 << bits) - 1)).astype(np.int64), counts.astype(np.float64), offsets)
+    return SparseRows((keys & np.uint64((1 << bits) - 1)).astype(np.int32), counts.astype(np.float32), offsets)
+
+
+def terms_of_sample(sample: pa.Table, terms: Callable[[list[bytes]], SparseRows]) -> SparseRows:
+    """Terms of the ``text`` column, computed in slices of bounded size."""
+    parts = [
+        terms(texts_of(piece.column(0)))
+        for batch in sample.select(["text"]).to_batches()
+        for piece in text_slices(batch, 0, 4 << 20)
+    ]
+    if not parts:
+        return terms([])
+    ends = np.cumsum([0, *(part.offsets[-1] for part in parts)])
+    offsets = np.concatenate([[0], *(part.offsets[1:] + end for part, end in zip(parts, ends))])
+    return SparseRows(np.concatenate([p.terms for p in parts]), np.concatenate([p.values for p in parts]), offsets)
 
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, max_rows: int) -> DataFrame:

@@ -117,18 +117,20 @@ def best_paths(scores: np.ndarray, offsets: np.ndarray, penalty: float) -> np.nd
 def learn(texts: list[bytes], languages: list[str]) -> LanguageModel:
     """Count letter triples, words and scripts for each language."""
     names = sorted(set(languages))
-    words = hash_words(texts, _LETTERS)
-    which = np.array([names.index(name) for name in languages], np.int64)[words.owners()]
-    slots, _ = word_slots(words)
-    size = 1 << BITS
-    triples = np.repeat(which, words.ends - words.starts)
-    counts = np.bincount(slots * len(names) + triples, minlength=size * len(names))
-    whole = (words.hashes >> np.uint64(64 - BITS)).astype(np.int64)
-    counts = (counts + np.bincount(whole * len(names) + which, minlength=size * len(names))).reshape(size, -1) + 0.5
+    size = len(names) << BITS
+    counts, scripts = np.zeros(size), np.zeros(len(_NAMES) * len(names))
+    for start in range(0, len(texts), 500):
+        words = hash_words(texts[start : start + 500], _LETTERS)
+        which = np.array([names.index(name) for name in languages[start : start + 500]], np.int64)[words.owners()]
+        slots, _ = word_slots(words)
+        counts += np.bincount(slots * len(names) + np.repeat(which, words.ends - words.starts), minlength=size)
+        whole = (words.hashes >> np.uint64(64 - BITS)).astype(np.int64)
+        counts += np.bincount(whole * len(names) + which, minlength=size)
+        scripts += np.bincount(word_scripts(words) * len(names) + which, minlength=len(scripts))
+    counts, scripts = counts.reshape(1 << BITS, -1) + 0.5, scripts.reshape(len(_NAMES), -1)
     table = np.log(counts / counts.sum(axis=0))
     # Only differences between languages matter; centred, unseen slots say little.
-    table -= table.mean(axis=1, keepdims=True)
-    scripts = np.bincount(word_scripts(words) * len(names) + which, minlength=len(_NAMES) * len(names)).reshape(len(_NAMES), -1)
+    table -= table.mean(axis=1, keepdims=True) if names else 0
     shares = scripts / np.maximum(scripts.sum(axis=0), 1)
     own = shares >= OWN_SCRIPT
     # A script that no language calls its own rules nothing out.

@@ -14,13 +14,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from metricwatch.llm.hashed_terms import SparseRows, count_terms, labelled_sample, read_sample
+from metricwatch.llm.hashed_terms import SparseRows, count_terms, labelled_sample, read_sample, terms_of_sample
 from metricwatch.llm.words import WORDS_AND_SYMBOLS, hash_words, scramble, text_slices, texts_of, windows
 
 BITS = 18
 
 # Documents to learn from, at most; they are read by one task.
-MAX_TRAINING_ROWS = 20_000
+MAX_TRAINING_ROWS = 10_000
 
 _REPEAT = np.uint64(0x5EED)
 
@@ -76,7 +76,7 @@ def scores(rows: SparseRows, weights: np.ndarray) -> np.ndarray:
 
 def _learn_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     table = read_sample(batches)
-    weights = learn(word_ngrams(texts_of(table.column("text"))), table.column("label").to_numpy())
+    weights = learn(terms_of_sample(table, word_ngrams), table.column("label").to_numpy())
     yield pa.RecordBatch.from_arrays([pa.array([weights.astype(np.float32).tobytes()])], ["weights"])
 
 

@@ -16,14 +16,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from metricwatch.llm.hashed_terms import SparseRows, count_terms, labelled_sample, read_sample
+from metricwatch.llm.hashed_terms import SparseRows, count_terms, labelled_sample, read_sample, terms_of_sample
 from metricwatch.llm.words import ALPHANUMERIC, hash_words, scramble, text_slices, texts_of
 
 BITS = 20
 FACTORS = 4
 
 # Documents to learn from, at most; they are read by one task.
-MAX_TRAINING_ROWS = 20_000
+MAX_TRAINING_ROWS = 10_000
 
 # Terms that the machine weighs: those that tell the labels apart best, by the
 # chi-squared statistic, and only where chance is unlikely (one in a hundred).
@@ -116,7 +116,7 @@ def scores(rows: SparseRows, machine: Machine) -> np.ndarray:
 def _learn_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     table = read_sample(batches)
     yield pa.RecordBatch.from_arrays(
-        [pa.array([pickle.dumps(learn(terms(texts_of(table.column("text"))), table.column("label").to_numpy()))])], ["machine"]
+        [pa.array([pickle.dumps(learn(terms_of_sample(table, terms), table.column("label").to_numpy()))])], ["machine"]
     )
 
 
