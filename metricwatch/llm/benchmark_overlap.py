@@ -217,7 +217,6 @@ def without_benchmark(docs: DataFrame, items: DataFrame, window: int = 10, max_s
     found = found.select(
         F.col("doc_id").alias("_hit_id"), F.col("text").alias("_rest"), (hit_words() > max_share * F.col("n_words")).alias("_drop")
     )
-    joined = docs.join(found, F.col("doc_id") == F.col("_hit_id"), "left").where("_drop is null or not _drop")
-    return joined.select(
-        *(F.when(F.col("_hit_id").isNull(), docs[c]).otherwise(F.col("_rest")).alias(c) if c == "text" else docs[c] for c in docs.columns)
-    )
+    joined = docs.join(found, docs["doc_id"] == found["_hit_id"], "left").where(found["_drop"].isNull() | ~found["_drop"])
+    text = F.when(found["_hit_id"].isNull(), docs["text"]).otherwise(found["_rest"]).alias("text")
+    return joined.select(*(text if c == "text" else docs[c] for c in docs.columns))

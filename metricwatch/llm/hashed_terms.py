@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -67,7 +67,15 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, max_rows: in
     )
     share = min(1.0, max_rows / max(known.count(), 1))
     taken = known.where(F.pmod(F.xxhash64("labelled_id"), F.lit(SAMPLE_RANGE)) < int(share * SAMPLE_RANGE))
-    return docs.join(F.broadcast(taken), F.col("doc_id") == F.col("labelled_id")).select("labelled_id", "text", "label")
+    return docs.join(F.broadcast(taken), F.col("doc_id") == F.col("labelled_id")).select(
+        taken["labelled_id"], docs["text"], taken["label"]
+    )
+
+
+def learn_in_one_task(sample: DataFrame, learn: Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]) -> bytes:
+    """The model that ``learn`` makes of all batches of a bounded sample, of none if it is empty."""
+    row = sample.repartition(1).mapInArrow(learn, "model binary").first()
+    return row[0] if row else next(learn(iter(()))).column(0)[0].as_py()
 
 
 def read_sample(batches: Iterable[pa.RecordBatch]) -> pa.Table:

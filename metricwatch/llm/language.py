@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from metricwatch.llm.hashed_terms import SAMPLE_RANGE
+from metricwatch.llm.hashed_terms import SAMPLE_RANGE, learn_in_one_task
 from metricwatch.llm.words import Words, byte_kinds, hash_words, text_slices, texts_of
 
 # Documents to learn from, at most; they are read by one task.
@@ -153,7 +153,7 @@ def fit_languages(docs: DataFrame, max_rows: int = MAX_TRAINING_ROWS) -> Languag
     known = docs.where("lang is not null and text is not null").select("doc_id", F.lower("text").alias("text"), "lang")
     share = min(1.0, max_rows / max(known.count(), 1))
     taken = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(SAMPLE_RANGE)) < int(share * SAMPLE_RANGE)).select("text", "lang")
-    return pickle.loads(taken.repartition(1).mapInArrow(_learn_batches, "model binary").first()[0])
+    return pickle.loads(learn_in_one_task(taken, _learn_batches))
 
 
 def _label_batches(model: LanguageModel, penalty: float, with_spans: bool):

@@ -267,4 +267,4 @@ def near_duplicate_groups(docs: DataFrame, size: int = 5, threshold: int = 80) -
 def without_near_duplicates(docs: DataFrame, size: int = 5, threshold: int = 80) -> DataFrame:
     """One document of each near-duplicate group, the one with the smallest id, with all its columns."""
     dropped = near_duplicate_groups(docs, size, threshold).where("not kept").select(F.col("doc_id").alias("_dropped_id"))
-    return docs.join(dropped, F.col("doc_id") == F.col("_dropped_id"), "left_anti")
+    return docs.join(dropped, docs["doc_id"] == dropped["_dropped_id"], "left_anti")

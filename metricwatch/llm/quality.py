@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from metricwatch.llm.hashed_terms import SparseRows, count_terms, labelled_sample, read_sample, terms_of_sample
+from metricwatch.llm.hashed_terms import SparseRows, count_terms, labelled_sample, learn_in_one_task, read_sample, terms_of_sample
 from metricwatch.llm.words import WORDS_AND_SYMBOLS, hash_words, scramble, text_slices, texts_of, windows
 
 BITS = 18
@@ -77,7 +77,7 @@ def scores(rows: SparseRows, weights: np.ndarray) -> np.ndarray:
 def _learn_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     table = read_sample(batches)
     weights = learn(terms_of_sample(table, word_ngrams), table.column("label").to_numpy())
-    yield pa.RecordBatch.from_arrays([pa.array([weights.astype(np.float32).tobytes()])], ["weights"])
+    yield pa.RecordBatch.from_arrays([pa.array([weights.astype(np.float32).tobytes()])], ["model"])
 
 
 def fit_quality(docs: DataFrame, labels: DataFrame, label: str = "quality", max_rows: int = MAX_TRAINING_ROWS) -> np.ndarray:
@@ -87,7 +87,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame, label: str = "quality", max_
     weights. Without any labelled document all weights are 0.
     """
     sample = labelled_sample(docs, labels, label, max_rows)
-    return np.frombuffer(sample.repartition(1).mapInArrow(_learn_batches, "weights binary").first()[0], np.float32)
+    return np.frombuffer(learn_in_one_task(sample, _learn_batches), np.float32)
 
 
 def with_quality(docs: DataFrame, weights: np.ndarray) -> DataFrame:

@@ -213,9 +213,9 @@ def replace_personal_data(docs: DataFrame, key: bytes) -> DataFrame:
     made = found.join(draw_surrogates(found, key), ["kind", "value"])
     made = made.groupBy(F.col("doc_id").alias("_found_id")).agg(F.collect_list(F.struct("kind", "value", "made")).alias("_made"))
     made = stored(made, "surrogates")
-    holding = docs.where(likely).join(made, F.col("doc_id") == F.col("_found_id"))
+    holding = docs.where(likely).join(made, docs["doc_id"] == made["_found_id"])
     holding = holding.select(
-        *(rewrite("text", "_made").alias(c) if c == "text" else docs[c] for c in docs.columns), F.size("_made").alias("n_replaced")
+        *(rewrite(docs["text"], made["_made"]).alias(c) if c == "text" else docs[c] for c in docs.columns), F.size(made["_made"]).alias("n_replaced")
     )
-    others = docs.join(made.select("_found_id"), F.col("doc_id") == F.col("_found_id"), "left_anti")
+    others = docs.join(made, docs["doc_id"] == made["_found_id"], "left_anti")
     return holding.unionByName(others.withColumn("n_replaced", F.lit(0)))

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from metricwatch.llm.hashed_terms import SparseRows, count_terms, labelled_sample, read_sample, terms_of_sample
+from metricwatch.llm.hashed_terms import SparseRows, count_terms, labelled_sample, learn_in_one_task, read_sample, terms_of_sample
 from metricwatch.llm.words import ALPHANUMERIC, hash_words, scramble, text_slices, texts_of
 
 BITS = 20
@@ -116,7 +116,7 @@ def scores(rows: SparseRows, machine: Machine) -> np.ndarray:
 def _learn_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     table = read_sample(batches)
     yield pa.RecordBatch.from_arrays(
-        [pa.array([pickle.dumps(learn(terms_of_sample(table, terms), table.column("label").to_numpy()))])], ["machine"]
+        [pa.array([pickle.dumps(learn(terms_of_sample(table, terms), table.column("label").to_numpy()))])], ["model"]
     )
 
 
@@ -127,7 +127,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, label: str = "toxic", max_r
     machines. Without any labelled document every score is one half.
     """
     sample = labelled_sample(docs, labels, label, max_rows)
-    return pickle.loads(sample.repartition(1).mapInArrow(_learn_batches, "machine binary").first()[0])
+    return pickle.loads(learn_in_one_task(sample, _learn_batches))
 
 
 def with_toxicity(docs: DataFrame, machine: Machine) -> DataFrame:
@@ -148,4 +148,4 @@ def with_toxicity(docs: DataFrame, machine: Machine) -> DataFrame:
 def without_toxic(docs: DataFrame, machine: Machine, threshold: float = 0.5) -> DataFrame:
     """The documents that score below ``threshold``, with all their columns."""
     toxic = with_toxicity(docs, machine).where(F.col("score") >= threshold).select(F.col("doc_id").alias("_toxic_id"))
-    return docs.join(toxic, F.col("doc_id") == F.col("_toxic_id"), "left_anti")
+    return docs.join(toxic, docs["doc_id"] == toxic["_toxic_id"], "left_anti")
