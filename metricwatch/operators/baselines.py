@@ -88,10 +88,11 @@ def attach_current_level(samples: DataFrame, current: DataFrame, source: str,
     """Each sample with ``base`` (current level of its trimmed source) and ``excess``.
 
     A left join on a table with one row per name: it never adds or removes rows.
+    An excess beyond 64 bits is NULL.
     """
     levels = current.select(F.col("name").alias("_name"), F.col("base"))
     joined = samples.join(levels, trim_space(F.col(source)) == F.col("_name"), "left").drop("_name")
-    return joined.withColumn("excess", (F.col(metric) - F.col("base")).cast("bigint"))
+    return joined.withColumn("excess", F.try_subtract(F.col(metric).cast("bigint"), F.col("base").cast("bigint")))
 
 
 def attach_host_level(samples: DataFrame, levels: DataFrame) -> DataFrame:
@@ -101,4 +102,4 @@ def attach_host_level(samples: DataFrame, levels: DataFrame) -> DataFrame:
     )
     on = (F.col("interface") == F.col("_name")) & (F.col("plugin") == F.col("_plugin"))
     joined = samples.join(agreed, on, "left").drop("_name", "_plugin")
-    return joined.withColumn("excess", (F.col("values") - F.col("base")).cast("bigint"))
+    return joined.withColumn("excess", F.try_subtract(F.col("values").cast("bigint"), F.col("base").cast("bigint")))

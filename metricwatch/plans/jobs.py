@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import time
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -404,10 +405,13 @@ def current_interface_baselines_table(spark: SparkSession, data_dir: str) -> Dat
 
 
 def read_current_baselines(spark: SparkSession, table: str) -> DataFrame | None:
-    """The latest snapshot of a current-baseline table, or None when it has none yet."""
+    """The latest snapshot of a current-baseline table, or None when there is no table yet."""
     try:
         snapshots = spark.read.parquet(table)
-    except Exception:
+    except AnalysisException as error:
+        # Any other failure must not pass for an empty table, or an upsert would drop all levels.
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
     latest = snapshots.agg(F.max("version")).first()[0]
     if latest is None:

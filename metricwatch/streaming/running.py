@@ -189,7 +189,8 @@ class RunningDetector:
             .withColumn("batch_day", F.lit(batch_day).cast("date"))
         )
         if self.console:
-            alerts.show(20, truncate=False)
+            for alert in alerts.toLocalIterator():
+                print(alert)
         if self.sink is not None:
             columns = self.alert_columns or alerts.columns
             self.sink.write(alerts.select(*columns), batch_id)

@@ -4,6 +4,7 @@ import collections
 
 import pyarrow.parquet as pq
 import pytest
+from conftest import records_frame
 
 from metricwatch.plans import jobs
 from metricwatch.settings import fresh_folder
@@ -84,3 +85,36 @@ def test_write_once_keeps_a_committed_output(spark):
     assert committed(spark, path)
     assert not write_once(spark.range(10), path)
     assert spark.read.parquet(path).count() == 3
+
+
+def test_archive_keeps_records_days_behind_the_newest(spark):
+    from metricwatch.sinks.archive import start_archive
+
+    run = fresh_folder(spark, "test-archive-late")
+    day = 86_400
+    batches = [[("t", 1, 9 * day, "new")], [("t", 2, 9 * day, "next"), ("t", 1, 9 * day, "new")], [("t", 3, day, "late")]]
+    for rows in batches:
+        frame = records_frame(spark, rows)
+        frame.write.mode("append").parquet(f"{run}/records")
+        # Each round restarts the archive from its checkpoint.
+        stream = spark.readStream.schema(frame.schema).parquet(f"{run}/records")
+        start_archive(stream, f"{run}/archive", f"{run}/checkpoint").awaitTermination()
+    archived = spark.read.parquet(f"{run}/archive").collect()
+    assert sorted((r["offset"], bytes(r["value"]).decode()) for r in archived) == [(1, "new"), (2, "next"), (3, "late")]
+
+
+def test_excess_beyond_64_bits_is_null(spark):
+    from metricwatch.operators.baselines import attach_current_level
+
+    samples = spark.createDataFrame([("a", -(2**63)), ("a", 7)], "interface string, pkts long")
+    levels = spark.createDataFrame([("a", 5)], "name string, base int")
+    found = attach_current_level(samples, levels, "interface", "pkts").collect()
+    assert sorted((r["pkts"], r["excess"]) for r in found) == [(-(2**63), None), (7, 2)]
+
+
+def test_only_a_missing_baseline_table_counts_as_empty(spark):
+    run = fresh_folder(spark, "test-baselines")
+    assert jobs.read_current_baselines(spark, f"{run}/none") is None
+    spark.createDataFrame([("x",)], "a string").write.text(f"{run}/broken")
+    with pytest.raises(Exception):
+        jobs.read_current_baselines(spark, f"{run}/broken").collect()
