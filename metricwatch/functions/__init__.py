@@ -4,8 +4,6 @@ from metricwatch.functions.fields import (
     epoch_millis_time,
     epoch_seconds_time,
     iso_instant,
-    json_integer,
-    lenient_whole_number,
     payload_text,
     variant_kind,
 )
@@ -17,8 +15,6 @@ __all__ = [
     "epoch_millis_time",
     "epoch_seconds_time",
     "iso_instant",
-    "json_integer",
-    "lenient_whole_number",
     "payload_text",
     "utc_date",
     "utc_iso_millis",

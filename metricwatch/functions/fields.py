@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # Instants representable as years 1 to 9999, in milliseconds and seconds.
 _MIN_MILLIS = -62135596800000
@@ -36,15 +37,32 @@ def payload_text(value: Column) -> Column:
     return value.cast("string")
 
 
+def paired_with_null(value: Column) -> Column:
+    """The payload as the first of two elements of a JSON array, the second being null.
+
+    The JSON readers stop after the first complete value and ignore what
+    follows. In the array, text after the payload is an error, and a second
+    value or a stray bracket changes the number of elements.
+    """
+    return F.concat(F.lit("["), payload_text(value), F.lit(",null]"))
+
+
+def strict_json(value: Column, kind: T.DataType) -> Column:
+    """The payload as one JSON value of type ``kind``; NULL when it is anything else.
+
+    Single quotes, NaN and Infinity are not JSON. Fields of another type than
+    declared are NULL, the rest of the value is kept.
+    """
+    options = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    pair = F.from_json(paired_with_null(value), T.ArrayType(kind), options)
+    return F.when((F.size(pair) == 2) & F.get(pair, F.lit(1)).isNull(), F.get(pair, F.lit(0)))
+
+
 def variant_kind(v: Column) -> Column:
     """The JSON type of a variant field: BIGINT, DECIMAL(p,s), DOUBLE, STRING, VOID..."""
     return F.schema_of_variant(v)
 
 
-def _is_integral(kind: Column) -> Column:
-    return kind.isin(INTEGRAL_KINDS)
-
-
 def whole_number_text(text: Column) -> Column:
     """Whole number from text, truncated toward zero; NULL unless the text is a plain number.
 
@@ -58,25 +76,6 @@ def whole_number_text(text: Column) -> Column:
     return F.when(text.rlike(_WHOLE_NUMBER), zero_padded.try_cast("bigint"))
 
 
-def lenient_whole_number(v: Column) -> Column:
-    """Whole number from a JSON field: a number's literal or a string's content.
-
-    Exponent forms (read as doubles) are refused; integers and plain
-    decimals keep every digit of their literal.
-    """
-    kind = variant_kind(v)
-    literal = F.when(kind.isin("DOUBLE", "FLOAT"), F.lit(None)).otherwise(
-        F.try_variant_get(v, "$", "string")
-    )
-    return whole_number_text(literal)
-
-
-def json_integer(v: Column, type_name: str = "bigint") -> Column:
-    """Value of a JSON integer token within the range of ``type_name``, else NULL."""
-    kind = variant_kind(v)
-    return F.when(_is_integral(kind), F.try_variant_get(v, "$", type_name))
-
-
 def epoch_millis_time(millis: Column) -> Column:
     """Timestamp from epoch milliseconds (fraction kept), NULL outside years 1 to 9999."""
     in_range = millis.between(_MIN_MILLIS, _MAX_MILLIS)

@@ -19,7 +19,9 @@ from metricwatch.functions.fields import (
     epoch_millis_time,
     epoch_seconds_time,
     iso_instant,
+    paired_with_null,
     payload_text,
+    strict_json,
     variant_kind,
     whole_number_text,
 )
@@ -64,11 +66,6 @@ PLUGIN_ENVELOPE_SCHEMA = T.ArrayType(
 )
 
 
-def decode_payload(records: DataFrame) -> DataFrame:
-    """Keep the record coordinates and the payload as text."""
-    return records.select(*COORDINATES, payload_text(F.col("value")).alias("payload"))
-
-
 def settle(frame: DataFrame, keep: list[str], fields: list[Column]) -> DataFrame:
     """Compute ``fields`` once per row, behind a generator.
 
@@ -87,14 +84,14 @@ def parse_metric_samples(records: DataFrame, metric: str = "pkts",
 
     ``event_time`` comes from the integer epoch milliseconds in ``timestamp``
     (NULL when missing, quoted or out of range). The metric is read leniently
-    as a whole number (see :func:`lenient_whole_number`); its column name is
+    as a whole number (see :func:`whole_number_text`); its column name is
     the field name with non-word characters replaced by ``_``. ``keep`` names
     further record columns (such as the append ``timestamp``) to carry along.
     """
     carried = [*COORDINATES, *(keep or [])]
     if prefix is not None:
         records = records.where(matches_topics(prefix))
-    data = F.from_json(payload_text(F.col("value")), metric_sample_schema(metric))
+    data = strict_json(F.col("value"), metric_sample_schema(metric))
     decoded = records.select(*carried, data.alias("d"))
     metric_field = F.col("d").getField(metric)
     typed = decoded.select(
@@ -123,7 +120,7 @@ def parse_cpu_samples(records: DataFrame, prefix: str | None = "hostcpu") -> Dat
     """
     if prefix is not None:
         records = records.where(matches_topics(prefix))
-    data = F.from_json(payload_text(F.col("value")), CPU_SAMPLE_SCHEMA)
+    data = strict_json(F.col("value"), CPU_SAMPLE_SCHEMA)
     decoded = records.select(*COORDINATES, data.alias("d"))
     typed = decoded.select(
         *COORDINATES,
@@ -156,7 +153,11 @@ def parse_plugin_samples(records: DataFrame, topic: str | None = "input") -> Dat
     """
     if topic is not None:
         records = records.where(F.col("topic") == topic)
-    samples = F.from_json(payload_text(F.col("value")), PLUGIN_ENVELOPE_SCHEMA)
+    value = F.col("value")
+    is_array = payload_text(value).rlike(r"^\s*\[")
+    samples = F.when(is_array, strict_json(value, PLUGIN_ENVELOPE_SCHEMA)).otherwise(
+        F.array_compact(F.array(strict_json(value, PLUGIN_ENVELOPE_SCHEMA.elementType)))
+    )
     exploded = records.select(*COORDINATES, F.posexplode(samples).alias("pos", "s"))
     return exploded.select(
         *COORDINATES,
@@ -169,13 +170,13 @@ def parse_plugin_samples(records: DataFrame, topic: str | None = "input") -> Dat
 
 
 def _quarantine_reason(value: Column, metric_value: Column) -> Column:
-    text = payload_text(value)
-    parsed = F.try_parse_json(text)
+    pair = F.try_variant_get(F.try_parse_json(paired_with_null(value)), "$", "array<variant>")
+    is_object = F.schema_of_variant(F.get(pair, F.lit(0))).startswith("OBJECT")
     return (
         F.when(value.isNull(), F.lit("null_payload"))
         .when(F.length(value) == 0, F.lit("empty"))
-        .when(parsed.isNull(), F.lit("not_json"))
-        .when(~F.schema_of_variant(parsed).startswith("OBJECT"), F.lit("not_object"))
+        .when(F.coalesce(F.size(pair), F.lit(0)) != 2, F.lit("not_json"))
+        .when(~F.coalesce(is_object, F.lit(False)), F.lit("not_object"))
         .when(metric_value.isNull(), F.lit("no_metric"))
     )
 
@@ -191,7 +192,7 @@ def quarantine(records: DataFrame, metric: str = "pkts",
     """
     if prefix is not None:
         records = records.where(matches_topics(prefix))
-    data = F.from_json(payload_text(F.col("value")), metric_sample_schema(metric))
+    data = strict_json(F.col("value"), metric_sample_schema(metric))
     metric_field = data.getField(metric)
     typed = records.select(
         *COORDINATES,

@@ -31,6 +31,9 @@ RECORD_SCHEMA = T.StructType(
 
 RECORD_COLUMNS = [f.name for f in RECORD_SCHEMA.fields]
 
+# Scan partitions (of 128 MB by default) up to which a table is dealt over more tasks.
+SMALL_SCAN = 8
+
 
 def topic_pattern(prefix: str) -> str:
     """The subscription pattern for a topic prefix."""
@@ -68,20 +71,16 @@ def matches_topics(prefix: str, topic: Column | None = None) -> Column:
     return topic.rlike(f"^(?:{topic_pattern(prefix)})$")
 
 
-def spread(frame: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Spread a scan that yields fewer partitions than there are task slots.
+def spread(frame: DataFrame) -> DataFrame:
+    """Deal a small table's rows over all task slots.
 
     A single large Parquet row group is read by one task; decoding JSON
-    payloads is CPU-bound, so a round-robin spread before decoding pays for
-    its shuffle. Scans that already have enough partitions are unchanged.
+    payloads is CPU-bound, so a round-robin shuffle before decoding pays for
+    itself there. Tables of more scan partitions than ``SMALL_SCAN`` are read
+    as they are, never shuffled.
     """
-    spark = frame.sparkSession
-    try:
-        slots = min_partitions or spark.sparkContext.defaultParallelism
-        current = frame.rdd.getNumPartitions()
-    except Exception:
-        return frame
-    if current >= slots:
+    slots = frame.sparkSession.sparkContext.defaultParallelism
+    if frame.rdd.getNumPartitions() >= min(slots, SMALL_SCAN):
         return frame
     return frame.repartition(slots)
 

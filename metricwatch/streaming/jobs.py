@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Callable, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +19,7 @@ from metricwatch.operators.baselines import attach_current_level, current_levels
 from metricwatch.operators.parsing import parse_cpu_samples, parse_metric_samples
 from metricwatch.plans.detectors import BYTES, CPU, PACKETS, SampleShape
 from metricwatch.plans.jobs import records, table_path
-from metricwatch.settings import CPU_THRESHOLD, GENERIC_THRESHOLD, checkpoint_root, fresh_folder
+from metricwatch.settings import CPU_THRESHOLD, GENERIC_THRESHOLD, fresh_folder
 from metricwatch.sinks.alerts import FolderAlertSink
 from metricwatch.sinks.archive import start_archive
 from metricwatch.sinks.files import write_once
@@ -29,21 +30,17 @@ from metricwatch.streaming.replay import daily_stream, stage_days
 from metricwatch.streaming.running import RunningDetector, start_detector
 from metricwatch.streaming.window_state import WindowOutlierDetector, start_window_detector
 
-_STAGED: dict[tuple[str, str], str] = {}
 
+def replay(spark: SparkSession, data_dir: str, tables: Sequence[str]) -> DataFrame:
+    """The tables' records as a stream of one-day micro-batches, each day dealt over all task slots.
 
-def replay_folder(spark: SparkSession, data_dir: str, tables: Sequence[str]) -> str:
-    """Stage the tables once per session and checkpoint folder; later jobs reuse the copy."""
-    key = (checkpoint_root(spark), "|".join(table_path(data_dir, t) for t in tables))
-    if key not in _STAGED:
-        folder = fresh_folder(spark, "replay")
-        frames = [records(spark, data_dir, t) for t in tables]
-        merged = frames[0]
-        for frame in frames[1:]:
-            merged = merged.unionByName(frame)
-        stage_days(merged, folder)
-        _STAGED[key] = folder
-    return _STAGED[key]
+    The tables are staged anew for every run, so a run sees them as they are now.
+    """
+    folder = fresh_folder(spark, "replay")
+    slots = spark.sparkContext.defaultParallelism
+    merged = reduce(DataFrame.unionByName, [records(spark, data_dir, t) for t in tables])
+    stage_days(merged, folder, files_per_day=slots)
+    return daily_stream(spark, folder, files_per_day=slots)
 
 
 def packet_parser(prefix: str = "ifpkts", metric: str = "pkts") -> Callable[[DataFrame], DataFrame]:
@@ -74,7 +71,7 @@ def run_detector(spark: SparkSession, data_dir: str, table: str, parse, shape: S
         snapshot=snapshot, console=console, after_state=after_state,
         alert_columns=columns or alert_columns(shape),
     )
-    stream = daily_stream(spark, replay_folder(spark, data_dir, [table]))
+    stream = replay(spark, data_dir, [table])
     start_detector(stream, detector, f"{run}/checkpoint/offsets").awaitTermination()
     return detector, f"{run}/alerts"
 
@@ -169,7 +166,7 @@ def combined_detectors_stream(spark: SparkSession, data_dir: str) -> DataFrame:
             state_dir=f"{run}/{label}/checkpoint/state",
             sink=FolderAlertSink(f"{alerts}/detector={label}", columns=["batch_day", "value"]),
         )
-        stream = daily_stream(spark, replay_folder(spark, data_dir, [table]))
+        stream = replay(spark, data_dir, [table])
         queries.append(start_detector(stream, detector, f"{run}/{label}/checkpoint/offsets"))
     for query in queries:
         query.awaitTermination()
@@ -201,7 +198,7 @@ def stream_row_capture(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed packet samples of the replayed stream, appended to a named table."""
     run = fresh_folder(spark, "capture")
     table = "captured_packet_samples_" + run.rsplit("-", 1)[-1]
-    stream = daily_stream(spark, replay_folder(spark, data_dir, ["metric_records"]))
+    stream = replay(spark, data_dir, ["metric_records"])
     capture_samples(stream, packet_parser(), table, f"{run}/samples", f"{run}/checkpoint").awaitTermination()
     return spark.table(table)
 
@@ -239,7 +236,7 @@ def baseline_refresh_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replayed packet samples enriched with the baseline table as of each batch's day."""
     run = fresh_folder(spark, "refresh")
     refresher = BaselineRefresher(table_path(data_dir, "interface_baselines"), f"{run}/rows", packet_parser())
-    stream = daily_stream(spark, replay_folder(spark, data_dir, ["metric_records"]))
+    stream = replay(spark, data_dir, ["metric_records"])
     (
         stream.writeStream.foreachBatch(refresher.process)
         .option("checkpointLocation", f"{run}/checkpoint")
@@ -254,7 +251,7 @@ def raw_topic_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three record tables copied by a checkpointed stream into a topic/date-partitioned archive."""
     run = fresh_folder(spark, "archive")
     tables = ["metric_records", "cpu_records", "plugin_records"]
-    stream = daily_stream(spark, replay_folder(spark, data_dir, tables))
+    stream = replay(spark, data_dir, tables)
     start_archive(stream, f"{run}/archive", f"{run}/checkpoint").awaitTermination()
     archived = spark.read.parquet(f"{run}/archive")
     return archived.select("topic", "partition", "offset", "timestamp", "key", "value", "date")
@@ -276,7 +273,7 @@ def cpu_window_outlier_stream(spark: SparkSession, data_dir: str) -> DataFrame:
         columns=CPU_WINDOW_COLUMNS, state_dir=f"{run}/checkpoint/state",
         sink=FolderAlertSink(f"{run}/alerts"),
     )
-    stream = daily_stream(spark, replay_folder(spark, data_dir, ["cpu_records"]))
+    stream = replay(spark, data_dir, ["cpu_records"])
     start_window_detector(stream, detector, f"{run}/checkpoint/offsets").awaitTermination()
     detector.flush(spark)
     return spark.read.parquet(f"{run}/alerts").select(

@@ -15,7 +15,7 @@ Each micro-batch (``foreachBatch``):
 
 State is bounded by the open windows and kept as Parquet next to the
 checkpoint, versioned by batch: a retried or replayed batch reads the same
-version and rewrites the same outputs. :meth:`WindowOutlierDetector.flush`
+version and rewrites the same outputs, and a missing version is an error. :meth:`WindowOutlierDetector.flush`
 closes the remaining windows once a finite input has been read to its end.
 """
 
@@ -34,7 +34,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from metricwatch.operators.windows import in_windows, outliers_in_windows
 from metricwatch.settings import fresh_folder
-from metricwatch.sinks.files import write_once
+from metricwatch.sinks.files import committed, write_once
 
 
 @dataclass
@@ -70,12 +70,11 @@ class WindowOutlierDetector:
     def _previous(self, spark: SparkSession, batch_id: int, schema: T.StructType):
         if batch_id <= 0:
             return spark.createDataFrame([], schema), None
-        try:
-            pairs = spark.read.schema(schema).parquet(self._path("open", batch_id - 1))
-            clock = spark.read.parquet(self._path("clock", batch_id - 1)).first()
-        except AnalysisException:
-            return spark.createDataFrame([], schema), None
-        return pairs, (clock["latest"] if clock else None)
+        flushed = self._path("flushed", batch_id - 1)
+        if committed(spark, flushed):
+            return spark.createDataFrame([], schema), spark.read.parquet(flushed).first()["latest"]
+        pairs = spark.read.schema(schema).parquet(self._path("open", batch_id - 1))
+        return pairs, spark.read.parquet(self._path("clock", batch_id - 1)).first()["latest"]
 
     def _valid(self, records: DataFrame) -> DataFrame:
         samples = self.parse(records).where(F.col(self.time).isNotNull() & F.col(self.value).isNotNull())
@@ -125,18 +124,26 @@ class WindowOutlierDetector:
     def flush(self, spark: SparkSession) -> None:
         """Close every window still open after the last batch.
 
-        For a finite input read to its end (a replay); the outliers of those
-        windows are written as the batch after the last one.
+        For a finite input read to its end (a replay). The outliers of those
+        windows are written under a negative batch number, which no batch
+        takes. Should more data follow, the closed windows stay closed: the
+        clock moves on, and rows for them are late.
         """
         try:
-            versions = spark.read.parquet(f"{self.state_dir}/open")
-        except AnalysisException:
+            clocks = spark.read.parquet(f"{self.state_dir}/clock")
+        except AnalysisException as missing:
+            if missing.getCondition() != "PATH_NOT_FOUND":
+                raise
             return
-        last = versions.agg(F.max("batch_id")).first()[0]
-        if last is None:
+        last, latest = clocks.agg(F.max("batch_id"), F.max_by("latest", "batch_id")).first()
+        if latest is None or committed(spark, self._path("flushed", last)):
             return
-        remaining = versions.where(F.col("batch_id") == F.lit(last)).drop("batch_id")
-        self.sink.write(self._outliers(spark, remaining), last + 1)
+        remaining = spark.read.parquet(self._path("open", last))
+        self.sink.write(self._outliers(spark, remaining), -1 - last)
+        end = remaining.agg(F.max("window_end")).first()[0]
+        if end is not None:
+            latest = max(latest, end + self.lateness)
+        write_once(spark.createDataFrame([(latest,)], "latest timestamp").coalesce(1), self._path("flushed", last))
 
 
 def start_window_detector(stream: DataFrame, detector: WindowOutlierDetector, checkpoint: str,

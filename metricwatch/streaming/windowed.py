@@ -19,6 +19,8 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from contextlib import contextmanager
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -62,15 +64,18 @@ def windowed_counts(samples: DataFrame, time: str, size: str = "5 minutes",
 def windowed_medians(samples: DataFrame, time: str, value: str, keys: Sequence[str],
                      size: str = "2 minutes", slide: str | None = "1 minute",
                      lateness: str = WINDOW_LATENESS) -> DataFrame:
-    """Streaming exact median per source and sliding window."""
-    valid = samples.where(F.col(time).isNotNull() & F.col(value).isNotNull())
-    for key in keys:
-        valid = valid.where(F.col(key).isNotNull())
-    grouped = valid.withWatermark(time, lateness).groupBy(*keys, _window(time, size, slide).alias("w"))
-    medians = grouped.agg(
-        F.count(F.lit(1)).alias("samples"),
-        F.median(F.col(value)).alias("median"),
-    )
+    """Streaming exact median per source and sliding window.
+
+    Every row with an event time moves the watermark, also one without a
+    value or source. Such rows are left out inside the aggregates: a filter
+    would be pushed below the watermark by the optimizer.
+    """
+    timed = samples.where(F.col(time).isNotNull()).withWatermark(time, lateness)
+    usable = F.when(reduce(and_, [F.col(key).isNotNull() for key in keys], F.lit(True)), F.col(value))
+    medians = timed.groupBy(*keys, _window(time, size, slide).alias("w")).agg(
+        F.count(usable).alias("samples"),
+        F.median(usable).alias("median"),
+    ).where("samples > 0")
     return medians.select(
         *keys, F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
         "samples", F.col("median").cast("double").alias("median"),

@@ -98,3 +98,23 @@ def test_quarantine_reasons(spark):
     reasons = {r["offset"]: r["reason"] for r in quarantine(recs).collect()}
     assert reasons == {1: "null_payload", 2: "empty", 3: "not_json", 4: "not_object",
                        5: "no_metric", 7: "no_metric"}
+
+
+def test_only_one_whole_json_value_is_a_payload(spark):
+    # Deliberately corrupted payloads, made up for the test; only the last one is JSON.
+    payloads = ['{"pkts": 5}garbage', '{"pkts": 5} {"pkts": 6}', "{'pkts': 5}", '{"pkts": 5},{"pkts": 6}',
+                '{"pkts": 5}] x', '{"pkts": NaN}', ' {"pkts": 5} ']
+    records = records_frame(spark, [("ifpkts.a", i, 0, p) for i, p in enumerate(payloads)])
+    parsed = {r["offset"]: r["pkts"] for r in parse_metric_samples(records).collect()}
+    assert parsed == {i: None for i in range(6)} | {6: 5}
+    reasons = {r["offset"]: r["reason"] for r in quarantine(records).collect()}
+    assert reasons == {i: "not_json" for i in range(6)}
+
+
+def test_only_one_whole_json_value_is_an_envelope(spark):
+    # Deliberately corrupted payloads, made up for the test; the last two are envelopes.
+    payloads = ['[{"values": 1}] x', '[{"values": 1}][]', '{"values": 1},{"values": 2}', "[]",
+                '{"values": 3}', ' [{"values": 4}, {"values": 5}]']
+    records = records_frame(spark, [("input", i, 0, p) for i, p in enumerate(payloads)])
+    rows = parse_plugin_samples(records).orderBy("offset", "pos").collect()
+    assert [(r["offset"], r["pos"], r["values"]) for r in rows] == [(4, 0, 3), (5, 0, 4), (5, 1, 5)]

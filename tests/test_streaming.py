@@ -179,3 +179,75 @@ def test_accumulated_mad_keeps_quarter_units(spark):
     # Deviations fixed against medians 7 and 4.5 mix whole and half units: MAD (1 + 2.5) / 2.
     detector, _ = run(spark, "accumulated", batches=[[7, 8, 1], [2]])
     assert stats(spark, detector) == [(7.0, 1.0), (4.5, 1.75)]
+
+
+def test_replay_fills_short_days(spark):
+    from metricwatch.streaming.replay import daily_stream, stage_days
+
+    run_dir = fresh_folder(spark, "test-short-days")
+    rows = [("ifpkts.a", day, 1748822400 + day * 86400, '{"pkts": 1}') for day in range(3)]
+    stage_days(records_frame(spark, rows), f"{run_dir}/in", files_per_day=3)
+    seen = []
+    (daily_stream(spark, f"{run_dir}/in", files_per_day=3)
+     .writeStream.foreachBatch(lambda batch, _: seen.append([r["offset"] for r in batch.collect()]))
+     .option("checkpointLocation", f"{run_dir}/ck").trigger(availableNow=True).start().awaitTermination())
+    assert seen == [[0], [1], [2]]
+
+
+def test_lost_state_is_an_error(spark):
+    from pyspark.errors import AnalysisException
+
+    run_dir = fresh_folder(spark, "test-lost")
+    detector, _ = run(spark, "accumulated", batches=DRIFT[:1], run_dir=run_dir)
+    detector.state_dir = f"{run_dir}/nothing-here"
+    batch = records_frame(spark, [("ifpkts.a", 9, 1748822400, '{"pkts": 5}')])
+    with pytest.raises(AnalysisException):
+        detector.process(batch, 1)
+
+
+def cpu_batch(spark, first, samples):
+    return records_frame(spark, [
+        ("hostcpu.h", first + i, 100000, '{"created_at": %d, "usage": %d, "source_computer": "h"}' % sample)
+        for i, sample in enumerate(samples)
+    ])
+
+
+def test_window_detector_goes_on_after_a_flush(spark):
+    from metricwatch.operators.parsing import parse_cpu_samples
+    from metricwatch.streaming.window_state import WindowOutlierDetector
+
+    run_dir = fresh_folder(spark, "test-flush")
+    columns = ["topic", "partition", "offset", "created_at", "usage", "source_computer"]
+    detector = WindowOutlierDetector(
+        parse=parse_cpu_samples, time="created_at", value="usage", keys=["source_computer"],
+        columns=columns, state_dir=f"{run_dir}/state", sink=FolderAlertSink(f"{run_dir}/alerts"),
+    )
+    burst = [(0, 10), (10, 11), (20, 12), (30, 100)]
+    detector.process(cpu_batch(spark, 0, burst), 0)
+    detector.flush(spark)
+    detector.flush(spark)
+    later = [(7200 + secs, usage) for secs, usage in burst]
+    # The first row belongs to windows that the flush has closed.
+    detector.process(cpu_batch(spark, 10, [(5, 500), *later]), 1)
+    detector.process(cpu_batch(spark, 20, [(14400, 1)]), 2)
+    found = spark.read.parquet(f"{run_dir}/alerts").collect()
+    assert sorted((r["offset"], r["usage"]) for r in found) == [(3, 100), (3, 100), (14, 100), (14, 100)]
+
+
+def test_rows_without_usage_move_the_watermark(spark):
+    from metricwatch.operators.parsing import parse_cpu_samples
+    from metricwatch.streaming.windowed import windowed_medians
+
+    run_dir = fresh_folder(spark, "test-watermark")
+    # The second record has no usage; its time alone closes the windows of the third.
+    payloads = ['{"created_at": 10000, "usage": 1, "source_computer": "h"}',
+                '{"created_at": 20000, "source_computer": "h"}',
+                '{"created_at": 10001, "usage": 9, "source_computer": "h"}',
+                '{"created_at": 90000, "usage": 2, "source_computer": "h"}']
+    for i, payload in enumerate(payloads):
+        records_frame(spark, [("hostcpu.h", i, i, payload)]).coalesce(1).write.mode("append").parquet(f"{run_dir}/in")
+    samples = parse_cpu_samples(file_stream(spark, f"{run_dir}/in", max_files_per_trigger=1))
+    start_append(windowed_medians(samples, "created_at", "usage", ["source_computer"]),
+                 f"{run_dir}/out", f"{run_dir}/ck").awaitTermination()
+    rows = spark.read.parquet(f"{run_dir}/out").collect()
+    assert [(r["samples"], r["median"]) for r in rows] == [(1, 1.0), (1, 1.0)]
