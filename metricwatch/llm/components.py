@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from metricwatch.llm.storage import stored
 
 
+def _fingerprint(edges: DataFrame) -> Row:
+    """Count and hash sum of distinct links, equal for equal sets."""
+    return edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """Smallest reachable id for each node of ``links`` (columns ``a`` and ``b``, longs).
 
@@ -22,19 +27,19 @@ def connected_components(links: DataFrame) -> DataFrame:
         links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a != b").distinct(),
         "links",
     )
-    before = None
+    before = _fingerprint(edges)
     while True:
         both = edges.union(edges.select("b", "a"))
         least = both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
         outward = both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b"))
-        outward = outward.where("a != b").distinct()
+        outward = outward.where("a != b")
         least = outward.groupBy("a").agg(F.min("b").alias("m"))
         inward = outward.join(least, "a").select(
             F.explode(F.array(F.struct("a", F.col("m").alias("b")), F.struct(F.col("b").alias("a"), F.col("m").alias("b"))))
             .alias("e")
         )
         edges = stored(inward.select("e.*").where("a != b").distinct(), "links")
-        now = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
+        now = _fingerprint(edges)
         if now == before:
             break
         before = now

@@ -218,8 +218,8 @@ def near_duplicate_groups(docs: DataFrame, size: int = 5, threshold: int = 80) -
         .select("a", "b")
     )
     checked = _confirmed(stars, texts, size, threshold, "pairs")
+    groups = connected_components(checked.where("linked"))
     for seed in (*range(CHANCE_ROUNDS), None):
-        groups = connected_components(checked.where("linked"))
         placed = (
             members.select("bucket", "doc_id")
             .join(groups, F.col("doc_id") == F.col("id"), "left")
@@ -250,8 +250,12 @@ def near_duplicate_groups(docs: DataFrame, size: int = 5, threshold: int = 80) -
             )
         pairs = pairs.select(F.least("p", "q").alias("a"), F.greatest("p", "q").alias("b")).distinct()
         fresh = pairs.join(checked.select("a", "b"), ["a", "b"], "left_anti")
-        checked = checked.union(_confirmed(fresh, texts, size, threshold, "pairs"))
-    groups = connected_components(checked.where("linked"))
+        fresh = _confirmed(fresh, texts, size, threshold, "pairs")
+        checked = checked.union(fresh)
+        links = fresh.where("linked").select("a", "b")
+        if not links.isEmpty():
+            # The groups found so far stand for all earlier links.
+            groups = connected_components(links.union(groups.select("id", "component")))
 
     placed = classes.join(groups, F.col("class_id") == F.col("id"), "left").select(
         "doc_id", F.coalesce("component", "class_id").alias("component_id")
