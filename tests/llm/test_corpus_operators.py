@@ -209,6 +209,24 @@ def test_surrogates_keep_form_and_coreference(spark):
     assert re.fullmatch("госпожа [А-Я][а-я]+ [А-Я][а-я]+ова", found[2]["text"])
 
 
+def test_no_part_of_a_titled_name_stays(spark):
+    # All names here are made up for the test.
+    texts = [
+        "Mr McDonald, Mrs O'Brien's son and Ms Smith-Jones met Mr SMITH. Then Smith and McDonald left.",
+        "Mr J. Miller saw Mr John Paul Walker. J. Miller and Paul did not. Prof. Dr. Anna Weber, Weber's aide.",
+        "Miller before Mr. Miller wrote to miller@mail.example.com",
+        "Ms Anna Weber",
+        "Smith and Miller without a title stay. The Doctor is in.",
+    ]
+    found = by_id(replace_personal_data(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), b"key"))
+    new = [found[i]["text"] for i in range(len(texts))]
+    assert not re.search("donald|brien|smith|jones|miller|john|paul|walker|anna|weber|J[.]", " ".join(new[:4]), re.I)
+    first = re.fullmatch(r"Mr (\w+), Mrs \w+'s son and Ms (\w+)-\w+ met Mr ([A-Z]+)[.] Then (\w+) and (\w+) left[.]", new[0])
+    assert first[1] == first[5] and first[2] == first[4] == first[3].capitalize()
+    assert re.search(r"Dr[.] (\w+ \w+),", new[1])[1] == new[3].removeprefix("Ms ")
+    assert new[4] == texts[4]
+
+
 def test_main_text_leaves_out_side_matter(spark):
     page = """<html><head><title>t</title><script>"</p>"</script></head><body><header>Site</header><nav><a href=/>Home</a></nav>
       <div class="content"><h1>Head &amp; line</h1><p>One, two  <b>three</b><p>Four<br>five &lt;x&gt;
