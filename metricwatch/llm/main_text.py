@@ -9,8 +9,10 @@ article; siblings that score nearly as well belong to it.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html import unescape
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -48,6 +50,12 @@ SIDE_WORDS = {
     "subscribe", "toolbar", "widget",
 }
 
+# Side words for what readers write; there may be more of it than of the article.
+REPLY_WORDS = {"comment", "comments", "disqus", "replies", "respond"}
+
+# Before a side word, these tell of the layout around an element: has-sidebar, no-sidebar.
+LAYOUT_WORDS = {"has", "have", "no", "with", "without", "hide", "show"}
+
 # Elements that an open paragraph or list item ends at.
 _ENDS = {"p": None, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"}, "td": {"td", "th", "tr"}, "th": {"td", "th", "tr"}}
 
@@ -55,42 +63,85 @@ _ENDS = {"p": None, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr":
 class Node:
     """An element: its place in the tree and what its text adds up to."""
 
-    __slots__ = ("tag", "parent", "aside", "points", "chars", "linked", "links")
+    __slots__ = ("tag", "parent", "aside", "side_word", "points", "chars", "linked", "links")
 
-    def __init__(self, tag: str, parent: Node | None, aside: bool):
-        self.tag, self.parent, self.aside = tag, parent, aside
+    def __init__(self, tag: str, parent: Node | None, aside: bool, side_word: str = ""):
+        self.tag, self.parent, self.aside, self.side_word = tag, parent, aside, side_word
         self.points = 30.0 if tag in ("article", "main") else 0.0
         self.chars = self.linked = self.links = 0
 
     def score(self) -> float:
         return self.points * (1 - self.linked / max(self.chars, 1))
 
-    def within(self, others: set[Node]) -> bool:
+    def path(self) -> Iterator[Node]:
+        """The element and all that it stands in."""
         node: Node | None = self
-        while node and node not in others:
+        while node:
+            yield node
             node = node.parent
-        return node is not None
+
+    def within(self, others: set[Node]) -> bool:
+        return any(node in others for node in self.path())
+
+
+class Block(NamedTuple):
+    """A text block, the element that holds it, and how much of it stands in how many links."""
+
+    holder: Node
+    text: str
+    linked: int
+    links: int
 
 
 def _beside_text(tag: str, attributes: str, parent: Node) -> bool:
-    """Whether an element is a menu, notice, advert or other matter beside the article."""
+    """Whether an element is hidden or of a kind that never holds the article."""
     if parent.aside or tag in ASIDE or _HIDDEN.search(attributes):
         return True
+    return tag == "header" and not any(node.tag in ("article", "main") for node in parent.path())
+
+
+def _side_word(tag: str, attributes: str) -> str:
+    """The word in an element's names that marks it as matter beside the article, if any."""
     if tag in ("html", "body", "article", "main"):
-        return False
-    if tag == "header":
-        above: Node | None = parent
-        while above and above.tag not in ("article", "main"):
-            above = above.parent
-        return above is None
-    names = _NAMES.findall(attributes)
-    return any(part.lower() in SIDE_WORDS for name in names for part in _NAME_PARTS.findall(name))
-
-
-def text_blocks(html: str) -> list[tuple[Node, str]]:
-    """The page's text blocks outside of side matter, each with the element that holds it."""
-    root = Node("", None, False)
-    stack, blocks = [root], []
+        return ""
+    for name in " ".join(_NAMES.findall(attributes)).split():
+        before = ""
+        for part in map(str.lower, _NAME_PARTS.findall(name)):
+            # Page builders call every part of a page some kind of widget.
+            if part in SIDE_WORDS and before not in LAYOUT_WORDS and not (part == "widget" and before):
+                return part
+            before = part
+    return ""
+
+
+def _around(blocks: list[Block], tags: set[str]) -> set[Node]:
+    """The elements with one of ``tags``, and all that they stand in."""
+    return {above for block in blocks for node in block.holder.path() if node.tag in tags for above in node.path()}
+
+
+def _side_matter(blocks: list[Block]) -> set[Node]:
+    """The elements with a side word, but for those that hold the page's main part.
+
+    These are layout wrappers: a main element stands in them, or most of the
+    text that is neither linked nor written by readers.
+    """
+    named = {node for block in blocks for node in block.holder.path() if node.side_word}
+    if not named:
+        return named
+    replies = {node for node in named if node.side_word in REPLY_WORDS} - _around(blocks, {"main", "h1"})
+    plain: Counter[Node] = Counter()
+    total = 0
+    for block in blocks:
+        if not block.holder.within(replies):
+            total += len(block.text) - block.linked
+            for node in block.holder.path():
+                plain[node] += len(block.text) - block.linked
+    return {node for node in named - _around(blocks, {"main"}) if 2 * plain[node] <= total}
+
+
+def text_blocks(html: str) -> list[Block]:
+    """The page's text blocks, without those in elements that never hold the article."""
+    stack, blocks = [Node("", None, False)], []
     pieces: list[str] = []
     in_link = linked = links = 0
 
@@ -99,19 +150,7 @@ def text_blocks(html: str) -> list[tuple[Node, str]]:
         text = " ".join("".join(pieces).split())
         holder = next(node for node in reversed(stack) if node.tag not in INLINE)
         if text and not holder.aside:
-            blocks.append((holder, text))
-            points = 1 + text.count(",") + min(len(text) / 100, 3)
-            # A paragraph's points go to what holds the paragraphs.
-            node = holder.parent if holder.parent and holder.tag not in ("article", "main", "body", "div", "section", "td") else holder
-            node.points += points
-            if node.parent:
-                node.parent.points += points / 2
-            above: Node | None = holder
-            while above:
-                above.chars += len(text)
-                above.linked += min(linked, len(text))
-                above.links += links
-                above = above.parent
+            blocks.append(Block(holder, text, min(linked, len(text)), links))
         pieces.clear()
         linked = links = 0
 
@@ -162,7 +201,7 @@ def text_blocks(html: str) -> list[tuple[Node, str]]:
                     if stack[depth].tag not in INLINE:
                         break
             if tag not in VOID:
-                stack.append(Node(tag, stack[-1], _beside_text(tag, attributes, stack[-1])))
+                stack.append(Node(tag, stack[-1], _beside_text(tag, attributes, stack[-1]), _side_word(tag, attributes)))
                 in_link += tag == "a"
                 links += tag == "a"
     add(html[at:])
@@ -170,15 +209,29 @@ def text_blocks(html: str) -> list[tuple[Node, str]]:
     return blocks
 
 
+def _give_points(block: Block) -> None:
+    """Add a block to what its element and those around it amount to."""
+    holder = block.holder
+    points = 1 + block.text.count(",") + min(len(block.text) / 100, 3)
+    # A paragraph's points go to what holds the paragraphs.
+    node = holder.parent if holder.parent and holder.tag not in ("article", "main", "body", "div", "section", "td") else holder
+    node.points += points
+    if node.parent:
+        node.parent.points += points / 2
+    for node in holder.path():
+        node.chars += len(block.text)
+        node.linked += block.linked
+        node.links += block.links
+
+
 def main_text(html: str) -> str:
     """The article's blocks in page order, joined by one space; empty without any text."""
     blocks = text_blocks(html)
-    nodes: dict[Node, None] = {}
-    for holder, _ in blocks:
-        node: Node | None = holder
-        while node and node not in nodes:
-            nodes[node] = None
-            node = node.parent
+    side = _side_matter(blocks)
+    blocks = [block for block in blocks if not block.holder.within(side)] if side else blocks
+    for block in blocks:
+        _give_points(block)
+    nodes = dict.fromkeys(node for block in blocks for node in block.holder.path())
     if not nodes:
         return ""
     best = max(nodes, key=Node.score)
@@ -188,7 +241,7 @@ def main_text(html: str) -> str:
             kept.add(node)
     # Lists that consist of links are menus, wherever they stand.
     menus = {node for node in nodes if node.tag in ("ul", "ol", "div", "table") and node.links > 2 and node.linked > 0.8 * node.chars}
-    return " ".join(text for holder, text in blocks if holder.within(kept) and not holder.within(menus - kept))
+    return " ".join(block.text for block in blocks if block.holder.within(kept) and not block.holder.within(menus - kept))
 
 
 def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -237,6 +237,15 @@ def test_main_text_leaves_out_side_matter(spark):
     assert sorted(row["n_chars"] for row in extract_main_text(frame).collect()) == [0, 0, len(main_text(page))]
 
 
+def test_layout_wrappers_hold_the_article():
+    story, replies = "<p>One, two, three and four.</p>" * 3, "<p>Nice, very, very nice.</p>" * 9
+    for name in ("content has-sidebar", "no-sidebar", "elementor-widget-container", "sidebar-layout"):
+        page = f"<body><div class='{name}'><article>{story}</article><div class=sidebar>More</div></div></body>"
+        assert main_text(page) == " ".join(["One, two, three and four."] * 3)
+    page = f"<body><main><div class=post>{story}</div><section id=comments>{replies}</section></main></body>"
+    assert main_text(page) == " ".join(["One, two, three and four."] * 3)
+
+
 def test_pieces_match_the_original_library(docs, nothing):
     model = Path(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model").read_bytes()
     original = sentencepiece.SentencePieceProcessor(model_proto=model)
