@@ -3,7 +3,8 @@
 Every text block gives points for its length and commas to the element that
 holds it and half of them to the next one up. An element's points count less
 the more of its text stands in links. The element with the most points is the
-article; siblings that score nearly as well belong to it.
+article, or what it stands in if that is marked as one. Paragraphs and headings
+beside it belong to it, and so do siblings that score nearly as well.
 """
 
 from __future__ import annotations
@@ -56,6 +57,9 @@ REPLY_WORDS = {"comment", "comments", "disqus", "replies", "respond"}
 # Before a side word, these tell of the layout around an element: has-sidebar, no-sidebar.
 LAYOUT_WORDS = {"has", "have", "no", "with", "without", "hide", "show"}
 
+# Elements of running text; they have no points of their own.
+PROSE = {"p", "h3", "h4", "h5", "h6", "blockquote", "pre", "ul", "ol", "dl", "figure", "table"}
+
 # Elements that an open paragraph or list item ends at.
 _ENDS = {"p": None, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"}, "td": {"td", "th", "tr"}, "th": {"td", "th", "tr"}}
 
@@ -224,6 +228,11 @@ def _give_points(block: Block) -> None:
         node.links += block.links
 
 
+def _is_prose(node: Node) -> bool:
+    """Whether an element is a headline, or a heading or paragraph with few links, judged by its own text."""
+    return node.tag in ("h1", "h2") or node.tag in PROSE and node.linked < 0.25 * node.chars
+
+
 def main_text(html: str) -> str:
     """The article's blocks in page order, joined by one space; empty without any text."""
     blocks = text_blocks(html)
@@ -235,12 +244,14 @@ def main_text(html: str) -> str:
     if not nodes:
         return ""
     best = max(nodes, key=Node.score)
+    # Every section of an article belongs to it, however short beside the longest.
+    best = next((node for node in best.path() if node.tag in ("article", "main")), best)
     kept = {best}
     for node in nodes:
-        if node.parent is best.parent and (node.tag in ("h1", "h2") or node.score() >= max(10.0, 0.2 * best.score())):
+        if node.parent is best.parent and (_is_prose(node) or node.score() >= max(10.0, 0.2 * best.score())):
             kept.add(node)
     # Lists that consist of links are menus, wherever they stand.
-    menus = {node for node in nodes if node.tag in ("ul", "ol", "div", "table") and node.links > 2 and node.linked > 0.8 * node.chars}
+    menus = {node for node in nodes if node.tag in ("ul", "ol", "div", "section", "table") and node.links > 2 and node.linked > 0.8 * node.chars}
     return " ".join(block.text for block in blocks if block.holder.within(kept) and not block.holder.within(menus - kept))
 
 

@@ -246,6 +246,13 @@ def test_layout_wrappers_hold_the_article():
     assert main_text(page) == " ".join(["One, two, three and four."] * 3)
 
 
+def test_short_parts_beside_a_long_one_stay():
+    body = "<p>" + "Words, and more of them. " * 20 + "</p>"
+    assert main_text(f"<body><div><p>Lead</p><div>{body * 9}</div></div></body>").startswith("Lead Words")
+    page = f"<body><article><section>{body * 9}</section><section><h3>End</h3><p>Short.</p></section></article></body>"
+    assert main_text(page).endswith("them. End Short.")
+
+
 def test_pieces_match_the_original_library(docs, nothing):
     model = Path(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model").read_bytes()
     original = sentencepiece.SentencePieceProcessor(model_proto=model)
