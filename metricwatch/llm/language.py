@@ -18,12 +18,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from metricwatch.llm.hashed_terms import SAMPLE_RANGE, learn_in_one_task
+from metricwatch.llm.hashed_terms import learn_in_one_task
 from metricwatch.llm.words import Words, byte_kinds, hash_words, text_slices, texts_of
 
-# Documents to learn from, at most; they are read by one task.
+# Documents to learn from, at most; they are read by one task. Each language has an
+# equal part of them, and what it cannot fill goes to the others.
 MAX_TRAINING_ROWS = 10_000
 
+# Hashes of ids are compared within this range, fine enough for a few rows out of billions.
+SAMPLE_RANGE = 10**12
+
 # Slots for hashed letter triples and whole words.
 BITS = 16
 
@@ -144,16 +148,31 @@ def _learn_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
     yield pa.RecordBatch.from_arrays([pa.array([pickle.dumps(model)])], ["model"])
 
 
+def rows_for_each(counts: list[int], max_rows: int) -> int:
+    """The most rows that each language may have so that all together have ``max_rows``; one at least."""
+    left = max_rows
+    for i, count in enumerate(sorted(counts)):
+        if count * (len(counts) - i) > left:
+            return max(1, left // (len(counts) - i))
+        left -= count
+    return max_rows
+
+
 def fit_languages(docs: DataFrame, max_rows: int = MAX_TRAINING_ROWS) -> LanguageModel:
     """Learn from the ``text`` and ``lang`` of about ``max_rows`` documents at most.
 
-    Documents are taken by a hash of their ids; those without a language or a
-    text are left out.
+    With ``n`` languages, one of up to ``max_rows / n`` documents is learned
+    from all of them, however many the others have. Of larger ones, documents
+    are taken by a hash of their ids; those without a language or a text are
+    left out.
     """
     known = docs.where("lang is not null and text is not null").select("doc_id", F.lower("text").alias("text"), "lang")
-    share = min(1.0, max_rows / max(known.count(), 1))
-    taken = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(SAMPLE_RANGE)) < int(share * SAMPLE_RANGE)).select("text", "lang")
-    return pickle.loads(learn_in_one_task(taken, _learn_batches))
+    counts = {row["lang"]: row["count"] for row in known.groupBy("lang").count().collect()}
+    most = rows_for_each(list(counts.values()), max_rows)
+    bounds = [F.lit(x) for lang, count in counts.items() for x in (lang, min(SAMPLE_RANGE, SAMPLE_RANGE * most // count))]
+    bound = F.create_map(*bounds)[F.col("lang")] if bounds else F.lit(0)
+    taken = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(SAMPLE_RANGE)) < bound)
+    return pickle.loads(learn_in_one_task(taken.select("text", "lang"), _learn_batches))
 
 
 def _label_batches(model: LanguageModel, penalty: float, with_spans: bool):

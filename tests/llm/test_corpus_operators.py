@@ -153,6 +153,14 @@ def test_languages_and_spans(spark):
     assert {row["lang_pred"] for row in found.collect()} == {"und"}
 
 
+def test_rare_languages_are_learned_from_large_tables(spark):
+    rows = [(i, "one two", "rare" if i < 3 else "a" if i < 9000 else "b") for i in range(20_000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert language.fit_languages(docs, 50).languages == ["a", "b", "rare"]
+    assert language.fit_languages(docs.where("doc_id < 0"), 50).languages == []
+    assert [language.rows_for_each(counts, 100) for counts in ([], [30, 40], [10, 500, 900], [400] * 200)] == [100, 100, 45, 1]
+
+
 def test_best_path_is_the_best_of_all_paths():
     scores = np.random.default_rng(5).normal(0, 3, (6, 2)).astype(np.float32)
     path = language.best_paths(scores, np.array([0, 6, 6]), 2.0)
