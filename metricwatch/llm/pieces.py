@@ -29,9 +29,6 @@ MARKER = "▁"
 # Distinct words whose ids are remembered within a task.
 CACHED_WORDS = 600_000
 
-# One document in so many is compared with the original library.
-PARITY_SHARE = 64
-
 _UNIGRAM, _BPE = 1, 2
 _NORMAL, _UNKNOWN, _CONTROL, _USER_DEFINED, _BYTE = 1, 2, 3, 4, 6
 _SPACED = re.compile(" ( *[^ ]*)")
@@ -172,13 +169,12 @@ def _encode_batches(model: bytes):
                 ids, bounds = codec.encode(texts)
                 flat = ids.tolist()
                 own = [flat[low:high] for low, high in zip(bounds[:-1].tolist(), bounds[1:].tolist())]
-                checked = batch.column(2).to_pylist()
                 columns = [
                     batch.column(0),
                     pa.array(np.diff(bounds)),
                     pa.ListArray.from_arrays(bounds.astype(np.int32), ids),
                     pa.array([codec.decode(x) == text for x, text in zip(own, texts)]),
-                    pa.array([original.encode(t) == x if c else None for x, t, c in zip(own, texts, checked)], pa.bool_()),
+                    pa.array([original.encode(text) == x for x, text in zip(own, texts)], pa.bool_()),
                 ]
                 yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_pieces", "piece_ids", "round_trip", "parity"])
 
@@ -190,11 +186,9 @@ def encode_pieces(docs: DataFrame, model: bytes) -> DataFrame:
 
     Returns ``doc_id``, ``n_pieces``, ``piece_ids``, ``round_trip`` (whether
     the ids decode to the text again, which a model that normalises texts need
-    not give) and ``parity``: whether the original library gives the same ids,
-    checked for one document in ``PARITY_SHARE`` and null for the others. Null
-    and empty texts have no pieces.
+    not give) and ``parity``: whether the original library gives the same ids.
+    Null and empty texts have no pieces.
     """
-    checked = F.pmod(F.xxhash64("doc_id"), F.lit(PARITY_SHARE)) == 0
-    return docs.select(F.col("doc_id").cast("long"), "text", checked.alias("checked")).mapInArrow(
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
         _encode_batches(model), "doc_id long, n_pieces long, piece_ids array<int>, round_trip boolean, parity boolean"
     )

@@ -267,5 +267,5 @@ def test_pieces_match_the_original_library(docs, nothing):
     texts = [*odd_texts(), "  two  spaces ", "日本 🎉 x"]
     found = by_id(encode_pieces(docs.sparkSession.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), model))
     for i, text in enumerate(texts):
-        assert found[i]["piece_ids"] == original.encode(text or "") and found[i]["round_trip"]
+        assert found[i]["piece_ids"] == original.encode(text or "") and found[i]["round_trip"] and found[i]["parity"]
     assert encode_pieces(nothing, model).count() == 0
