@@ -13,12 +13,14 @@ import os
 import secrets
 from pathlib import Path
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from metricwatch.llm.benchmark_overlap import benchmark_overlap, hit_words
+from metricwatch.llm.collocations import collocations
 from metricwatch.llm.language import fit_languages, with_language
 from metricwatch.llm.main_text import extract_main_text
+from metricwatch.llm.mixing import mix_sources
 from metricwatch.llm.near_duplicates import near_duplicate_groups
 from metricwatch.llm.neighbours import nearest_neighbours
 from metricwatch.llm.pieces import encode_pieces
@@ -116,3 +118,20 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
 def document_pieces(spark: SparkSession, folder: str) -> DataFrame:
     """SentencePiece ids of every document."""
     return encode_pieces(_table(spark, folder, "documents"), piece_model())
+
+
+def source_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """How often a mix takes each document, with shares of 1, 2 and 3 in turn for the sources by name.
+
+    Documents marked as good are drawn four times as readily as those marked as bad.
+    """
+    docs, labels = _table(spark, folder, "documents"), _table(spark, folder, "labels")
+    place = F.row_number().over(Window.orderBy(F.col("source").asc_nulls_last()))
+    shares = docs.select("source").distinct().select("source", ((place - 1) % 3 + 1).alias("share"))
+    weights = labels.select("doc_id", F.when(F.col("quality") == 1, 2.0).when(F.col("quality") == 0, 0.5).alias("weight"))
+    return mix_sources(docs, shares, weights)
+
+
+def phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The most surprising phrases of each language."""
+    return collocations(_table(spark, folder, "documents"))
