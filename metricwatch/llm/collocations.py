@@ -20,6 +20,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from metricwatch.llm.hash_table import hash_table, listed
 from metricwatch.llm.storage import stored
 from metricwatch.llm.words import Words, byte_kinds, hash_words, scramble, text_slices, texts_of, windows
 
@@ -29,10 +30,6 @@ SHARES = 16
 # Words in a phrase at most.
 LONGEST = 5
 
-# Bits of the table that tells which hashes may be those of frequent phrases. It
-# has a fixed size; the fuller it is, the more phrases are counted in vain.
-TABLE_BITS = 27
-
 # Bytes of text that a task mines at once.
 SLICE = 16 << 20
 
@@ -73,16 +70,11 @@ def find_phrases(batch: pa.RecordBatch) -> Phrases:
     return Phrases(words, language, named.dictionary, found)
 
 
-def _listed(table: np.ndarray, hashes: np.ndarray) -> np.ndarray:
-    slots = hashes >> np.uint64(64 - TABLE_BITS)
-    return (table[slots >> np.uint64(3)] >> (slots & np.uint64(7)).astype(np.uint8)) & 1 == 1
-
-
 def _with_listed_pairs(phrases: Phrases, table: np.ndarray) -> np.ndarray:
     """Hashes of the phrases of three words or more whose pairs are all listed."""
     hashes, first = phrases.found[1]
     gaps = np.ones(len(phrases.words.hashes) + 1, np.int64)
-    gaps[first[_listed(table, hashes)]] = 0
+    gaps[first[listed(table, hashes)]] = 0
     before = np.concatenate([[0], np.cumsum(gaps)])
     return np.concatenate([h[before[at + length - 1] == before[at]] for length, (h, at) in enumerate(phrases.found[2:], 3)])
 
@@ -105,16 +97,6 @@ def _mined(texts: DataFrame, support: int, table: np.ndarray | None = None) -> D
     return counted.where(F.col("n") * SHARES >= support).select("hash")
 
 
-def _table(hashes: DataFrame) -> np.ndarray:
-    """A bit for each beginning of a hash: 16 MB, however many hashes there are."""
-    slot = F.shiftrightunsigned("hash", 64 - TABLE_BITS)
-    slots = hashes.select(F.shiftright(slot, 15).alias("part"), slot.bitwiseAND(F.lit(32767)).alias("bit"))
-    table = np.zeros(1 << (TABLE_BITS - 3), np.uint8)
-    for part, bits in slots.groupBy("part").agg(F.bitmap_construct_agg("bit")).collect():
-        table[part << 12 : (part + 1) << 12] = np.frombuffer(bits, np.uint8)
-    return table
-
-
 def _counted(texts: DataFrame, table: np.ndarray) -> DataFrame:
     """Counts of all listed phrases, and of all words of a language under a null phrase."""
 
@@ -125,9 +107,9 @@ def _counted(texts: DataFrame, table: np.ndarray) -> DataFrame:
                 spelled, places = [None] * len(languages), [np.arange(len(languages))]
                 counts = [np.bincount(language, minlength=len(languages))]
                 for length, (hashes, first) in enumerate(found, 1):
-                    listed = _listed(table, hashes)
-                    _, at, n = np.unique(hashes[listed], return_index=True, return_counts=True)
-                    at = first[listed][at]
+                    known = listed(table, hashes)
+                    _, at, n = np.unique(hashes[known], return_index=True, return_counts=True)
+                    at = first[known][at]
                     spans = zip(words.starts[at].tolist(), words.ends[at + length - 1].tolist())
                     spelled += [b" ".join(words.data[low:high].lower().split()) for low, high in spans]
                     places.append(language[at])
@@ -150,8 +132,8 @@ def frequent_phrases(docs: DataFrame, support: int = 100) -> DataFrame:
     without a language count as ``und``.
     """
     texts = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text")
-    short = _table(_mined(texts, support))
-    table = short | _table(_mined(texts, support, short))
+    short = hash_table(_mined(texts, support), F.col("hash"))
+    table = short | hash_table(_mined(texts, support, short), F.col("hash"))
     return _counted(texts, table).where(F.col("phrase").isNull() | (F.col("n") >= support))
 
 

@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from metricwatch.llm.components import connected_components
+from metricwatch.llm.hash_table import hash_table, listed
 from metricwatch.llm.storage import stored
 from metricwatch.llm.words import hash_words, scramble, text_slices, texts_of, windows
 
@@ -134,6 +135,14 @@ def _bit_batches(size: int):
     return run
 
 
+def _picked_batches(wanted: np.ndarray):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.select([0, 1]).filter(pa.array(listed(wanted, batch.column(2).to_numpy().view(np.uint64))))
+
+    return run
+
+
 def estimated_similarity(left: str, right: str) -> Column:
     """Similarity from the differing signature bits of two aliased signature rows."""
     differing = sum(
@@ -201,8 +210,11 @@ def near_duplicate_groups(docs: DataFrame, size: int = 5, threshold: int = 80) -
     members = heads.select(F.explode("bands").alias("bucket"), "doc_id")
     spans = members.groupBy("bucket").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low != high")
     members = stored(members.join(spans, "bucket"), "buckets")
-    # The same kind of join at every size, so that what it moves grows evenly.
-    texts = stored(whole.join(members.select("doc_id").distinct().hint("merge"), "doc_id", "left_semi"), "texts")
+    # Texts are picked where they are read, not shuffled; a few without a partner may come along.
+    wanted = hash_table(members, F.xxhash64("doc_id"))
+    texts = stored(
+        whole.withColumn("mark", F.xxhash64("doc_id")).mapInArrow(_picked_batches(wanted), "doc_id long, text string"), "texts"
+    )
     columns = "doc_id long, n_shingles long, bands array<long>, " + ", ".join(f"{name} long" for name in _BITS)
     sketch = stored(texts.mapInArrow(_bit_batches(size), columns), "signatures")
 

@@ -27,7 +27,7 @@ from metricwatch.llm.words import text_slices
 MARKER = "▁"
 
 # Distinct words whose ids are remembered within a task.
-CACHED_WORDS = 600_000
+CACHED_WORDS = 300_000
 
 _UNIGRAM, _BPE = 1, 2
 _NORMAL, _UNKNOWN, _CONTROL, _USER_DEFINED, _BYTE = 1, 2, 3, 4, 6
@@ -164,7 +164,7 @@ def _encode_batches(model: bytes):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec, original = _codec(model), _original(model)
         for whole in batches:
-            for batch in text_slices(whole, 1, 4 << 20):
+            for batch in text_slices(whole, 1, 2 << 20):
                 texts = [text or "" for text in batch.column(1).to_pylist()]
                 ids, bounds = codec.encode(texts)
                 flat = ids.tolist()

@@ -147,5 +147,11 @@ def with_toxicity(docs: DataFrame, machine: Machine) -> DataFrame:
 
 def without_toxic(docs: DataFrame, machine: Machine, threshold: float = 0.5) -> DataFrame:
     """The documents that score below ``threshold``, with all their columns."""
-    toxic = with_toxicity(docs, machine).where(F.col("score") >= threshold).select(F.col("doc_id").alias("_toxic_id"))
-    return docs.join(toxic, docs["doc_id"] == toxic["_toxic_id"], "left_anti")
+    text = docs.columns.index("text")
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for whole in batches:
+            for batch in text_slices(whole, text):
+                yield batch.filter(pa.array(scores(terms(texts_of(batch.column(text))), machine) < threshold))
+
+    return docs.mapInArrow(run, docs.schema)

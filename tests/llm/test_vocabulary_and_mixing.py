@@ -138,7 +138,7 @@ def test_mix_meets_targets_in_whole_passes(spark, docs):
     targets = plain_targets({s: sum(r["size"] for r in own) for s, own in by_source.items()}, shares)
     for source, own in by_source.items():
         assert {r["source_size"] for r in own} == {sum(r["size"] for r in own)}
-        assert {r["target"] for r in own} == {pytest.approx(targets[source])}
+        assert all(r["target"] == pytest.approx(targets[source]) for r in own)
         assert abs(sum(r["taken"] for r in own) - targets[source]) <= max(r["size"] for r in own) / 2
         times = {r["taken"] / r["size"] for r in own if r["size"]}
         assert max(times) <= 3 and max(times) - min(times) <= 1 and all(t == int(t) for t in times)
