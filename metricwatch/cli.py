@@ -25,10 +25,14 @@ from pyspark.sql import SparkSession
 from metricwatch.operators.parsing import parse_cpu_samples, parse_metric_samples
 from metricwatch.plans.detectors import CPU, SampleShape
 from metricwatch.settings import CPU_THRESHOLD, GENERIC_THRESHOLD
-from metricwatch.sinks.alerts import FolderAlertSink, KafkaAlertSink, publish_alerts
-from metricwatch.sources.records import check_prefix, file_stream, kafka_stream
+from metricwatch.sinks.alerts import FolderAlertSink, KafkaAlertSink, publish_alerts, start_alert_index
+from metricwatch.sinks.archive import start_archive
+from metricwatch.sources.records import alert_stream, check_prefix, file_stream, kafka_stream
 from metricwatch.streaming.running import RunningDetector, start_detector
 
+# Live queries look for new records as soon as a batch is done.
+LIVE = {"processingTime": "0 seconds"}
+
 
 def metric_shape(metric: str) -> SampleShape:
     """Sample shape of a generic metric field (the alert keeps the field's own name)."""
@@ -72,6 +76,17 @@ def main(argv: list[str] | None = None) -> None:
     files.add_argument("alerts")
     files.add_argument("--cpu", action="store_true")
 
+    archive = sub.add_parser("archive", help="copy live topics into the master dataset")
+    archive.add_argument("servers")
+    archive.add_argument("prefix")
+    archive.add_argument("archive")
+    archive.add_argument("checkpoint")
+
+    index = sub.add_parser("index", help="add new messages of the alert topic to the alert store")
+    index.add_argument("servers")
+    index.add_argument("store")
+    index.add_argument("checkpoint")
+
     batch = sub.add_parser("batch", help="batch detector over a folder of record tables")
     batch.add_argument("tables")
     batch.add_argument("alerts")
@@ -85,13 +100,18 @@ def main(argv: list[str] | None = None) -> None:
                                   KafkaAlertSink(args.servers), args.cpu, args.mad_mode)
         stream = kafka_stream(spark, args.servers, args.prefix)
         query = start_detector(stream, detector, f"{args.checkpoint.rstrip('/')}/offsets",
-                               trigger={"processingTime": "0 seconds"}, name="metricwatch-detector")
+                               trigger=LIVE, name="metricwatch-detector")
         query.awaitTermination()
     elif args.command == "detect-files":
         detector = build_detector(args.prefix, args.checkpoint, args.metric,
                                   FolderAlertSink(args.alerts), args.cpu)
         stream = file_stream(spark, args.records, prefix=args.prefix)
         start_detector(stream, detector, f"{args.checkpoint.rstrip('/')}/offsets").awaitTermination()
+    elif args.command == "archive":
+        stream = kafka_stream(spark, args.servers, args.prefix, startingOffsets="earliest")
+        start_archive(stream, args.archive, args.checkpoint, trigger=LIVE).awaitTermination()
+    elif args.command == "index":
+        start_alert_index(alert_stream(spark, args.servers), args.store, args.checkpoint, trigger=LIVE).awaitTermination()
     else:
         from metricwatch.plans import jobs
 

@@ -55,7 +55,18 @@ def strict_json(value: Column, kind: T.DataType) -> Column:
     """
     options = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
     pair = F.from_json(paired_with_null(value), T.ArrayType(kind), options)
-    return F.when((F.size(pair) == 2) & F.get(pair, F.lit(1)).isNull(), F.get(pair, F.lit(0)))
+    single = (F.size(pair) == 2) & F.get(pair, F.lit(1)).isNull() & _is_closed(value)
+    return F.when(single, F.get(pair, F.lit(0)))
+
+
+def _is_closed(value: Column) -> Column:
+    """Whether a payload does not end the array put around it by a bracket of its own.
+
+    Text that does so is no JSON inside an object. Only payloads with brackets are read again.
+    """
+    text = payload_text(value)
+    field = F.from_json(F.concat(F.lit('{"payload":'), text, F.lit(',"end":1}')), "end INT")
+    return ~text.contains("]") | field["end"].isNotNull()
 
 
 def variant_kind(v: Column) -> Column:

@@ -231,7 +231,7 @@ def histogram_median_and_mad(hist: DataFrame, value: str,
     return medians.crossJoin(mads)
 
 
-def _as_double(frame: DataFrame, names: Sequence[str]) -> DataFrame:
+def as_double(frame: DataFrame, names: Sequence[str]) -> DataFrame:
     return frame.select(
         *[F.col(c).cast("double").alias(c) if c in names else F.col(c) for c in frame.columns]
     )
@@ -259,25 +259,29 @@ def _histogram(df: DataFrame, value: str, keys: list[str], store: str | None) ->
 
 
 def exact_median(df: DataFrame, value: str, keys: Sequence[str] = (),
-                 store: str | None = None) -> DataFrame:
-    """``(keys..., samples, median DOUBLE)`` over non-NULL values.
+                 store: str | None = None, exact: bool = False) -> DataFrame:
+    """``(keys..., samples, median)`` over non-NULL values, a double or with ``exact`` a decimal.
 
     Without keys the result is one row; with no values, samples is 0 and the
     median NULL.
     """
     keys = list(keys)
     hist, walk = _histogram(df, value, keys, store)
-    result = _as_double(histogram_median(hist, value, keys, walk), ["median"])
+    medians = histogram_median(hist, value, keys, walk)
+    result = medians if exact else as_double(medians, ["median"])
     return result if keys else _global_fill(result)
 
 
 def median_and_mad(df: DataFrame, value: str, keys: Sequence[str] = (),
-                   store: str | None = None) -> DataFrame:
-    """``(keys..., samples, median DOUBLE, mad DOUBLE)`` over non-NULL values."""
+                   store: str | None = None, exact: bool = False) -> DataFrame:
+    """``(keys..., samples, median, mad)`` over non-NULL values, as doubles.
+
+    With ``exact`` both stay decimals, for subtracting them from 64-bit values.
+    """
     keys = list(keys)
     hist, walk = _histogram(df, value, keys, store)
     stats = histogram_median_and_mad(hist, value, keys, walk)
-    result = _as_double(stats, ["median", "mad"])
+    result = stats if exact else as_double(stats, ["median", "mad"])
     return result if keys else _global_fill(result)
 
 

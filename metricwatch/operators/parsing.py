@@ -19,7 +19,6 @@ from metricwatch.functions.fields import (
     epoch_millis_time,
     epoch_seconds_time,
     iso_instant,
-    paired_with_null,
     payload_text,
     strict_json,
     variant_kind,
@@ -170,13 +169,13 @@ def parse_plugin_samples(records: DataFrame, topic: str | None = "input") -> Dat
 
 
 def _quarantine_reason(value: Column, metric_value: Column) -> Column:
-    pair = F.try_variant_get(F.try_parse_json(paired_with_null(value)), "$", "array<variant>")
-    is_object = F.schema_of_variant(F.get(pair, F.lit(0))).startswith("OBJECT")
+    # Read as text, an object may repeat a key.
+    whole = strict_json(value, T.StringType())
     return (
         F.when(value.isNull(), F.lit("null_payload"))
         .when(F.length(value) == 0, F.lit("empty"))
-        .when(F.coalesce(F.size(pair), F.lit(0)) != 2, F.lit("not_json"))
-        .when(~F.coalesce(is_object, F.lit(False)), F.lit("not_object"))
+        .when(whole.isNull() & ~payload_text(value).rlike(r"^\s*null\s*$"), F.lit("not_json"))
+        .when(~payload_text(value).rlike(r"^\s*\{"), F.lit("not_object"))
         .when(metric_value.isNull(), F.lit("no_metric"))
     )
 

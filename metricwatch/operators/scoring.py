@@ -12,6 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from metricwatch.operators.medians import MEDIAN_TYPE
 from metricwatch.settings import MAD_SCALE
 
 
@@ -30,14 +31,19 @@ def attach_stats(samples: DataFrame, stats: DataFrame, keys: Sequence[str] = (),
     return samples.join(stats, keys, how)
 
 
+def difference(x: Column, m: Column) -> Column:
+    """``x - m`` as a double, subtracted exactly: 64-bit values close to their median keep it apart."""
+    return (x.cast(MEDIAN_TYPE) - m.cast(MEDIAN_TYPE)).cast("double")
+
+
 def deviation(x: Column, m: Column) -> Column:
     """Absolute deviation ``|x - m|`` as a double."""
-    return F.abs(x.cast("double") - m)
+    return F.abs(difference(x, m))
 
 
 def modified_z(x: Column, m: Column, d: Column, scale: float = MAD_SCALE) -> Column:
     """``|x - m| / (scale * d)``; NULL when ``d`` is 0 or NULL."""
-    return F.try_divide(deviation(x, m), F.lit(scale) * d)
+    return F.try_divide(deviation(x, m), F.lit(scale) * d.cast("double"))
 
 
 def with_deviation(df: DataFrame, x: str, m: str = "median",
@@ -66,5 +72,5 @@ def filter_k_mad(df: DataFrame, k: float = 3.0, dev: str = "deviation",
 def filter_excess(df: DataFrame, x: str, margin: float, m: str = "median",
                   out: str = "excess") -> DataFrame:
     """Keep rows at least ``margin`` raw units above the median (one-sided)."""
-    scored = df.withColumn(out, F.col(x).cast("double") - F.col(m))
+    scored = df.withColumn(out, difference(F.col(x), F.col(m)))
     return scored.where(F.col(out) >= F.lit(margin))

@@ -15,7 +15,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from metricwatch.operators.medians import median_and_mad, exact_median
+from metricwatch.operators.medians import as_double, exact_median, median_and_mad
+from metricwatch.operators.scoring import filter_k_mad, with_deviation
 from metricwatch.sinks.files import write_once
 
 WINDOW_KEYS = ["window_start", "window_end"]
@@ -86,13 +87,10 @@ def with_window_median(df: DataFrame, time: str, value: str, size: str,
     stored, hist_store = _stored_rows(df.where(F.col(value).isNotNull()), store)
     rows = in_windows(stored, time, size, slide)
     group = [*keys, *WINDOW_KEYS]
-    medians = exact_median(rows, value, group, hist_store).select(
+    medians = exact_median(rows, value, group, hist_store, exact=True).select(
         *group, F.col("median").alias("window_median")
     )
-    joined = rows.join(medians, group)
-    return joined.withColumn(
-        "deviation", F.abs(F.col(value).cast("double") - F.col("window_median"))
-    )
+    return as_double(with_deviation(rows.join(medians, group), value, "window_median"), ["window_median"])
 
 
 def window_outliers(df: DataFrame, time: str, value: str, keys: Sequence[str],
@@ -114,10 +112,9 @@ def outliers_in_windows(pairs: DataFrame, value: str, keys: Sequence[str], k: fl
                         store: str | None = None) -> DataFrame:
     """k-MAD outliers among (row, window) pairs that already carry their window bounds."""
     group = [*keys, *WINDOW_KEYS]
-    stats = median_and_mad(pairs, value, group, store).select(*group, "median", "mad")
-    joined = pairs.join(stats, group)
-    deviation = F.abs(F.col(value).cast("double") - F.col("median"))
-    return joined.where((deviation >= F.lit(k) * F.col("mad")) & (F.col("mad") > 0))
+    stats = median_and_mad(pairs, value, group, store, exact=True).select(*group, "median", "mad")
+    joined = with_deviation(pairs.join(stats, group), value, out="_deviation")
+    return filter_k_mad(as_double(joined, ["median", "mad"]), k, "_deviation").drop("_deviation")
 
 
 def level_shifts(df: DataFrame, time: str, value: str, keys: Sequence[str],

@@ -15,8 +15,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from metricwatch.functions.alerts import alert_message
-from metricwatch.operators.medians import median_and_mad
-from metricwatch.operators.scoring import attach_stats, modified_z
+from metricwatch.operators.medians import as_double, median_and_mad
+from metricwatch.operators.scoring import attach_stats, filter_score, with_deviation, with_score
 from metricwatch.settings import CPU_THRESHOLD, GENERIC_THRESHOLD, histogram_store
 from metricwatch.sinks.files import write_once
 
@@ -58,11 +58,9 @@ def scored_samples(samples: DataFrame, metric: str, keys: Sequence[str] = ()) ->
     if store is not None:
         write_once(valid, f"{store}/samples")
         valid = samples.sparkSession.read.schema(valid.schema).parquet(f"{store}/samples")
-    stats = median_and_mad(valid, metric, keys, store=None if store is None else f"{store}/histogram")
+    stats = median_and_mad(valid, metric, keys, store=None if store is None else f"{store}/histogram", exact=True)
     joined = attach_stats(valid, stats.select(*keys, "median", "mad"), keys)
-    return joined.withColumn(
-        "deviation", F.abs(F.col(metric).cast("double") - F.col("median"))
-    ).withColumn("score", modified_z(F.col(metric), F.col("median"), F.col("mad")))
+    return as_double(with_score(with_deviation(joined, metric), metric), ["median", "mad"])
 
 
 def detect_outliers(samples: DataFrame, shape: SampleShape,
@@ -70,7 +68,7 @@ def detect_outliers(samples: DataFrame, shape: SampleShape,
                     keys: Sequence[str] = ()) -> DataFrame:
     """Scored samples at or above ``threshold``, with their alert message as ``value``."""
     scored = scored_samples(samples, shape.metric, keys)
-    alerts = scored.where(F.col("score") >= F.lit(threshold))
+    alerts = filter_score(scored, threshold)
     return alerts.withColumn("value", shape.message())
 
 

@@ -26,7 +26,8 @@ from metricwatch.operators.baselines import (
     merge_current_levels,
     trim_space,
 )
-from metricwatch.operators.medians import approx_median, exact_median, median_and_mad
+from metricwatch.operators.incidents import coverage, incidents, sample_spans
+from metricwatch.operators.medians import approx_median, as_double, exact_median, median_and_mad
 from metricwatch.operators.quality import (
     alert_rate,
     alert_summary,
@@ -48,7 +49,7 @@ from metricwatch.operators.parsing import (
     parse_plugin_samples,
     quarantine,
 )
-from metricwatch.operators.scoring import attach_stats, filter_k_mad, modified_z
+from metricwatch.operators.scoring import attach_stats, filter_excess, filter_k_mad, modified_z
 from metricwatch.plans.detectors import (
     BYTES,
     cpu_alerts,
@@ -158,14 +159,9 @@ def cpu_outlier_alerts(spark: SparkSession, data_dir: str,
 def excess_over_median(spark: SparkSession, data_dir: str, margin: float = 3.12) -> DataFrame:
     """Packet samples at least ``margin`` raw units above the pooled median."""
     samples = packet_samples(spark, data_dir).where(F.col("pkts").isNotNull())
-    stats = exact_median(samples, "pkts", store=histogram_store(spark)).select("median")
-    joined = attach_stats(samples, stats)
-    excess = F.col("pkts").cast("double") - F.col("median")
-    return (
-        joined.withColumn("excess", excess)
-        .where(F.col("excess") >= F.lit(margin))
-        .select("topic", "partition", "offset", "pkts", "interface", "median", "excess")
-    )
+    stats = exact_median(samples, "pkts", store=histogram_store(spark), exact=True).select("median")
+    above = filter_excess(attach_stats(samples, stats), "pkts", margin)
+    return as_double(above, ["median"]).select("topic", "partition", "offset", "pkts", "interface", "median", "excess")
 
 
 def threshold_sweep(spark: SparkSession, data_dir: str,
@@ -498,6 +494,31 @@ def source_alert_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def source_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Alerts of the packet, CPU and plugin detectors, each source against its own baseline, as incidents."""
+    packets = source_outlier_alerts(spark, data_dir).select(
+        F.col("interface").alias("source"), F.lit("pkts").alias("metric"), F.col("event_time").alias("time"),
+        F.col("pkts").alias("value"), "score",
+    )
+    usage = cpu_source_outlier_alerts(spark, data_dir).select(
+        F.col("source_computer").alias("source"), F.lit("usage").alias("metric"), F.col("created_at").alias("time"),
+        F.col("usage").cast("long").alias("value"), "score",
+    )
+    plugins = plugin_outlier_alerts(spark, data_dir).select(
+        F.col("interface").alias("source"), F.col("plugin").alias("metric"), F.col("event_time").alias("time"),
+        F.col("values").alias("value"), "score",
+    )
+    return incidents(packets.unionByName(usage).unionByName(plugins))
+
+
+def interface_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Configured interfaces next to those that send samples: silent, retired and unconfigured ones show."""
+    folder = fresh_folder(spark, "sample-spans")
+    sample_spans(packet_samples(spark, data_dir)).write.parquet(folder)
+    baselines = read_interface_baselines(spark, table_path(data_dir, "interface_baselines"))
+    return coverage(spark.read.parquet(folder), baselines)
+
+
 # Sinks -----------------------------------------------------------------------
 
 
@@ -512,7 +533,7 @@ def alert_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flagship alert messages copied into a store partitioned by alert date."""
     store = fresh_folder(spark, "alert-store")
     index_alerts(packet_outlier_alerts(spark, data_dir), store)
-    return spark.read.parquet(store).select("alert_date", "timestamp", "pkts", "interface")
+    return spark.read.schema("alert_date DATE, timestamp TIMESTAMP, pkts BIGINT, interface STRING").parquet(store)
 
 
 def interface_level_shifts(spark: SparkSession, data_dir: str, k: float = 3.0) -> DataFrame:

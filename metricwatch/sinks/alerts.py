@@ -14,6 +14,7 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from metricwatch.functions.times import utc_date
 from metricwatch.sinks.files import write_once
@@ -117,6 +118,40 @@ def index_alerts(messages: DataFrame, target: str, fmt: str = "parquet",
         rows.write.format(fmt).options(**(options or {})).mode("append").save(target)
 
 
+# Fields of packet and CPU alerts, and the rows that the index makes of them.
+INDEXED_MESSAGE = (
+    "timestamp STRING, pkts BIGINT, interface STRING, created_at STRING, usage INT, source_computer STRING"
+)
+INDEXED_ALERT = (
+    "alert_date DATE, timestamp TIMESTAMP, pkts BIGINT, interface STRING, "
+    "created_at TIMESTAMP, usage INT, source_computer STRING"
+)
+
+
+def indexed_alerts(messages: DataFrame) -> DataFrame:
+    """One row per message of the alert topic with every field it has, and the UTC date of its time."""
+    fields = messages.select(F.from_json(F.col("value").cast("string"), INDEXED_MESSAGE).alias("m")).select("m.*")
+    times = {name: F.col(name).try_cast("timestamp") for name in ("timestamp", "created_at")}
+    rows = fields.withColumns(times)
+    return rows.select(utc_date(F.coalesce("timestamp", "created_at")).alias("alert_date"), *rows.columns)
+
+
+def start_alert_index(messages: DataFrame, target: str, checkpoint: str, fmt: str = "parquet",
+                      options: dict[str, str] | None = None, trigger: dict | None = None) -> StreamingQuery:
+    """Follow the alert topic and add each new message to a store partitioned by alert date.
+
+    Messages are known by their place in the topic, which the checkpoint
+    records, so equal messages are separate rows and none is copied again. The
+    file store commits each micro-batch in its own log: a restart or a retried
+    batch neither loses nor repeats a row. ``fmt`` and ``options`` pass through to the
+    connector of a search index.
+    """
+    writer = indexed_alerts(messages).writeStream.format(fmt).outputMode("append").options(**(options or {}))
+    if fmt == "parquet":
+        writer = writer.partitionBy("alert_date")
+    return writer.option("checkpointLocation", checkpoint).trigger(**(trigger or {"availableNow": True})).start(target)
+
+
 def start_console(stream: DataFrame, rows: int = 20):
     """Print each micro-batch of a streaming DataFrame to the console, for debugging."""
     return (

@@ -129,6 +129,15 @@ def kafka_stream(spark: SparkSession, servers: str, prefix: str,
     return reader.load().select(*RECORD_COLUMNS)
 
 
+ALERT_SCHEMA = "topic STRING, key BINARY, value BINARY"
+
+
+def alert_stream(spark: SparkSession, servers: str, topic: str = ALERT_TOPIC, **options: str) -> DataFrame:
+    """The alert topic itself as a stream, from its first message on unless ``startingOffsets`` says otherwise."""
+    reader = spark.readStream.format("kafka").option("startingOffsets", "earliest").options(**options)
+    return reader.option("kafka.bootstrap.servers", servers).option("subscribe", topic).load().select("topic", "key", "value")
+
+
 def file_stream(spark: SparkSession, path: str, prefix: str | None = None,
                 max_files_per_trigger: int | None = None,
                 alert_topic: str = ALERT_TOPIC) -> DataFrame:

@@ -17,16 +17,16 @@ from pyspark.sql import functions as F
 
 from metricwatch.operators.baselines import attach_current_level, current_levels
 from metricwatch.operators.parsing import parse_cpu_samples, parse_metric_samples
-from metricwatch.plans.detectors import BYTES, CPU, PACKETS, SampleShape
+from metricwatch.plans.detectors import BYTES, CPU, PACKETS, SampleShape, packet_alerts
 from metricwatch.plans.jobs import records, table_path
 from metricwatch.settings import CPU_THRESHOLD, GENERIC_THRESHOLD, fresh_folder
-from metricwatch.sinks.alerts import FolderAlertSink
-from metricwatch.sinks.archive import start_archive
+from metricwatch.sinks.alerts import INDEXED_ALERT, FolderAlertSink, publish_alerts, start_alert_index
+from metricwatch.sinks.archive import RECORD_KEY, read_archive, start_archive
 from metricwatch.sinks.files import write_once
 from metricwatch.sources.baselines import read_interface_baselines
 from metricwatch.functions.times import utc_date
-from metricwatch.sources.records import check_prefix
-from metricwatch.streaming.replay import daily_stream, stage_days
+from metricwatch.sources.records import ALERT_SCHEMA, check_prefix
+from metricwatch.streaming.replay import daily_stream, record_days, stage_days
 from metricwatch.streaming.running import RunningDetector, start_detector
 from metricwatch.streaming.window_state import WindowOutlierDetector, start_window_detector
 
@@ -203,6 +203,24 @@ def stream_row_capture(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.table(table)
 
 
+def stream_row_capture_restart(spark: SparkSession, data_dir: str, stop_after: dt.date = dt.date(2025, 6, 4)) -> DataFrame:
+    """Typed packet samples captured by two runs of one stream, with the ``run`` that wrote each.
+
+    The first run ends with the records appended on ``stop_after``. Later ones arrive
+    while the capture is down; the second run takes them up from the checkpoint.
+    """
+    folder = fresh_folder(spark, "capture-runs")
+    table = "captured_in_runs_" + folder.rsplit("-", 1)[-1]
+    arriving, slots = records(spark, data_dir), spark.sparkContext.defaultParallelism
+    days = record_days(arriving)
+    for run, part in enumerate(([d for d in days if d <= stop_after], [d for d in days if d > stop_after]), 1):
+        stage_days(arriving, f"{folder}/records", part, slots)
+        stream = daily_stream(spark, f"{folder}/records", files_per_day=slots)
+        rows = packet_parser()(stream).select(F.lit(run).alias("run"), "*")
+        capture_samples(rows, lambda parsed: parsed, table, f"{folder}/samples", f"{folder}/checkpoint").awaitTermination()
+    return spark.table(table)
+
+
 class BaselineRefresher:
     """Per micro-batch: re-read the baseline edits and enrich the batch with current levels.
 
@@ -253,8 +271,40 @@ def raw_topic_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = ["metric_records", "cpu_records", "plugin_records"]
     stream = replay(spark, data_dir, tables)
     start_archive(stream, f"{run}/archive", f"{run}/checkpoint").awaitTermination()
-    archived = spark.read.parquet(f"{run}/archive")
-    return archived.select("topic", "partition", "offset", "timestamp", "key", "value", "date")
+    return read_archive(spark, f"{run}/archive")
+
+
+def alert_serving_view(spark: SparkSession, data_dir: str, batch_run: dt.date = dt.date(2025, 6, 8)) -> DataFrame:
+    """All packet alerts as known now: the batch layer's up to its last run, the stream's since.
+
+    The batch layer is computed anew from the archive of all records, which has each
+    once, over those appended before the UTC day ``batch_run``. It replaces what the
+    streaming detector said about them; of the stream, only later days are shown.
+    """
+    run = fresh_folder(spark, "serving")
+    start_archive(replay(spark, data_dir, ["metric_records"]), f"{run}/archive", f"{run}/checkpoint").awaitTermination()
+    master = read_archive(spark, f"{run}/archive").where(F.col("date") < F.lit(batch_run))
+    batch = packet_alerts(packet_parser()(master)).withColumn("layer", F.lit("batch"))
+    speed = packet_outlier_stream(spark, data_dir).where(F.col("batch_day") >= F.lit(batch_run))
+    speed = speed.dropDuplicates(RECORD_KEY).withColumn("layer", F.lit("speed"))
+    shown = ["layer", *RECORD_KEY, "event_time", "pkts", "interface", "score", "value"]
+    return batch.select(*shown).unionByName(speed.select(*shown))
+
+
+def live_alert_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Packet and CPU alerts in the queryable store, which follows the alert topic as it grows day by day.
+
+    The index is stopped halfway and goes on from its checkpoint.
+    """
+    run = fresh_folder(spark, "live-index")
+    alerts = combined_detectors_stream(spark, data_dir)
+    days = sorted(row[0] for row in alerts.select("batch_day").distinct().collect() if row[0]) or [None]
+    for number, day in enumerate(days, 1):
+        publish_alerts(alerts.where(F.col("batch_day").eqNullSafe(F.lit(day).cast("date"))), f"{run}/topic")
+        if number in (len(days) // 2, len(days)):
+            topic = spark.readStream.schema(ALERT_SCHEMA).parquet(f"{run}/topic")
+            start_alert_index(topic, f"{run}/store", f"{run}/checkpoint").awaitTermination()
+    return spark.read.schema(INDEXED_ALERT).parquet(f"{run}/store")
 
 
 CPU_WINDOW_COLUMNS = ["topic", "partition", "offset", "created_at", "usage", "source_computer"]

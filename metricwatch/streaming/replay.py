@@ -57,10 +57,13 @@ def stage_days(records: DataFrame, folder: str, days: list[dt.date] | None = Non
     dated = records.select(*RECORD_COLUMNS).withColumn("day", utc_date(F.col("timestamp")))
     share = F.pmod(F.xxhash64("topic", "partition", "offset"), F.lit(files_per_day))
     dated.repartition("day", share).write.partitionBy("day").parquet(by_day)
-    partitioned = spark.read.parquet(by_day)
+    partitioned = spark.read.schema(dated.schema).parquet(by_day)
     if days is None:
         days = sorted(r["day"] for r in partitioned.select("day").distinct().collect() if r["day"] is not None)
     expected = _file_count(spark, folder)
+    if not days and not expected:
+        # One empty batch, so that a replay of no records still has all its outputs.
+        spark.createDataFrame([], RECORD_SCHEMA).coalesce(1).write.parquet(folder)
     for day in days:
         one_day = partitioned.where(F.col("day") == F.lit(day)).select(*RECORD_COLUMNS)
         one_day.repartition(files_per_day).write.mode("append").parquet(folder)

@@ -46,7 +46,7 @@ from metricwatch.operators.medians import (
     middle_values,
     value_histogram,
 )
-from metricwatch.operators.scoring import attach_stats, modified_z
+from metricwatch.operators.scoring import attach_stats, filter_score, with_deviation, with_score
 from metricwatch.plans.detectors import SampleShape
 from metricwatch.sinks.files import write_once
 
@@ -162,6 +162,7 @@ class RunningDetector:
             F.lit(batch_day).cast("date").alias("batch_day"),
             *keys,
             F.col("samples").cast("bigint").alias("samples"),
+            F.col("median").alias("exact_median"),
             F.col("median").cast("double").alias("median"),
             F.col("mad").cast("double").alias("mad"),
         )
@@ -173,12 +174,10 @@ class RunningDetector:
         if self.after_state is not None:
             self.after_state(batch_id, batch_day)
 
-        scored = attach_stats(samples, stats.select(*keys, "median", "mad"), keys)
-        scored = scored.withColumn(
-            "deviation", F.abs(F.col(metric).cast("double") - F.col("median"))
-        ).withColumn("score", modified_z(F.col(metric), F.col("median"), F.col("mad")))
+        scored = attach_stats(samples, stats.select(*keys, "exact_median", "median", "mad"), keys)
+        scored = with_score(with_deviation(scored, metric, "exact_median"), metric, "exact_median").drop("exact_median")
         alerts = (
-            scored.where(F.col("score") >= F.lit(self.threshold))
+            filter_score(scored, self.threshold)
             .withColumn("value", self.shape.message())
             .withColumn("batch_day", F.lit(batch_day).cast("date"))
         )
