@@ -201,7 +201,9 @@ def surrogate(key: bytes, kind: str, value: str, attempt: int = 0) -> str:
     """A made-up canonical value of the same kind; another one for each attempt."""
     drawn = _numbers(key, kind, value, attempt)
     if kind == "email":
-        return f"{_same_shape(value.partition('@')[0], drawn)}@{_same_shape(value.partition('@')[2].split('.')[0], drawn)}.example"
+        # Short addresses have few surrogates of their length, so more letters come after each few collisions.
+        name, _, host = value.partition("@")
+        return f"{_same_shape(name + 'a' * (attempt // 4), drawn)}@{_same_shape(host.split('.')[0], drawn)}.example"
     if kind == "address":
         return ".".join(str(1 + next(drawn) % 254) for _ in range(4))
     if kind == "secret":
@@ -210,8 +212,9 @@ def surrogate(key: bytes, kind: str, value: str, attempt: int = 0) -> str:
         head = re.match("[a-z]{2,6}[_-]", value)[0]
         return head + _same_shape(value[len(head) :], drawn)
     if kind in ("card", "phone", "ssn"):
-        # A phone number keeps its first digit, the beginning of its country or area code.
-        digits = value[: kind == "phone"] + "".join(str(next(drawn) % 10) for _ in value[kind == "phone" :])
+        # A phone number keeps its first digit, the beginning of its country or area code, while there are free ones.
+        kept = int(kind == "phone" and attempt < 8)
+        digits = value[:kept] + "".join(str(next(drawn) % 10) for _ in value[kept:])
         if kind == "card" and _luhn(value) == 0:
             digits = next(d for d in (digits[:-1] + str(last) for last in range(10)) if _luhn(d) == 0)
         return digits

@@ -9,6 +9,7 @@ import pytest
 from metricwatch.llm.collocations import collocations
 from metricwatch.llm.mixing import mix_sources
 from metricwatch.llm.spelling import INDEX_WORDS, near_pairs, spelling_variants
+from metricwatch.llm.surrogates import draw_surrogates
 
 COMMON = ["river", "bank", "old", "Stone", "bridge", "of", "the", "crème", "über"]
 
@@ -110,6 +111,13 @@ def test_spelling_variants_lead_to_the_most_common_form(spark, docs):
     assert spelling_variants(docs.where("doc_id < 0")).count() == 0
 
 
+def test_short_addresses_never_run_out_of_surrogates(spark):
+    # Two letters that may change have 676 surrogates of the same length.
+    values = spark.range(1000).selectExpr("'email' AS kind", "concat('a@b.x', id, '.org') AS value")
+    made = [row["made"] for row in draw_surrogates(values, b"key").collect()]
+    assert len(set(made)) == len(made) == 1000
+
+
 def plain_targets(sizes, shares, repeats=3):
     targets, free, left = {}, set(sizes), sum(sizes.values())
     while free:
