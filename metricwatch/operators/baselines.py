@@ -8,11 +8,20 @@ fall back to a shuffle join otherwise.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from metricwatch.functions.times import utc_date
+from metricwatch.operators.medians import exact_median
+from metricwatch.settings import histogram_store
+
 PLUGINS = ["cpu", "ram", "disk"]
 
+# Samples that a day must have of an interface before its level is renewed from them.
+LEAST_SAMPLES = 10
+
 
 def trim_space(c: Column) -> Column:
     """Remove surrounding white space (spaces, tabs, line breaks); case is kept."""
@@ -103,3 +112,18 @@ def attach_host_level(samples: DataFrame, levels: DataFrame) -> DataFrame:
     on = (F.col("interface") == F.col("_name")) & (F.col("plugin") == F.col("_plugin"))
     joined = samples.join(agreed, on, "left").drop("_name", "_plugin")
     return joined.withColumn("excess", F.try_subtract(F.col("values").cast("bigint"), F.col("base").cast("bigint")))
+
+
+def renewed_levels(samples: DataFrame, current: DataFrame, day: dt.date, least: int = LEAST_SAMPLES) -> DataFrame:
+    """``name, base``: the median packet count of the UTC ``day``, or the current level.
+
+    The median is rounded to a whole number, halves up. Interfaces with fewer than
+    ``least`` samples, or a median beyond 32 bits, keep the level that ``current``
+    (``name, base``, one row per name) has for them.
+    """
+    recent = samples.where(F.col("pkts").isNotNull() & (utc_date(F.col("event_time")) == F.lit(day)))
+    named = recent.withColumn("name", trim_space(F.col("interface"))).where("name != ''")
+    medians = exact_median(named, "pkts", ["name"], histogram_store(samples.sparkSession), exact=True)
+    level = F.floor(F.col("median") + F.expr("0.5BD")).try_cast("int")
+    new = medians.where(F.col("samples") >= least).select("name", level.alias("new")).where("new is not null")
+    return current.join(new, "name", "full").select("name", F.coalesce("new", "base").alias("base"))

@@ -73,3 +73,27 @@ def alert_summary(alerts: DataFrame, source: str, time: str, metric: str) -> Dat
         F.max(time).alias("last_event"),
         F.count(F.when(F.col(metric) > F.col("median"), 1)).alias("spikes"),
     )
+
+
+def reconcile_alerts(stream: DataFrame, batch: DataFrame) -> DataFrame:
+    """One row per record that alerts in a stream's or a batch run's alerts, with a ``verdict``.
+
+    ``confirmed`` records alert in both, ``withdrawn`` ones in the stream only and
+    ``missed`` ones in the batch run only. Both sides have the record's coordinates,
+    its columns and a ``score``; exact copies of a record are one.
+    """
+    record = ["topic", "partition", "offset"]
+    sides = [
+        alerts.dropDuplicates(record).select(*record, F.struct(*[c for c in alerts.columns if c not in record]).alias(name))
+        for alerts, name in ((stream, "stream"), (batch, "batch"))
+    ]
+    both = sides[0].join(sides[1], record, "full")
+    verdict = F.when(F.col("batch").isNull(), "withdrawn").when(F.col("stream").isNull(), "missed").otherwise("confirmed")
+    either = F.coalesce("stream", "batch")
+    return both.select(
+        *record,
+        *[either[c].alias(c) for c in ("batch_day", "event_time", "pkts", "interface")],
+        verdict.alias("verdict"),
+        F.col("stream.score").alias("stream_score"),
+        F.col("batch.score").alias("batch_score"),
+    )

@@ -52,11 +52,13 @@ class FolderAlertSink:
 
     Each batch's folder is written once (see :func:`write_once`): a retried
     or replayed batch finds its committed folder and adds nothing, which
-    makes the sink exactly-once under retries and restarts.
+    makes the sink exactly-once under retries and restarts. With ``topic_path``
+    each batch's messages are also appended there as records of the alert topic.
     """
 
     path: str
     columns: list[str] | None = None
+    topic_path: str | None = None
 
     def batch_path(self, batch_id: int) -> str:
         return f"{self.path}/batch_id={batch_id}"
@@ -67,6 +69,9 @@ class FolderAlertSink:
             frame.write.mode("append").parquet(self.path)
         else:
             write_once(frame, self.batch_path(batch_id))
+            if self.topic_path:
+                written = frame.sparkSession.read.schema(frame.schema).parquet(self.batch_path(batch_id))
+                write_once(alert_records(written), f"{self.topic_path}/batch_id={batch_id}")
 
 
 def publish_alerts(alerts: DataFrame, path: str, topic: str = ALERT_TOPIC) -> None:

@@ -17,6 +17,9 @@ WIDE_CSV_SCHEMA = T.StructType(
      for c in HOST_LEVEL_COLUMNS]
 )
 
+# Every field is quoted and inner quotes are doubled, so a name may hold any character.
+CSV_QUOTING = {"escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+
 
 def read_interface_baselines(spark: SparkSession, path: str) -> DataFrame:
     """Edits of the per-interface expected level: ``name, base, edited_at``."""
@@ -35,14 +38,19 @@ def read_baseline_csv(spark: SparkSession, path: str, wide: bool = False) -> Dat
     """A headed CSV of expected levels, read by position with an explicit schema.
 
     The header is skipped rather than trusted, so padded or trailing-comma
-    headers do not create spurious columns.
+    headers do not create spurious columns. Quoted names may span lines.
     """
     schema = WIDE_CSV_SCHEMA if wide else NARROW_CSV_SCHEMA
     return (
         spark.read.schema(schema)
         .option("header", True)
         .option("enforceSchema", True)
-        .option("ignoreLeadingWhiteSpace", False)
+        .options(multiLine=True, **CSV_QUOTING)
         .csv(path)
         .where(F.col("name").isNotNull())
     )
+
+
+def write_baseline_csv(levels: DataFrame, path: str) -> None:
+    """Write ``name, base`` as headed comma-separated files that :func:`read_baseline_csv` reads."""
+    levels.select("name", "base").write.options(header=True, quoteAll=True, **CSV_QUOTING).csv(path)

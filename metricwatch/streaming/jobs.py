@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from metricwatch.operators.baselines import attach_current_level, current_levels
+from metricwatch.operators.quality import reconcile_alerts
 from metricwatch.operators.parsing import parse_cpu_samples, parse_metric_samples
 from metricwatch.plans.detectors import BYTES, CPU, PACKETS, SampleShape, packet_alerts
 from metricwatch.plans.jobs import records, table_path
@@ -28,6 +29,7 @@ from metricwatch.functions.times import utc_date
 from metricwatch.sources.records import ALERT_SCHEMA, check_prefix
 from metricwatch.streaming.replay import daily_stream, record_days, stage_days
 from metricwatch.streaming.running import RunningDetector, start_detector
+from metricwatch.streaming.sketched import SketchedDetector
 from metricwatch.streaming.window_state import WindowOutlierDetector, start_window_detector
 
 
@@ -67,7 +69,7 @@ def run_detector(spark: SparkSession, data_dir: str, table: str, parse, shape: S
     run = fresh_folder(spark, "detector")
     detector = RunningDetector(
         parse=parse, shape=shape, threshold=threshold, state_dir=f"{run}/checkpoint/state",
-        sink=FolderAlertSink(f"{run}/alerts"), keys=keys, mad_mode=mad_mode,
+        sink=FolderAlertSink(f"{run}/alerts", topic_path=f"{run}/alert-topic"), keys=keys, mad_mode=mad_mode,
         snapshot=snapshot, console=console, after_state=after_state,
         alert_columns=columns or alert_columns(shape),
     )
@@ -92,6 +94,20 @@ def packet_outlier_stream_exact(spark: SparkSession, data_dir: str) -> DataFrame
     return packet_outlier_stream(spark, data_dir, mad_mode="exact")
 
 
+def approx_outlier_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Streaming packet detector on an approximate running median and MAD, with state of bounded size."""
+    run = fresh_folder(spark, "sketched-detector")
+    columns = ["batch_day", "topic", "partition", "offset", "event_time", "pkts", "interface",
+               "median_used", "mad_used", "score", "value"]
+    detector = SketchedDetector(
+        parse=packet_parser(), shape=PACKETS, threshold=GENERIC_THRESHOLD, state_dir=f"{run}/checkpoint/state",
+        sink=FolderAlertSink(f"{run}/alerts", topic_path=f"{run}/alert-topic"), alert_columns=columns,
+    )
+    stream = replay(spark, data_dir, ["metric_records"])
+    start_detector(stream, detector, f"{run}/checkpoint/offsets").awaitTermination()
+    return _alerts(spark, f"{run}/alerts", columns)
+
+
 def byte_outlier_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Streaming detector on received bytes (prefix ``ifbytes``, field ``rx-bytes``)."""
     _, folder = run_detector(spark, data_dir, "metric_records", packet_parser("ifbytes", "rx-bytes"),
@@ -291,6 +307,14 @@ def alert_serving_view(spark: SparkSession, data_dir: str, batch_run: dt.date =
     return batch.select(*shown).unionByName(speed.select(*shown))
 
 
+def alert_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records that alert in the stream, in a batch run over the same records, or in both, with the verdict."""
+    shown = [*RECORD_KEY, "batch_day", "event_time", "pkts", "interface", "score"]
+    samples = parse_metric_samples(records(spark, data_dir), keep=["timestamp"])
+    batch = packet_alerts(samples).withColumn("batch_day", utc_date(F.col("timestamp")))
+    return reconcile_alerts(packet_outlier_stream(spark, data_dir).select(*shown), batch.select(*shown))
+
+
 def live_alert_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Packet and CPU alerts in the queryable store, which follows the alert topic as it grows day by day.
 

@@ -200,7 +200,7 @@ def _batch_deviations(samples: DataFrame, medians: DataFrame, metric: str,
     )
 
 
-def start_detector(stream: DataFrame, detector: RunningDetector, checkpoint: str,
+def start_detector(stream: DataFrame, detector, checkpoint: str,
                    trigger: dict | None = None, name: str | None = None) -> StreamingQuery:
     """Start the detector on a stream of raw records.
 

@@ -17,12 +17,12 @@ the rows of a window, keeps them as stored state instead (see
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from contextlib import contextmanager
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -61,10 +61,9 @@ def windowed_counts(samples: DataFrame, time: str, size: str = "5 minutes",
     )
 
 
-def windowed_medians(samples: DataFrame, time: str, value: str, keys: Sequence[str],
-                     size: str = "2 minutes", slide: str | None = "1 minute",
-                     lateness: str = WINDOW_LATENESS) -> DataFrame:
-    """Streaming exact median per source and sliding window.
+def _windowed_values(samples: DataFrame, time: str, value: str, keys: Sequence[str], size: str,
+                     slide: str | None, lateness: str, name: str, summary: Callable[[Column], Column]) -> DataFrame:
+    """Streaming ``summary`` of the values per source and sliding window, with their number.
 
     Every row with an event time moves the watermark, also one without a
     value or source. Such rows are left out inside the aggregates: a filter
@@ -72,14 +71,29 @@ def windowed_medians(samples: DataFrame, time: str, value: str, keys: Sequence[s
     """
     timed = samples.where(F.col(time).isNotNull()).withWatermark(time, lateness)
     usable = F.when(reduce(and_, [F.col(key).isNotNull() for key in keys], F.lit(True)), F.col(value))
-    medians = timed.groupBy(*keys, _window(time, size, slide).alias("w")).agg(
+    found = timed.groupBy(*keys, _window(time, size, slide).alias("w")).agg(
         F.count(usable).alias("samples"),
-        F.median(usable).alias("median"),
+        summary(usable).cast("double").alias(name),
     ).where("samples > 0")
-    return medians.select(
-        *keys, F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
-        "samples", F.col("median").cast("double").alias("median"),
-    )
+    return found.select(*keys, F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "samples", name)
+
+
+def windowed_medians(samples: DataFrame, time: str, value: str, keys: Sequence[str],
+                     size: str = "2 minutes", slide: str | None = "1 minute",
+                     lateness: str = WINDOW_LATENESS) -> DataFrame:
+    """Streaming exact median per source and sliding window."""
+    return _windowed_values(samples, time, value, keys, size, slide, lateness, "median", F.median)
+
+
+def windowed_stddevs(samples: DataFrame, time: str, value: str, keys: Sequence[str],
+                     size: str = "2 minutes", slide: str | None = "1 minute",
+                     lateness: str = WINDOW_LATENESS) -> DataFrame:
+    """Streaming sample standard deviation per source and sliding window, NULL for one sample.
+
+    State is three numbers for each open window. How much the closed windows of
+    a source differ is then a plain aggregate over what this appended.
+    """
+    return _windowed_values(samples, time, value, keys, size, slide, lateness, "stddev", F.stddev_samp)
 
 
 def start_append(result: DataFrame, target: str, checkpoint: str,
