@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterable, Iterator
 from typing import NamedTuple
 
@@ -12,7 +13,8 @@ from pyspark.sql import functions as F
 
 from metricwatch.llm.words import scramble, text_slices, texts_of
 
-SAMPLE_RANGE = 1_000_000
+# Hashes of ids are compared with a share of this range; it is wide enough for any number of labels.
+SAMPLE_RANGE = 1 << 62
 
 
 class SparseRows(NamedTuple):
@@ -55,21 +57,36 @@ def terms_of_sample(sample: pa.Table, terms: Callable[[list[bytes]], SparseRows]
     return SparseRows(np.concatenate([p.terms for p in parts]), np.concatenate([p.values for p in parts]), offsets)
 
 
-def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, max_rows: int) -> DataFrame:
+def label_shares(negative: int, positive: int, most: int) -> tuple[float, float]:
+    """Shares of the rows of label 0 and 1 to take for ``most`` in all: a rare label gets up to half of them."""
+    fewer = min(negative, positive, most // 2)
+    rows = (fewer, most - fewer) if negative <= positive else (most - fewer, fewer)
+    return tuple(min(1.0, taken / count) if count else 1.0 for taken, count in zip(rows, (negative, positive)))
+
+
+def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, max_rows: int) -> tuple[DataFrame, float]:
     """``labelled_id``, ``text`` and ``label`` of about ``max_rows`` labelled documents at most.
 
     ``labels`` has a unique ``doc_id`` and the 0/1 column ``label``; rows
     without a label are left out. Which documents are taken depends on their
     ids alone. The bound keeps the broadcast list of ids small.
+
+    In a large table a rare label is taken more often than the other. The second
+    value is how much that raises the log-odds of label 1; a model learned from the
+    sample has it subtracted from its constant. It is 0 where all rows are taken.
     """
     known = labels.where(F.col(label).isNotNull()).select(
         F.col("doc_id").cast("long").alias("labelled_id"), F.col(label).cast("double").alias("label")
     )
-    share = min(1.0, max_rows / max(known.count(), 1))
-    taken = known.where(F.pmod(F.xxhash64("labelled_id"), F.lit(SAMPLE_RANGE)) < int(share * SAMPLE_RANGE))
-    return docs.join(F.broadcast(taken), F.col("doc_id") == F.col("labelled_id")).select(
+    positive = F.col("label") > 0
+    counts = known.agg(F.count(F.when(~positive, 1)), F.count(F.when(positive, 1))).first()
+    shares = label_shares(*counts, max_rows)
+    bounds = [F.lit(int(share * SAMPLE_RANGE)) for share in shares]
+    taken = known.where(F.pmod(F.xxhash64("labelled_id"), F.lit(SAMPLE_RANGE)) < F.when(positive, bounds[1]).otherwise(bounds[0]))
+    sample = docs.join(F.broadcast(taken), F.col("doc_id") == F.col("labelled_id")).select(
         taken["labelled_id"], docs["text"], taken["label"]
     )
+    return sample, math.log(shares[1] / shares[0])
 
 
 def learn_in_one_task(sample: DataFrame, learn: Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]) -> bytes:

@@ -86,8 +86,10 @@ def fit_quality(docs: DataFrame, labels: DataFrame, label: str = "quality", max_
     One task reads the sample in a fixed order, so equal tables give equal
     weights. Without any labelled document all weights are 0.
     """
-    sample = labelled_sample(docs, labels, label, max_rows)
-    return np.frombuffer(learn_in_one_task(sample, _learn_batches), np.float32)
+    sample, surplus = labelled_sample(docs, labels, label, max_rows)
+    weights = np.frombuffer(learn_in_one_task(sample, _learn_batches), np.float32).copy()
+    weights[-1] -= surplus
+    return weights
 
 
 def with_quality(docs: DataFrame, weights: np.ndarray) -> DataFrame:

@@ -25,10 +25,9 @@ FACTORS = 4
 # Documents to learn from, at most; they are read by one task.
 MAX_TRAINING_ROWS = 10_000
 
-# Terms that the machine weighs: those that tell the labels apart best, by the
-# chi-squared statistic, and only where chance is unlikely (one in a hundred).
-MAX_TERMS = 1000
-LEAST_CHI_SQUARED = 6.6
+# A term is weighed if it goes with the label more than chance would have it in one of a
+# thousand cases (chi-squared statistic), and stands in a few rows at least.
+LEAST_CHI_SQUARED = 10.8
 LEAST_ROWS = 3
 
 # Bytes of a word's beginning that serve as a term of their own, for inflected forms.
@@ -53,16 +52,29 @@ def terms(texts: list[bytes]) -> SparseRows:
     return count_terms(hashes, np.concatenate([owners, owners]), len(texts), BITS)
 
 
+def associations(rows: SparseRows, labels: np.ndarray, among: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """How surely each term slot goes with the label ``among`` some rows (chi-squared), and whether with label 1."""
+    count, positive = max(among.sum(), 1), labels[among].sum()
+    lengths = np.diff(rows.offsets)
+    seen = np.bincount(rows.terms, np.repeat(among, lengths), minlength=1 << BITS)
+    seen_positive = np.bincount(rows.terms, np.repeat(labels * among, lengths), minlength=1 << BITS)
+    expected = seen * positive / count
+    spread = np.maximum(expected * (1 - positive / count) * (1 - seen / count), 1e-9)
+    return np.where(seen >= LEAST_ROWS, (seen_positive - expected) ** 2 / spread, 0), seen_positive > expected
+
+
 def telling_slots(rows: SparseRows, labels: np.ndarray) -> np.ndarray:
-    """The term slots whose presence goes with the label."""
-    count, positive = len(labels), labels.sum()
-    seen = np.bincount(rows.terms, minlength=1 << BITS)
-    seen_positive = np.bincount(rows.terms, np.repeat(labels, np.diff(rows.offsets)), minlength=1 << BITS)
-    expected = seen * positive / max(count, 1)
-    spread = np.maximum(expected * (1 - positive / max(count, 1)) * (1 - seen / max(count, 1)), 1e-9)
-    statistic = np.where(seen >= LEAST_ROWS, (seen_positive - expected) ** 2 / spread, 0)
-    best = np.argsort(-statistic, kind="stable")[:MAX_TERMS]
-    return np.sort(best[statistic[best] >= LEAST_CHI_SQUARED])
+    """The term slots that tell the labels apart, by themselves or beside another term.
+
+    A group's name may be no commoner in toxic texts than in others, and still make
+    the difference beside an insult. So terms are also judged among only those rows
+    that hold a term of label 1.
+    """
+    alone, toxic = associations(rows, labels, np.ones(len(labels), bool))
+    telling = alone >= LEAST_CHI_SQUARED
+    suspect = rows.sums((telling & toxic)[rows.terms].astype(float)) > 0
+    beside, _ = associations(rows, labels, suspect)
+    return np.flatnonzero(telling | (beside >= LEAST_CHI_SQUARED))
 
 
 def only(rows: SparseRows, slots: np.ndarray) -> SparseRows:
@@ -126,8 +138,9 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, label: str = "toxic", max_r
     One task reads the sample in a fixed order, so equal tables give equal
     machines. Without any labelled document every score is one half.
     """
-    sample = labelled_sample(docs, labels, label, max_rows)
-    return pickle.loads(learn_in_one_task(sample, _learn_batches))
+    sample, surplus = labelled_sample(docs, labels, label, max_rows)
+    machine = pickle.loads(learn_in_one_task(sample, _learn_batches))
+    return machine._replace(constant=machine.constant - surplus)
 
 
 def with_toxicity(docs: DataFrame, machine: Machine) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from metricwatch.llm import language, quality, toxicity
 from metricwatch.llm.benchmark_overlap import benchmark_overlap, hit_words, without_benchmark
-from metricwatch.llm.hashed_terms import read_sample
+from metricwatch.llm.hashed_terms import label_shares, labelled_sample, read_sample
 from metricwatch.llm.main_text import extract_main_text, main_text
 from metricwatch.llm.near_duplicates import near_duplicate_groups, without_near_duplicates
 from metricwatch.llm.neighbours import nearest_neighbours
@@ -139,6 +139,37 @@ def test_classifiers_on_held_out_rows(spark, docs, nothing):
     assert toxicity.without_toxic(docs, toxicity.fit_toxicity(docs, known), 2.0).columns == docs.columns
 
 
+def test_insults_that_count_beside_a_group_only():
+    """Made-up rows: a group's name is no commoner in toxic rows, but turns a mild word into an insult."""
+
+    def rows(seed, count):
+        chance = np.random.default_rng(seed)
+        texts, labels, pairs = [], [], []
+        for place in chance.random(count).tolist():
+            mild, group, slur = place < 0.16, 0.06 <= place < 0.085 or place > 0.16 and chance.random() < 0.32, place < 0.06
+            marks = ["slur"] * slur + ["mild"] * (mild and not slur) + ["group"] * group
+            texts.append(" ".join([*chance.choice(WORDS, 30), *marks]).encode())
+            labels.append(float(place < 0.085))
+            pairs.append(0.06 <= place < 0.085)
+        return toxicity.terms(texts), np.array(labels), np.array(pairs), np.array([b"group" in text for text in texts])
+
+    learned, labels, _, grouped = rows(1, 6000)
+    assert labels[grouped].mean() < 1.2 * labels.mean()
+    held_out, truth, pairs, _ = rows(2, 3000)
+    found = toxicity.scores(held_out, toxicity.learn(learned, labels)) >= 0.5
+    assert found[pairs].mean() > 0.9 and (found == truth).mean() > 0.98
+
+
+def test_rare_labels_are_learned_from_large_tables(spark):
+    assert label_shares(0, 0, 100) == (1, 1) and label_shares(30, 40, 100) == (1, 1)
+    assert label_shares(10**12, 10, 100) == (90 / 10**12, 1) and label_shares(400, 10**6, 100) == (1 / 8, 50 / 10**6)
+    labels = spark.range(20_000).selectExpr("id as doc_id", "if(id < 40, 1, 0) as toxic")
+    docs = spark.range(20_000).selectExpr("id as doc_id", "'text' as text")
+    sample, surplus = labelled_sample(docs, labels, "toxic", 400)
+    counts = {row["label"]: row["count"] for row in sample.groupBy("label").count().collect()}
+    assert counts[1.0] == 40 and 280 < counts[0.0] < 440 and abs(surplus - np.log(19_960 / 360)) < 1e-9
+
+
 def test_languages_and_spans(spark):
     english, german = "the cat and the dog were there with this thing", "der hund und die katze sind nicht auf dem dach"
     greek = "η γάτα και ο σκύλος είναι στο σπίτι"
