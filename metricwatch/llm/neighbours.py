@@ -1,18 +1,19 @@
-"""Approximate nearest neighbours by cosine over a neighbour graph.
+"""Nearest neighbours by cosine over an index of cells, none of them missed.
 
-The graph is built by NN-descent: every vector starts with neighbours from
-small random blocks, and then the neighbours of each vector's neighbours are
-compared with one another, round after round, because a neighbour's neighbour
-is likely to be a neighbour too. Queries walk the graph greedily from their
-starting points towards ever closer vectors.
+The index divides the vectors into cells around centres, which are fitted on a
+bounded sample. The sample also tells how close a query's neighbours are at
+least. A query is compared with all vectors of each cell that could hold a
+closer one, by the angles between query, centre and the cell's outermost
+vector: few cells where vectors form groups, all of them where they do not.
 
-Within the search, vectors are unit vectors of one byte for each component;
-the results are scored on the original vectors in double precision.
+Within the search, vectors are unit vectors; the results are scored on the
+original vectors. Both are in double precision.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -21,178 +22,158 @@ from pyspark.sql import functions as F
 
 from metricwatch.llm.storage import stored
 
-# Neighbours kept for each vector, size of the first blocks, and how many
-# different divisions into blocks are made.
-DEGREE = 30
-BLOCK = 512
-DIVISIONS = 12
+# Bytes of vectors in the sample, in a part of a cell, and of queries that meet a part at once.
+SAMPLE_BYTES = 8 << 20
+PART_BYTES = 16 << 20
+QUERY_BYTES = 32 << 20
 
-# The descent ends when a round brings vectors and neighbours closer by less than this share.
-LEAST_GAIN = 0.004
-MOST_ROUNDS = 10
+# Passes that move the centres to the middle of their cells.
+PASSES = 8
 
-# Vectors held while a query searches, and how many of them it goes on from at each hop.
-BEAM = 160
-EXPANDED = 40
-HOPS = 7
+# Products of a query and a vector that are looked at together.
+PRODUCTS = 1 << 21
 
-_EDGES = "a long, b long, closeness float"
+# Candidates kept besides those asked for: the scores of the last ones may differ by rounding.
+SPARE = 8
 
+# Allowance for rounding in cosines, and the decimals up to which they count as equal.
+SLACK = 1e-7
+DECIMALS = 13
 
-def whole_partition(work: Callable[[pa.Table], pa.Table]) -> Callable:
-    """Apply ``work`` to all rows of a partition together; partitions have a bounded share of the keys."""
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        batches = list(batches)
-        if batches:
-            yield from work(pa.Table.from_batches(batches).combine_chunks()).to_batches()
-
-    return run
-
-
-def _matrix(column: pa.ChunkedArray) -> np.ndarray:
-    """Rows of a binary column of one-byte components as a float matrix."""
-    return np.stack([np.frombuffer(x, np.int8) for x in column.to_pylist()]).astype(np.float32) / 127
+class Cells(NamedTuple):
+    """Centres of the cells, the angle to each one's outermost vector, and each one's parts.
 
+    The parts of cell ``i`` are ``first[i]`` to ``first[i + 1] - 1``; an empty cell has none.
+    """
 
-def _edges(a: np.ndarray, b: np.ndarray, closeness: np.ndarray) -> pa.Table:
-    return pa.table({"a": a, "b": b, "closeness": closeness.astype(np.float32)})
-
-
-def _best(table: pa.Table, most: int) -> pa.Table:
-    """The closest ``most`` distinct ``b`` for each ``a``, ties to the smaller one."""
-    a, b, closeness = (table.column(c).to_numpy() for c in ("a", "b", "closeness"))
-    order = np.lexsort((-closeness, b, a))
-    a, b, closeness = a[order], b[order], closeness[order]
-    new = np.ones(len(a), bool)
-    new[1:] = (a[1:] != a[:-1]) | (b[1:] != b[:-1])
-    a, b, closeness = a[new], b[new], closeness[new]
-    order = np.lexsort((b, -closeness, a))
-    a, b, closeness = a[order], b[order], closeness[order]
-    rank = np.arange(len(a)) - np.searchsorted(a, a)
-    return _edges(a[rank < most], b[rank < most], closeness[rank < most])
-
+    centres: np.ndarray
+    reach: np.ndarray
+    first: np.ndarray
 
-def _closest_within(ids: np.ndarray, vectors: np.ndarray, most: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Edges from each vector of a small set to its closest others."""
-    near = vectors @ vectors.T
-    np.fill_diagonal(near, -2)
-    most = min(most, len(ids) - 1)
-    chosen = np.argpartition(-near, most - 1, axis=1)[:, :most]
-    return np.repeat(ids, most), ids[chosen].ravel(), np.take_along_axis(near, chosen, 1).ravel()
 
+def _matrix(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """Rows of a binary column of doubles as a matrix."""
+    return np.frombuffer(b"".join(column.to_pylist()), np.float64).reshape(len(column), -1)
 
-def _compare_groups(most: int, largest: int):
-    """Compare all vectors of each group, in chunks of ``largest`` where a group is larger."""
 
-    def work(table: pa.Table) -> pa.Table:
-        table = table.sort_by([("part", "ascending"), ("id", "ascending")])
-        parts, ids, vectors = table.column("part").to_numpy(), table.column("id").to_numpy(), _matrix(table.column("vector"))
-        edges = []
-        bounds = np.append(np.flatnonzero(np.append(True, parts[1:] != parts[:-1])), len(parts))
-        for low, high in zip(bounds[:-1], bounds[1:]):
-            for start in range(low, high, largest):
-                stop = min(start + largest, high)
-                if stop - start > 1:
-                    edges.append(_closest_within(ids[start:stop], vectors[start:stop], most))
-        if not edges:
-            return _edges(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))
-        return _best(_edges(*map(np.concatenate, zip(*edges))), 2 * most)
-
-    return whole_partition(work)
+def _unit_vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        if batch.num_rows:
+            vectors = batch.column(1).flatten().to_numpy().reshape(batch.num_rows, -1)
+            vectors = vectors / np.abs(vectors).max(axis=1, keepdims=True)
+            vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array([v.tobytes() for v in vectors], pa.binary())], ["id", "vector"])
 
 
-def _keep_best(edges: DataFrame, most: int) -> DataFrame:
-    return edges.repartition("a").mapInArrow(whole_partition(lambda table: _best(table, most)), _EDGES)
+def _centres(sample: np.ndarray, count: int) -> np.ndarray:
+    """Centres of ``count`` cells, or somewhat fewer, by spherical k-means."""
+    centres = sample[np.random.default_rng(1).permutation(len(sample))[:count]]
+    for _ in range(PASSES):
+        cell = np.argmax(sample @ centres.T, axis=1)
+        sums = np.zeros_like(centres)
+        np.add.at(sums, cell, sample)
+        length = np.linalg.norm(sums, axis=1, keepdims=True)
+        centres = np.where(length > SLACK, sums / np.maximum(length, SLACK), centres)
+    return centres
 
 
-def _blocks(division: int, count: int):
-    """Put vectors into blocks of about ``BLOCK``: by the closest of random directions, then of others."""
+def _in_cells(centres: np.ndarray):
+    """Give each vector the cell of the closest centre, and the angle to it."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            vectors = _matrix(batch.column(1))
-            random = np.random.default_rng(1000 + division)
-            signs = vectors @ random.normal(size=(vectors.shape[1], max(1, int(np.ceil(np.log2(max(2, count / BLOCK)))))))
-            part = (signs > 0) @ (1 << np.arange(signs.shape[1], dtype=np.int64))
-            yield pa.RecordBatch.from_arrays([pa.array(part), batch.column(0), batch.column(1)], ["part", "id", "vector"])
+            if batch.num_rows:
+                near = _matrix(batch.column(1)) @ centres.T
+                angle = np.arccos(np.clip(near.max(axis=1), -1, 1))
+                yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(near.argmax(axis=1)), pa.array(angle)], ["id", "vector", "cell", "angle"])
 
     return run
 
 
-def neighbour_graph(nodes: DataFrame) -> DataFrame:
-    """About the ``DEGREE`` closest other vectors of each node, as edges ``a``, ``b``, ``closeness``.
-
-    ``nodes`` has a unique ``id`` and a ``vector`` of one signed byte for each
-    component of a unit vector.
-    """
-    count = nodes.count()
-    graph = None
-    for division in range(DIVISIONS):
-        blocks = nodes.mapInArrow(_blocks(division, count), "part long, id long, vector binary")
-        found = blocks.repartition("part").mapInArrow(_compare_groups(DEGREE // 3, 4 * BLOCK), _EDGES)
-        graph = found if graph is None else graph.union(found)
-    graph = stored(_keep_best(graph, DEGREE), "graph")
-    members = nodes.select(F.col("id").alias("b"), "vector")
-    before = 0.0
-    for _ in range(MOST_ROUNDS):
-        closeness = graph.agg(F.sum("closeness")).first()[0] or 0.0
-        if closeness - before <= LEAST_GAIN * abs(closeness):
-            break
-        before = closeness
-        # A vector meets its closest neighbours and those it is one for; where
-        # very many have it as a neighbour, chance decides who meets.
-        near = graph.withColumn("rank", F.row_number().over(Window.partitionBy("a").orderBy(F.desc("closeness"), "b")))
-        near = near.where(F.col("rank") <= DEGREE // 2).select("a", "b")
-        both = near.union(near.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct()
-        crowd = both.groupBy("a").agg(F.ceil(F.count("*") / (2 * DEGREE)).alias("tables"))
-        seats = both.join(crowd, "a").select(F.xxhash64("a", F.pmod(F.xxhash64("a", "b"), "tables")).alias("part"), "b")
-        met = seats.join(members, "b").select("part", F.col("b").alias("id"), "vector")
-        found = met.repartition("part").mapInArrow(_compare_groups(DEGREE // 3, 8 * DEGREE), _EDGES)
-        graph = stored(_keep_best(graph.union(found), DEGREE), "graph")
-    return graph
-
-
-def _hop(most: int):
-    """Closeness of each query to the neighbours it can reach."""
+def _routed(cells: Cells, ids: np.ndarray, sample: np.ndarray, most: int):
+    """Send each query to all parts that can hold one of its ``most`` nearest, with the least closeness of those."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            near = np.einsum("ij,ij->i", _matrix(batch.column(2)), _matrix(batch.column(3)))
-            yield from _best(_edges(batch.column(0).to_numpy(), batch.column(1).to_numpy(), near), most).to_batches()
+        for whole in batches:
+            for start in range(0, whole.num_rows, 256):
+                batch = whole.slice(start, 256)
+                vectors = _matrix(batch.column(1))
+                least = np.full(len(vectors), -2.0)
+                if len(sample) > most:
+                    near = vectors @ sample.T
+                    near[batch.column(0).to_numpy()[:, None] == ids] = -2
+                    least = np.partition(near, -most, axis=1)[:, -most] - SLACK
+                angle = np.arccos(np.clip(vectors @ cells.centres.T, -1, 1))
+                closest = np.cos(np.maximum(angle - cells.reach, 0)) + SLACK
+                query, cell = np.nonzero((closest >= least[:, None]) & (np.diff(cells.first) > 0))
+                parts = np.diff(cells.first)[cell]
+                query, begin = np.repeat(query, parts), np.repeat(cells.first[cell], parts)
+                part = begin + np.arange(len(begin)) - np.repeat(np.cumsum(parts) - parts, parts)
+                for low in range(0, len(part), 8192):
+                    at = pa.array(query[low : low + 8192])
+                    columns = [pa.array(part[low : low + 8192]), batch.column(0).take(at), batch.column(1).take(at), pa.array(least).take(at)]
+                    yield pa.RecordBatch.from_arrays(columns, ["part", "id", "vector", "least"])
 
     return run
 
 
-def _search(starts: DataFrame, graph: DataFrame, nodes: DataFrame, queries: DataFrame) -> DataFrame:
-    """Walk from each query's starting edges to its ``BEAM`` closest vectors found."""
-    found = stored(starts, "search")
-    done = None
-    for _ in range(HOPS):
-        fresh = found.select("a", "b", "closeness")
-        if done is not None:
-            fresh = fresh.join(done, ["a", "b"], "left_anti")
-        fresh = fresh.withColumn("rank", F.row_number().over(Window.partitionBy("a").orderBy(F.desc("closeness"), "b")))
-        fresh = stored(fresh.where(F.col("rank") <= EXPANDED).select("a", "b"), "search")
-        done = fresh if done is None else done.union(fresh)
-        onward = fresh.select("a", F.col("b").alias("via")).join(graph.select(F.col("a").alias("via"), "b"), "via")
-        onward = onward.select("a", "b").distinct().join(found.select("a", "b"), ["a", "b"], "left_anti").where("a != b")
-        reached = onward.join(nodes.select(F.col("id").alias("b"), "vector"), "b").join(
-            queries.select(F.col("id").alias("a"), F.col("vector").alias("own")), "a"
-        )
-        reached = reached.select("a", "b", "own", "vector").mapInArrow(_hop(BEAM), _EDGES)
-        found = stored(_keep_best(found.union(reached), BEAM), "search")
-    return found
-
-
-def _unit_bytes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        rows = []
-        for values in batch.column(1).to_pylist():
-            vector = np.array(values, np.float64)
-            vector /= np.abs(vector).max()
-            rows.append(np.rint(127 * vector / np.linalg.norm(vector)).astype(np.int8).tobytes())
-        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(rows, pa.binary())], ["id", "vector"])
+def _compared(most: int):
+    """The ``most`` vectors of a part that are closest to each query sent there, ties to the smaller id."""
+
+    def work(table: pa.Table) -> pa.Table:
+        asks = table.column("least").is_valid()
+        queries, members = table.filter(asks), table.filter(table.column("least").is_null())
+        found = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
+        if len(queries) and len(members):
+            ids, vectors = members.column("id").to_numpy(), _matrix(members.column("vector"))
+            step = max(1, PRODUCTS // len(ids))
+            for start in range(0, len(queries), step):
+                some = queries.slice(start, step)
+                own, least = some.column("id").to_numpy(), some.column("least").to_numpy()
+                near = _matrix(some.column("vector")) @ vectors.T
+                query, member = np.nonzero(near >= least[:, None])
+                a, b, closeness = own[query], ids[member], np.round(near[query, member], DECIMALS)
+                order = np.lexsort((b, -closeness, query))
+                order = order[a[order] != b[order]]
+                rank = np.arange(len(order)) - np.searchsorted(query[order], query[order])
+                order = order[rank < most]
+                found.append((a[order], b[order], closeness[order]))
+        return pa.table(dict(zip(("a", "b", "closeness"), map(np.concatenate, zip(*found)))))
+
+    return work
+
+
+def closest_nodes(nodes: DataFrame, queries: DataFrame, most: int) -> DataFrame:
+    """The ``most`` closest other nodes of each query, and some spare ones, as ``a`` and ``b``.
+
+    ``nodes`` has a unique ``id`` and a ``vector``, the doubles of a unit vector;
+    ``queries`` are some of its rows.
+    """
+    count, asked, width = nodes.count(), queries.count(), nodes.agg(F.max(F.length("vector"))).first()[0] or 8
+    every = -(-count * width // SAMPLE_BYTES) or 1
+    rows = nodes.where(F.pmod(F.xxhash64("id"), F.lit(every)) == 0).toArrow()
+    ids, sample = rows.column("id").to_numpy(), _matrix(rows.column("vector")).reshape(len(rows), width // 8)
+    wanted = min(-(-count * width // PART_BYTES), len(sample) // 8) or 1
+    centres = _centres(sample, wanted) if len(sample) else np.zeros((1, width // 8))
+
+    members = stored(nodes.mapInArrow(_in_cells(centres), "id long, vector binary, cell long, angle double"), "cells")
+    reach, parts = np.zeros(len(centres)), np.zeros(len(centres), np.int64)
+    for cell, angle, size in members.groupBy("cell").agg(F.max("angle"), F.count("*")).collect():
+        reach[cell], parts[cell] = angle, -(-size * width // PART_BYTES)
+    cells = Cells(centres, reach, np.concatenate([[0], np.cumsum(parts)]))
+
+    # Where queries are very many, they meet each part in several turns.
+    turns = -(-asked * width // QUERY_BYTES) or 1
+    layout = members.sparkSession.createDataFrame(list(zip(range(len(parts)), cells.first.tolist(), parts.tolist())), "cell long, first long, parts long")
+    part = F.col("first") + F.pmod(F.xxhash64("id"), F.col("parts"))
+    turn = F.explode(F.sequence(F.lit(0), F.lit(turns - 1)))
+    held = members.join(F.broadcast(layout), "cell").select(part.alias("part"), turn.alias("turn"), "id", "vector", F.lit(None).cast("double").alias("least"))
+    sent = queries.mapInArrow(_routed(cells, ids, sample, most), "part long, id long, vector binary, least double")
+    sent = sent.select("part", F.pmod(F.xxhash64("id"), F.lit(turns)).cast("int").alias("turn"), "id", "vector", "least")
+    near = held.union(sent).groupBy("part", "turn").applyInArrow(_compared(most + SPARE), "a long, b long, closeness double")
+    order = Window.partitionBy("a").orderBy(F.desc("closeness"), "b")
+    return near.withColumn("place", F.row_number().over(order)).where(F.col("place") <= most + SPARE).select("a", "b")
 
 
 def _cosine(left: str, right: str) -> Column:
@@ -203,7 +184,7 @@ def _cosine(left: str, right: str) -> Column:
 
 
 def nearest_neighbours(embeddings: DataFrame, is_query: Column, most: int = 5) -> DataFrame:
-    """The ``most`` nearest other rows of each query row by cosine, from a graph search.
+    """The ``most`` nearest other rows of each query row by cosine.
 
     ``embeddings`` has a unique ``vec_id`` and an array ``embedding``; other
     columns are ignored. Rows for which ``is_query`` holds are looked up among
@@ -212,26 +193,28 @@ def nearest_neighbours(embeddings: DataFrame, is_query: Column, most: int = 5) -
     candidates. Vectors that are null, empty, all zero, or hold a null or
     non-finite component take no part.
 
-    Equal vectors are one node of the graph. Only the ``most + 1`` smallest
+    Equal vectors are one node of the search. Only the ``most + 1`` smallest
     ids of a node can appear in a result, so no other copies are carried along.
     """
     values = embeddings.select(
         F.col("vec_id").cast("long"), F.transform("embedding", lambda x: x.cast("double")).alias("embedding"), is_query.alias("asks")
     )
     sound = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
-    values = stored(values.where(sound & F.exists("embedding", lambda x: x != 0)), "vectors")
+    # A power of two changes no digit, but keeps the squares of tiny and huge components within range.
+    power = F.floor(F.log2(F.array_max(F.transform("embedding", F.abs)))).cast("double")
+    scale = F.pow(F.lit(2.0), F.greatest(F.least(-power, F.lit(1000.0)), F.lit(-1000.0)))
+    values = stored(values.where(sound & F.exists("embedding", lambda x: x != 0)).withColumn("scale", scale), "vectors")
+    values = values.withColumn("embedding", F.transform("embedding", lambda x: x * F.col("scale")))
     heads = values.groupBy("embedding").agg(F.min("vec_id").alias("id"))
     heads = stored(heads, "heads")
-    nodes = stored(heads.select("id", "embedding").mapInArrow(_unit_bytes, "id long, vector binary"), "nodes")
+    nodes = stored(heads.select("id", "embedding").mapInArrow(_unit_vectors, "id long, vector binary"), "nodes")
     first = Window.partitionBy("embedding").orderBy("vec_id")
     copies = values.withColumn("place", F.row_number().over(first)).where(F.col("place") <= most + 1)
     copies = stored(copies.join(heads, "embedding").select("id", "vec_id"), "copies")
     asking = stored(values.where("asks").join(heads, "embedding").select("id", F.col("vec_id").alias("query_id")), "queries")
 
-    graph = neighbour_graph(nodes)
-    queries = nodes.join(asking.select("id").distinct(), "id")
-    starts = graph.join(queries.select(F.col("id").alias("a")), "a").select("a", "b", "closeness")
-    found = _search(starts, graph, nodes, queries).select("a", "b").union(queries.select("id", "id"))
+    queries = stored(nodes.join(asking.select("id").distinct(), "id").select("id", "vector"), "asked")
+    found = stored(closest_nodes(nodes, queries, most), "found").union(queries.select("id", "id"))
 
     pairs = found.join(heads.select(F.col("id").alias("a"), F.col("embedding").alias("x")), "a").join(
         heads.select(F.col("id").alias("b"), F.col("embedding").alias("y")), "b"

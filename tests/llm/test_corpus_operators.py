@@ -10,7 +10,7 @@ import pytest
 import sentencepiece
 from pyspark.sql import functions as F
 
-from metricwatch.llm import language, quality, toxicity
+from metricwatch.llm import language, neighbours, quality, toxicity
 from metricwatch.llm.benchmark_overlap import benchmark_overlap, hit_words, without_benchmark
 from metricwatch.llm.hashed_terms import label_shares, labelled_sample, read_sample
 from metricwatch.llm.main_text import extract_main_text, main_text
@@ -223,6 +223,24 @@ def test_nearest_neighbours_find_the_nearest(spark):
     assert nearest_neighbours(frame.where("vec_id in (0, 1, 1001)"), F.col("vec_id") == 0).count() == 1
 
 
+@pytest.mark.parametrize("limit", [None, 4096])
+def test_no_nearest_neighbour_is_missed_in_tight_groups(spark, monkeypatch, limit):
+    for name in ("SAMPLE_BYTES", "PART_BYTES", "QUERY_BYTES") if limit else ():
+        monkeypatch.setattr(neighbours, name, 4 * limit if name == "SAMPLE_BYTES" else limit)
+    random = np.random.default_rng(8)
+    vectors = np.repeat(random.normal(size=(12, 24)), 60, axis=0) + 1e-4 * random.normal(size=(720, 24))
+    vectors = random.permutation(np.concatenate([vectors, random.normal(size=(280, 24))]))
+    sizes = np.where(np.arange(1000) % 7 == 0, 1e-170, np.where(np.arange(1000) % 11 == 0, 1e170, 1.0))
+    frame = spark.createDataFrame([(i, (v * s).tolist()) for i, (v, s) in enumerate(zip(vectors, sizes))], "vec_id long, embedding array<double>")
+    found = nearest_neighbours(frame, F.col("vec_id") % 10 == 0).collect()
+    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    near = unit @ unit.T
+    np.fill_diagonal(near, -2)
+    expected = {(q, rank, int(i)) for q in range(0, 1000, 10) for rank, i in enumerate(np.argsort(-near[q])[:5], 1)}
+    assert {(r["query_id"], r["rank"], r["vec_id"]) for r in found} == expected
+    assert all(r["score"] == pytest.approx(near[r["query_id"], r["vec_id"]], abs=1e-12) for r in found)
+
+
 def test_surrogates_keep_form_and_coreference(spark):
     # All names, numbers and addresses here are made up for the test.
     texts = [
