@@ -103,6 +103,20 @@ def test_archive_keeps_records_days_behind_the_newest(spark):
     assert sorted((r["offset"], bytes(r["value"]).decode()) for r in archived) == [(1, "new"), (2, "next"), (3, "late")]
 
 
+def test_archive_writes_one_file_for_a_small_topic_and_date(spark):
+    from metricwatch.sinks.archive import read_archive, start_archive
+
+    run = fresh_folder(spark, "test-archive-files")
+    day = 86_400
+    for date in (1, 2):
+        frame = records_frame(spark, [(topic, 100 * date + i, date * day, "x") for topic in "abc" for i in range(40 * date)])
+        frame.write.mode("append").parquet(f"{run}/records")
+        stream = spark.readStream.schema(frame.schema).parquet(f"{run}/records")
+        start_archive(stream, f"{run}/archive", f"{run}/checkpoint").awaitTermination()
+    archived = read_archive(spark, f"{run}/archive")
+    assert archived.count() == 3 * (40 + 80) and len(archived.inputFiles()) == 3 * 2
+
+
 def test_excess_beyond_64_bits_is_null(spark):
     from metricwatch.operators.baselines import attach_current_level
 
