@@ -25,11 +25,12 @@ state nor any task grows with the number of samples of a hot source.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Callable, Sequence
+import sys
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass, field
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -182,13 +183,23 @@ class RunningDetector:
             .withColumn("batch_day", F.lit(batch_day).cast("date"))
         )
         if self.console:
-            for alert in alerts.toLocalIterator():
-                print(alert)
+            alerts.foreachPartition(print_alerts)
         if self.sink is not None:
             columns = self.alert_columns or alerts.columns
             self.sink.write(alerts.select(*columns), batch_id)
 
 
+def print_alerts(alerts: Iterable[Row]) -> None:
+    """Print alerts on the console of the process that scored them.
+
+    In a local session that is the session's own console, on a cluster the
+    executors' output; no alert has to travel to the driver.
+    """
+    for alert in alerts:
+        print(alert)
+    sys.stdout.flush()
+
+
 def _batch_deviations(samples: DataFrame, medians: DataFrame, metric: str,
                       keys: Sequence[str]) -> DataFrame:
     """Histogram of this batch's deviations from the median current at this batch."""
