@@ -2,14 +2,16 @@ import datetime as dt
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.classic import dataframe as frames
 
 from conftest import records_frame
 from metricwatch.plans.detectors import PACKETS
 from metricwatch.settings import fresh_folder
 from metricwatch.sinks.alerts import FolderAlertSink
 from metricwatch.sources.records import file_stream
+from metricwatch.streaming import jobs
 from metricwatch.streaming.jobs import alert_columns, packet_parser
-from metricwatch.streaming.running import RunningDetector, start_detector
+from metricwatch.streaming.running import RunningDetector, print_alerts, start_detector
 from metricwatch.streaming.windowed import start_append, windowed_counts
 
 # Drifting series: the two MAD modes must disagree on the last value.
@@ -251,3 +253,28 @@ def test_rows_without_usage_move_the_watermark(spark):
                  f"{run_dir}/out", f"{run_dir}/ck").awaitTermination()
     rows = spark.read.parquet(f"{run_dir}/out").collect()
     assert [(r["samples"], r["median"]) for r in rows] == [(1, 1.0), (1, 1.0)]
+
+
+def test_printed_alerts_do_not_travel_to_the_driver(spark, monkeypatch, capsys):
+    def refused(*_):
+        raise AssertionError("alerts are fetched by the driver")
+
+    monkeypatch.setattr(frames.DataFrame, "toLocalIterator", refused)
+    message = '{"timestamp": "2025-06-02T00:00:00Z", "pkts": %d, "interface": "a"}'
+    records = records_frame(spark, [("ifpkts.a", i, 60 * i, message % (i if i < 20 else 9000)) for i in range(21)])
+    detector = RunningDetector(parse=packet_parser(), shape=PACKETS, threshold=3.12, console=True, state_dir=fresh_folder(spark, "test-console"))
+    detector.process(records, 0)
+    print_alerts(iter(["one", "two"]))
+    assert capsys.readouterr().out == "one\ntwo\n"
+
+
+def test_serving_view_replays_its_records_once(spark, monkeypatch, tmp_path):
+    day = 1_748_822_400 + 86_400 * 5  # 2025-06-07, the day before the batch run
+    message = '{"timestamp": "2025-06-07T00:00:00Z", "pkts": %d, "interface": "a"}'
+    rows = [("ifpkts.a", i, day + 86_400 * (i // 20), message % (9000 if i % 20 == 19 else i % 20)) for i in range(40)]
+    records_frame(spark, rows + rows[-1:]).write.parquet(f"{tmp_path}/metric_records.parquet")
+    replays, replay = [], jobs.replay
+    monkeypatch.setattr(jobs, "replay", lambda *args: replays.append(args) or replay(*args))
+    shown = jobs.alert_serving_view(spark, str(tmp_path)).collect()
+    assert sorted((row["layer"], row["offset"]) for row in shown) == [("batch", 19), ("speed", 39)]
+    assert len(replays) == 1
