@@ -1,11 +1,9 @@
-"""Phrases whose words stand together more often than chance, by partitioned mining.
-
-A phrase that is frequent in all texts must be frequent in at least one share of
-them, at a support lowered in proportion. So each share is mined first: for
-words and pairs, then for longer phrases, which can only be frequent where all
-their pairs are. What is frequent in any share is counted again in all texts,
-now exactly. The shares do not grow in number with the texts, since their support would
-sink to one and keep everything; each is mined by many tasks.
+"""Phrases whose words stand together more often than chance, counted by hash first.
+
+Words and pairs are counted by their hashes, then longer phrases, which can only
+be frequent where all their pairs are. What is frequent is counted again by its
+words. Each task adds up the hashes of a slice of text and hands them on packed
+by ranges, so that the many rare phrases never become rows of their own.
 """
 
 from __future__ import annotations
@@ -16,7 +14,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -24,14 +22,14 @@ from metricwatch.llm.hash_table import hash_table, listed
 from metricwatch.llm.storage import stored
 from metricwatch.llm.words import Words, byte_kinds, hash_words, scramble, text_slices, texts_of, windows
 
-# Shares that are mined apart.
-SHARES = 16
+# Ranges of hashes that are added up apart, a power of two.
+RANGES = 1024
 
 # Words in a phrase at most.
 LONGEST = 5
 
 # Bytes of text that a task mines at once.
-SLICE = 16 << 20
+SLICE = 4 << 20
 
 # Texts are split here into pieces, which no phrase crosses; spaces and tabs part words.
 BREAKS = b".,;:!?\n\x0b\x0c\r"
@@ -53,8 +51,8 @@ class Phrases(NamedTuple):
     found: list[tuple[np.ndarray, np.ndarray]]
 
 
-def find_phrases(batch: pa.RecordBatch) -> Phrases:
-    """All phrases of a batch of ``lang`` and ``text``, in lower case for A-Z."""
+def find_phrases(batch: pa.RecordBatch, longest: int = LONGEST) -> Phrases:
+    """All phrases of up to ``longest`` words of a batch of ``lang`` and ``text``, in lower case for A-Z."""
     words = hash_words(texts_of(batch.column(1)), _IN_WORDS, lower=True)
     named = batch.column(0).dictionary_encode()
     language = named.indices.to_numpy()[words.owners()]
@@ -64,7 +62,7 @@ def find_phrases(batch: pa.RecordBatch) -> Phrases:
     broken = np.cumsum(_IS_BREAK[np.frombuffer(words.data, np.uint8)], dtype=np.int32)[words.starts]
     words = words._replace(offsets=np.concatenate([[0], np.flatnonzero(np.diff(broken)) + 1, [len(broken)]]))
     found = []
-    for length in range(1, LONGEST + 1):
+    for length in range(1, longest + 1):
         hashes, first = windows(words, length)
         found.append((scramble(hashes ^ mark[first]), first))
     return Phrases(words, language, named.dictionary, found)
@@ -79,26 +77,37 @@ def _with_listed_pairs(phrases: Phrases, table: np.ndarray) -> np.ndarray:
     return np.concatenate([h[before[at + length - 1] == before[at]] for length, (h, at) in enumerate(phrases.found[2:], 3)])
 
 
-def _mined(texts: DataFrame, support: int, table: np.ndarray | None = None) -> DataFrame:
-    """Hashes of what is frequent in a share: words and pairs or, with a table of those, longer phrases."""
+def _packed(hashes: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
+    """Sorted hashes and their counts, with one row for each range of hashes that has any."""
+    begins = np.arange(RANGES, dtype=np.uint64) * np.uint64((1 << 64) // RANGES)
+    offsets = pa.py_buffer((8 * np.append(np.searchsorted(hashes, begins), len(hashes))).astype(np.int32))
+    columns = [pa.Array.from_buffers(pa.binary(), RANGES, [None, offsets, pa.py_buffer(x)]) for x in (hashes, counts)]
+    rows = pa.RecordBatch.from_arrays([pa.array(np.arange(RANGES, dtype=np.int32)), *columns], ["range", "hashes", "counts"])
+    return rows.filter(pc.greater(pc.binary_length(columns[0]), 0))
+
+
+def _frequent(texts: DataFrame, support: int, table: np.ndarray | None = None) -> DataFrame:
+    """Hashes with ``support`` occurrences: words and pairs or, with a table of those, longer phrases."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        share = TaskContext.get().partitionId() % SHARES
         for whole in batches:
             for batch in text_slices(whole, 1, SLICE):
-                phrases = find_phrases(batch)
-                short = [hashes for hashes, _ in phrases.found[:2]]
-                hashes, counts = np.unique(np.concatenate(short) if table is None else _with_listed_pairs(phrases, table), return_counts=True)
-                columns = [pa.array(np.full(len(hashes), share, np.int32)), pa.array(hashes.view(np.int64)), pa.array(counts)]
-                yield pa.RecordBatch.from_arrays(columns, ["share", "hash", "n"])
+                phrases = find_phrases(batch, 2 if table is None else LONGEST)
+                hashes = np.concatenate([h for h, _ in phrases.found]) if table is None else _with_listed_pairs(phrases, table)
+                yield _packed(*np.unique(hashes, return_counts=True))
 
-    counted = texts.mapInArrow(run, "share int, hash long, n long").groupBy("share", "hash").agg(F.sum("n").alias("n"))
-    # What occurs s times in all shares does so s / SHARES times at least in one.
-    return counted.where(F.col("n") * SHARES >= support).select("hash")
+    def add_up(rows: pa.Table) -> pa.Table:
+        hashes, counts = (np.frombuffer(b"".join(rows.column(name).to_pylist()), np.int64) for name in ("hashes", "counts"))
+        order = np.argsort(hashes)
+        hashes = hashes[order]
+        first = np.flatnonzero(np.append(True, hashes[1:] != hashes[:-1]))
+        return pa.table({"hash": hashes[first][np.add.reduceat(counts[order], first) >= support]})
 
+    return texts.mapInArrow(run, "range int, hashes binary, counts binary").groupBy("range").applyInArrow(add_up, "hash long")
 
-def _counted(texts: DataFrame, table: np.ndarray) -> DataFrame:
-    """Counts of all listed phrases, and of all words of a language under a null phrase."""
+
+def _counted(texts: DataFrame, table: np.ndarray, support: int) -> DataFrame:
+    """Counts of frequent phrases among those listed, and of all words of a language under a null phrase."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
@@ -106,18 +115,31 @@ def _counted(texts: DataFrame, table: np.ndarray) -> DataFrame:
                 words, language, languages, found = find_phrases(batch)
                 spelled, places = [None] * len(languages), [np.arange(len(languages))]
                 counts = [np.bincount(language, minlength=len(languages))]
+                ranges = [np.zeros(len(languages), np.int64)]
                 for length, (hashes, first) in enumerate(found, 1):
                     known = listed(table, hashes)
-                    _, at, n = np.unique(hashes[known], return_index=True, return_counts=True)
+                    distinct, at, n = np.unique(hashes[known], return_index=True, return_counts=True)
                     at = first[known][at]
                     spans = zip(words.starts[at].tolist(), words.ends[at + length - 1].tolist())
                     spelled += [b" ".join(words.data[low:high].lower().split()) for low, high in spans]
                     places.append(language[at])
                     counts.append(n)
-                columns = [languages.take(pa.array(np.concatenate(places))), pa.array(spelled, pa.binary()).cast(pa.string())]
-                yield pa.RecordBatch.from_arrays([*columns, pa.array(np.concatenate(counts))], ["lang", "phrase", "n"])
+                    ranges.append((distinct // np.uint64((1 << 64) // RANGES)).astype(np.int64))
+                ranges = np.concatenate(ranges)
+                order = np.argsort(ranges, kind="stable")
+                offsets = pa.array(np.searchsorted(ranges[order], np.arange(RANGES + 1)).astype(np.int32))
+                values = [languages.take(pa.array(np.concatenate(places))), pa.array(spelled, pa.binary()).cast(pa.string()), pa.array(np.concatenate(counts))]
+                lists = [pa.ListArray.from_arrays(offsets, column.take(pa.array(order))) for column in values]
+                rows = pa.RecordBatch.from_arrays([pa.array(np.arange(RANGES, dtype=np.int32)), *lists], ["range", "lang", "phrase", "n"])
+                yield rows.filter(pc.greater(pc.list_value_length(lists[0]), 0))
+
+    def add_up(rows: pa.Table) -> pa.Table:
+        phrases = pa.table({name: pc.list_flatten(rows.column(name)) for name in ("lang", "phrase", "n")})
+        sums = phrases.group_by(["lang", "phrase"]).aggregate([("n", "sum")]).rename_columns(["lang", "phrase", "n"])
+        return sums.filter(pc.or_(pc.is_null(sums.column("phrase")), pc.greater_equal(sums.column("n"), support)))
 
-    return texts.mapInArrow(run, "lang string, phrase string, n long").groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
+    packed = texts.mapInArrow(run, "range int, lang array<string>, phrase array<string>, n array<long>")
+    return packed.groupBy("range").applyInArrow(add_up, "lang string, phrase string, n long")
 
 
 def _part(phrase: str, words: Column) -> Column:
@@ -132,9 +154,9 @@ def frequent_phrases(docs: DataFrame, support: int = 100) -> DataFrame:
     without a language count as ``und``.
     """
     texts = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text")
-    short = hash_table(_mined(texts, support), F.col("hash"))
-    table = short | hash_table(_mined(texts, support, short), F.col("hash"))
-    return _counted(texts, table).where(F.col("phrase").isNull() | (F.col("n") >= support))
+    short = hash_table(_frequent(texts, support), F.col("hash"))
+    table = short | hash_table(_frequent(texts, support, short), F.col("hash"))
+    return _counted(texts, table, support)
 
 
 def collocations(docs: DataFrame, support: int = 100, top: int = 2000) -> DataFrame:

@@ -4,9 +4,10 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 
-from metricwatch.llm.collocations import collocations
+from metricwatch.llm.collocations import RANGES, _packed, collocations, find_phrases, frequent_phrases
 from metricwatch.llm.mixing import mix_sources
 from metricwatch.llm.spelling import INDEX_WORDS, near_pairs, spelling_variants
 from metricwatch.llm.surrogates import draw_surrogates
@@ -70,6 +71,18 @@ def test_collocations_match_plain_counts(docs):
     assert collocations(docs.where("doc_id < 0")).count() == 0
 
 
+def test_rare_phrases_are_handed_on_packed(spark):
+    # 3,000 made-up words that meet only once; the few rows are ranges of hashes, not phrases.
+    texts = spark.createDataFrame([("en", " ".join(f"w{i}" for i in range(3000)) + " the end" * 30)], "lang string, text string")
+    hashes, counts = np.unique(find_phrases(texts.toArrow().to_batches()[0], 2).found[1][0], return_counts=True)
+    rows = _packed(hashes, counts)
+    assert len(hashes) > 3000 and rows.num_rows <= RANGES
+    assert b"".join(rows.column(1).to_pylist()) == hashes.tobytes()
+    assert {row["phrase"]: row["n"] for row in frequent_phrases(texts, 30).where("phrase is not null").collect()} == {
+        "the": 30, "end": 30, "the end": 30,
+    }
+
+
 def differ_by_one(one, other):
     short, long = sorted((one, other), key=len)
     if len(short) == len(long):
