@@ -25,6 +25,9 @@ from metricwatch.llm.words import Words, byte_kinds, hash_words, scramble, text_
 # Ranges of hashes that are added up apart, a power of two.
 RANGES = 1024
 
+# Bits of a hash that its range tells already.
+_KNOWN_BITS = RANGES.bit_length() - 1
+
 # Words in a phrase at most.
 LONGEST = 5
 
@@ -77,31 +80,43 @@ def _with_listed_pairs(phrases: Phrases, table: np.ndarray) -> np.ndarray:
     return np.concatenate([h[before[at + length - 1] == before[at]] for length, (h, at) in enumerate(phrases.found[2:], 3)])
 
 
-def _packed(hashes: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
-    """Sorted hashes and their counts, with one row for each range of hashes that has any."""
+def _packed(hashes: np.ndarray, counts: np.ndarray, short: bool = False) -> pa.RecordBatch:
+    """Sorted hashes and their counts, with one row for each range of hashes that has any.
+
+    ``short`` keeps only the 32 bits of a hash that follow those its range tells, and
+    counts of 32 bits, which is half the size. Hashes that differ only in later bits are
+    then added up together: that may list a rare phrase, but never misses a frequent one.
+    """
     begins = np.arange(RANGES, dtype=np.uint64) * np.uint64((1 << 64) // RANGES)
-    offsets = pa.py_buffer((8 * np.append(np.searchsorted(hashes, begins), len(hashes))).astype(np.int32))
-    columns = [pa.Array.from_buffers(pa.binary(), RANGES, [None, offsets, pa.py_buffer(x)]) for x in (hashes, counts)]
+    ends = np.append(np.searchsorted(hashes, begins), len(hashes))
+    if short:
+        hashes, counts = (hashes >> np.uint64(32 - _KNOWN_BITS)).astype(np.uint32), counts.astype(np.uint32)
+    columns = [
+        pa.Array.from_buffers(pa.binary(), RANGES, [None, pa.py_buffer((x.itemsize * ends).astype(np.int32)), pa.py_buffer(x)])
+        for x in (hashes, counts)
+    ]
     rows = pa.RecordBatch.from_arrays([pa.array(np.arange(RANGES, dtype=np.int32)), *columns], ["range", "hashes", "counts"])
     return rows.filter(pc.greater(pc.binary_length(columns[0]), 0))
 
 
 def _frequent(texts: DataFrame, support: int, table: np.ndarray | None = None) -> DataFrame:
-    """Hashes with ``support`` occurrences: words and pairs or, with a table of those, longer phrases."""
+    """First bits of the hashes with ``support`` occurrences: words and pairs or, with a table of those, longer phrases."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
             for batch in text_slices(whole, 1, SLICE):
                 phrases = find_phrases(batch, 2 if table is None else LONGEST)
                 hashes = np.concatenate([h for h, _ in phrases.found]) if table is None else _with_listed_pairs(phrases, table)
-                yield _packed(*np.unique(hashes, return_counts=True))
+                yield _packed(*np.unique(hashes, return_counts=True), short=True)
 
     def add_up(rows: pa.Table) -> pa.Table:
-        hashes, counts = (np.frombuffer(b"".join(rows.column(name).to_pylist()), np.int64) for name in ("hashes", "counts"))
+        hashes, counts = (np.frombuffer(b"".join(rows.column(name).to_pylist()), np.uint32) for name in ("hashes", "counts"))
         order = np.argsort(hashes)
         hashes = hashes[order]
         first = np.flatnonzero(np.append(True, hashes[1:] != hashes[:-1]))
-        return pa.table({"hash": hashes[first][np.add.reduceat(counts[order], first) >= support]})
+        frequent = hashes[first][np.add.reduceat(counts[order], first, dtype=np.int64) >= support].astype(np.uint64)
+        begin = np.uint64(rows.column("range")[0].as_py() << (64 - _KNOWN_BITS))
+        return pa.table({"hash": (begin | frequent << np.uint64(32 - _KNOWN_BITS)).view(np.int64)})
 
     return texts.mapInArrow(run, "range int, hashes binary, counts binary").groupBy("range").applyInArrow(add_up, "hash long")
 

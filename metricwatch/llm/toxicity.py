@@ -25,6 +25,9 @@ FACTORS = 4
 # Documents to learn from, at most; they are read by one task.
 MAX_TRAINING_ROWS = 10_000
 
+# Bytes of text that a task scores at once. Their terms take some thirty times as much memory.
+SLICE = 1 << 20
+
 # A term is weighed if it goes with the label more than chance would have it in one of a
 # thousand cases (chi-squared statistic), and stands in a few rows at least.
 LEAST_CHI_SQUARED = 10.8
@@ -151,7 +154,7 @@ def with_toxicity(docs: DataFrame, machine: Machine) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
-            for batch in text_slices(whole, 1):
+            for batch in text_slices(whole, 1, SLICE):
                 found = scores(terms(texts_of(batch.column(1))), machine)
                 yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found)], ["doc_id", "score"])
 
@@ -164,7 +167,7 @@ def without_toxic(docs: DataFrame, machine: Machine, threshold: float = 0.5) ->
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
-            for batch in text_slices(whole, text):
+            for batch in text_slices(whole, text, SLICE):
                 yield batch.filter(pa.array(scores(terms(texts_of(batch.column(text))), machine) < threshold))
 
     return docs.mapInArrow(run, docs.schema)

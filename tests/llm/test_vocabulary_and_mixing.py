@@ -78,6 +78,7 @@ def test_rare_phrases_are_handed_on_packed(spark):
     rows = _packed(hashes, counts)
     assert len(hashes) > 3000 and rows.num_rows <= RANGES
     assert b"".join(rows.column(1).to_pylist()) == hashes.tobytes()
+    assert _packed(hashes, counts, short=True).nbytes < 0.6 * rows.nbytes
     assert {row["phrase"]: row["n"] for row in frequent_phrases(texts, 30).where("phrase is not null").collect()} == {
         "the": 30, "end": 30, "the end": 30,
     }
