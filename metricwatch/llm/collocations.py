@@ -2,8 +2,9 @@
 
 Words and pairs are counted by their hashes, then longer phrases, which can only
 be frequent where all their pairs are. What is frequent is counted again by its
-words. Each task adds up the hashes of a slice of text and hands them on packed
-by ranges, so that the many rare phrases never become rows of their own.
+words. Each task adds up what it finds over many slices of text and hands it on
+packed by ranges of hashes: rare phrases never become rows of their own, and
+frequent ones are not handed on again with every slice.
 """
 
 from __future__ import annotations
@@ -34,6 +35,9 @@ LONGEST = 5
 # Bytes of text that a task mines at once.
 SLICE = 4 << 20
 
+# Bytes of counts that a task adds up before it hands them on.
+HELD = 32 << 20
+
 # Texts are split here into pieces, which no phrase crosses; spaces and tabs part words.
 BREAKS = b".,;:!?\n\x0b\x0c\r"
 _IN_WORDS = byte_kinds(bytes(b for b in range(256) if b not in BREAKS + b" \t"))
@@ -90,7 +94,7 @@ def _packed(hashes: np.ndarray, counts: np.ndarray, short: bool = False) -> pa.R
     begins = np.arange(RANGES, dtype=np.uint64) * np.uint64((1 << 64) // RANGES)
     ends = np.append(np.searchsorted(hashes, begins), len(hashes))
     if short:
-        hashes, counts = (hashes >> np.uint64(32 - _KNOWN_BITS)).astype(np.uint32), counts.astype(np.uint32)
+        hashes, counts = (hashes >> np.uint64(32 - _KNOWN_BITS)).astype(np.uint32), np.minimum(counts, 0xFFFFFFFF).astype(np.uint32)
     columns = [
         pa.Array.from_buffers(pa.binary(), RANGES, [None, pa.py_buffer((x.itemsize * ends).astype(np.int32)), pa.py_buffer(x)])
         for x in (hashes, counts)
@@ -99,16 +103,50 @@ def _packed(hashes: np.ndarray, counts: np.ndarray, short: bool = False) -> pa.R
     return rows.filter(pc.greater(pc.binary_length(columns[0]), 0))
 
 
+def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    return (part for batch in batches for part in text_slices(batch, 1, SLICE))
+
+
+def _sums(counted: pa.Table) -> pa.Table:
+    """One row for all rows that differ only in ``n``, the last column, with its sum."""
+    *keys, _ = names = counted.column_names
+    return counted.group_by(keys, use_threads=False).aggregate([("n", "sum")]).rename_columns(names)
+
+
+def _added_up(parts: Iterator[pa.Table]) -> Iterator[pa.Table]:
+    """Sums over as many parts as fit in ``HELD`` bytes."""
+    held, size = [], 0
+    for part in parts:
+        held.append(part)
+        size += part.nbytes
+        if size >= HELD:
+            held = [_sums(pa.concat_tables(held))]
+            size = held[0].nbytes
+            # Where much was equal there is room for more parts.
+            if size > HELD // 2:
+                yield held.pop()
+                size = 0
+    if held:
+        yield _sums(pa.concat_tables(held))
+
+
+def _hashes(batches: Iterator[pa.RecordBatch], table: np.ndarray | None) -> Iterator[pa.RecordBatch]:
+    """Packed hashes of all words and pairs or, with a table of those, of the longer phrases made of listed pairs."""
+
+    def count(batch: pa.RecordBatch) -> pa.Table:
+        phrases = find_phrases(batch, 2 if table is None else LONGEST)
+        hashes = np.concatenate([h for h, _ in phrases.found]) if table is None else _with_listed_pairs(phrases, table)
+        return pa.table(dict(zip(("hash", "n"), np.unique(hashes, return_counts=True))))
+
+    for sums in _added_up(map(count, _slices(batches))):
+        hashes, counts = (column.to_numpy() for column in sums.columns)
+        order = np.argsort(hashes)
+        yield _packed(hashes[order], counts[order], short=True)
+
+
 def _frequent(texts: DataFrame, support: int, table: np.ndarray | None = None) -> DataFrame:
     """First bits of the hashes with ``support`` occurrences: words and pairs or, with a table of those, longer phrases."""
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for whole in batches:
-            for batch in text_slices(whole, 1, SLICE):
-                phrases = find_phrases(batch, 2 if table is None else LONGEST)
-                hashes = np.concatenate([h for h, _ in phrases.found]) if table is None else _with_listed_pairs(phrases, table)
-                yield _packed(*np.unique(hashes, return_counts=True), short=True)
-
     def add_up(rows: pa.Table) -> pa.Table:
         hashes, counts = (np.frombuffer(b"".join(rows.column(name).to_pylist()), np.uint32) for name in ("hashes", "counts"))
         order = np.argsort(hashes)
@@ -118,42 +156,63 @@ def _frequent(texts: DataFrame, support: int, table: np.ndarray | None = None) -
         begin = np.uint64(rows.column("range")[0].as_py() << (64 - _KNOWN_BITS))
         return pa.table({"hash": (begin | frequent << np.uint64(32 - _KNOWN_BITS)).view(np.int64)})
 
-    return texts.mapInArrow(run, "range int, hashes binary, counts binary").groupBy("range").applyInArrow(add_up, "hash long")
+    packed = texts.mapInArrow(lambda batches: _hashes(batches, table), "range int, hashes binary, counts binary")
+    return packed.groupBy("range").applyInArrow(add_up, "hash long")
+
+
+def _spelled(batches: Iterator[pa.RecordBatch], table: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """Listed phrases and their counts, a row for each range of hashes and language.
+
+    Line breaks, which no phrase has, part the phrases of a row. An empty phrase
+    counts all words of its language.
+    """
+
+    def count(batch: pa.RecordBatch) -> pa.Table:
+        words, language, languages, found = find_phrases(batch)
+        spelled, places = [b""] * len(languages), [np.arange(len(languages))]
+        counts = [np.bincount(language, minlength=len(languages))]
+        ranges = [np.zeros(len(languages), np.int32)]
+        known = np.ones(len(words.hashes) + 1, bool)
+        for length, (hashes, first) in enumerate(found, 1):
+            # Only phrases whose shorter ones are all listed can be frequent.
+            likely = np.flatnonzero(known[first] & known[first + 1])
+            likely = likely[listed(table, hashes[likely])]
+            hashes, first = hashes[likely], first[likely]
+            known = np.zeros(len(known), bool)
+            known[first] = True
+            distinct, at, n = np.unique(hashes, return_index=True, return_counts=True)
+            at = first[at]
+            spans = zip(words.starts[at].tolist(), words.ends[at + length - 1].tolist())
+            spelled += [b" ".join(words.data[low:high].lower().split()) for low, high in spans]
+            places.append(language[at])
+            counts.append(n)
+            ranges.append((distinct // np.uint64((1 << 64) // RANGES)).astype(np.int32))
+        return pa.table({
+            "range": np.concatenate(ranges),
+            "lang": languages.take(pa.array(np.concatenate(places))),
+            "phrase": pa.array(spelled, pa.binary()).cast(pa.string()),
+            "n": np.concatenate(counts),
+        })
+
+    for sums in _added_up(map(count, _slices(batches))):
+        rows = sums.group_by(["range", "lang"], use_threads=False).aggregate([("phrase", "list"), ("n", "list")])
+        joined = pc.binary_join(rows.column("phrase_list"), "\n")
+        columns = [rows.column("range"), rows.column("lang"), joined, rows.column("n_list")]
+        yield from pa.table(columns, ["range", "lang", "phrases", "counts"]).to_batches()
 
 
 def _counted(texts: DataFrame, table: np.ndarray, support: int) -> DataFrame:
     """Counts of frequent phrases among those listed, and of all words of a language under a null phrase."""
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for whole in batches:
-            for batch in text_slices(whole, 1, SLICE):
-                words, language, languages, found = find_phrases(batch)
-                spelled, places = [None] * len(languages), [np.arange(len(languages))]
-                counts = [np.bincount(language, minlength=len(languages))]
-                ranges = [np.zeros(len(languages), np.int64)]
-                for length, (hashes, first) in enumerate(found, 1):
-                    known = listed(table, hashes)
-                    distinct, at, n = np.unique(hashes[known], return_index=True, return_counts=True)
-                    at = first[known][at]
-                    spans = zip(words.starts[at].tolist(), words.ends[at + length - 1].tolist())
-                    spelled += [b" ".join(words.data[low:high].lower().split()) for low, high in spans]
-                    places.append(language[at])
-                    counts.append(n)
-                    ranges.append((distinct // np.uint64((1 << 64) // RANGES)).astype(np.int64))
-                ranges = np.concatenate(ranges)
-                order = np.argsort(ranges, kind="stable")
-                offsets = pa.array(np.searchsorted(ranges[order], np.arange(RANGES + 1)).astype(np.int32))
-                values = [languages.take(pa.array(np.concatenate(places))), pa.array(spelled, pa.binary()).cast(pa.string()), pa.array(np.concatenate(counts))]
-                lists = [pa.ListArray.from_arrays(offsets, column.take(pa.array(order))) for column in values]
-                rows = pa.RecordBatch.from_arrays([pa.array(np.arange(RANGES, dtype=np.int32)), *lists], ["range", "lang", "phrase", "n"])
-                yield rows.filter(pc.greater(pc.list_value_length(lists[0]), 0))
-
     def add_up(rows: pa.Table) -> pa.Table:
-        phrases = pa.table({name: pc.list_flatten(rows.column(name)) for name in ("lang", "phrase", "n")})
-        sums = phrases.group_by(["lang", "phrase"]).aggregate([("n", "sum")]).rename_columns(["lang", "phrase", "n"])
-        return sums.filter(pc.or_(pc.is_null(sums.column("phrase")), pc.greater_equal(sums.column("n"), support)))
-
-    packed = texts.mapInArrow(run, "range int, lang array<string>, phrase array<string>, n array<long>")
+        phrases, counts = pc.split_pattern(rows.column("phrases"), "\n"), rows.column("counts")
+        lang = rows.column("lang").take(pa.array(np.repeat(np.arange(len(rows)), pc.list_value_length(counts).to_numpy())))
+        sums = _sums(pa.table({"lang": lang, "phrase": pc.list_flatten(phrases), "n": pc.list_flatten(counts)}))
+        total = pc.equal(sums.column("phrase"), "")
+        named = pc.if_else(total, pa.scalar(None, pa.string()), sums.column("phrase"))
+        return sums.set_column(1, "phrase", named).filter(pc.or_(total, pc.greater_equal(sums.column("n"), support)))
+
+    packed = texts.mapInArrow(lambda batches: _spelled(batches, table), "range int, lang string, phrases string, counts array<long>")
     return packed.groupBy("range").applyInArrow(add_up, "lang string, phrase string, n long")
 
 

@@ -5,9 +5,10 @@ import re
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from metricwatch.llm.collocations import RANGES, _packed, collocations, find_phrases, frequent_phrases
+from metricwatch.llm.collocations import RANGES, _hashes, _packed, _spelled, collocations, find_phrases, frequent_phrases
 from metricwatch.llm.mixing import mix_sources
 from metricwatch.llm.spelling import INDEX_WORDS, near_pairs, spelling_variants
 from metricwatch.llm.surrogates import draw_surrogates
@@ -84,6 +85,17 @@ def test_rare_phrases_are_handed_on_packed(spark):
     }
 
 
+def test_a_task_hands_on_each_phrase_once():
+    # Made-up text that comes in many batches takes no more room than in one.
+    texts = [" ".join(f"w{i}" for i in range(start, start + 300)) for start in range(0, 3000, 300)]
+    batch = pa.record_batch({"lang": ["en", "de"] * 5, "text": texts})
+    everything = np.full(1 << 24, 255, np.uint8)
+    for hand_on, table in ((_hashes, None), (_hashes, everything), (_spelled, everything)):
+        once, often = (list(hand_on(iter([batch] * times), table)) for times in (1, 20))
+        assert sum(rows.nbytes for rows in often) == sum(rows.nbytes for rows in once) > 0
+        assert sum(rows.num_rows for rows in often) <= 2 * RANGES
+
+
 def differ_by_one(one, other):
     short, long = sorted((one, other), key=len)
     if len(short) == len(long):
