@@ -31,9 +31,12 @@ PLANES = SIGNED // 64
 # How far an estimate may lie below the threshold: over four standard errors.
 MARGIN = 0.065
 
-# Rounds in which each bucket picks a member by chance to compare the others with.
+# Most rounds in which each bucket picks a member by chance to compare the others with.
 CHANCE_ROUNDS = 2
 
+# Pairs apart for each row of the buckets up to which all are compared without such a round.
+FEW_APART = 16
+
 _random = np.random.default_rng(20240229)
 _FACTORS = _random.integers(0, 1 << 31, SIGNED, np.uint32) * np.uint32(2) + np.uint32(1)
 _SHIFTS = _random.integers(0, 1 << 32, SIGNED, np.uint32)
@@ -162,10 +165,14 @@ def _confirm_batches(size: int, threshold: int):
         for whole in batches:
             for start in range(0, whole.num_rows, 1000):
                 batch = whole.slice(start, 1000)
-                left = shingle_sets(texts_of(batch.column(2)), size)
-                right = shingle_sets(texts_of(batch.column(3)), size)
+                sides = []
+                for side in range(2):
+                    # Many pairs share a text, whose set is made once.
+                    texts = batch.column(side + 2).dictionary_encode(null_encoding="encode")
+                    sets = shingle_sets(texts_of(texts.dictionary), size)
+                    sides.append([sets[i] for i in texts.indices.to_pylist()])
                 linked = []
-                for one, other in zip(left, right):
+                for one, other in zip(*sides):
                     shared = len(np.intersect1d(one, other, assume_unique=True))
                     linked.append(100 * shared >= threshold * (len(one) + len(other) - shared))
                 yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(linked)], ["a", "b", "linked"])
@@ -173,11 +180,30 @@ def _confirm_batches(size: int, threshold: int):
     return run
 
 
-def _confirmed(pairs: DataFrame, texts: DataFrame, size: int, threshold: int, purpose: str) -> DataFrame:
+def _confirmed(pairs: DataFrame, texts: DataFrame, size: int, threshold: int) -> DataFrame:
     left = texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a"))
     right = texts.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b"))
     joined = pairs.join(left, "a").join(right, "b").select("a", "b", "text_a", "text_b")
-    return stored(joined.mapInArrow(_confirm_batches(size, threshold), "a long, b long, linked boolean"), purpose)
+    return stored(joined.mapInArrow(_confirm_batches(size, threshold), "a long, b long, linked boolean"), "pairs")
+
+
+def _compared(pairs: DataFrame, sketch: DataFrame, likely: Column) -> DataFrame:
+    """Distinct pairs of ``a`` and ``b`` whose signatures are alike; ``b`` may be in very many."""
+    return (
+        pairs.repartition("a")
+        .distinct()
+        .join(sketch.alias("x"), F.col("a") == F.col("x.doc_id"))
+        .join(sketch.alias("y"), (F.col("b") == F.col("y.doc_id")) & likely)
+        .select("a", "b")
+    )
+
+
+def _pairs_apart(placed: DataFrame) -> tuple[int, int]:
+    """Rows of all buckets, and pairs within a bucket whose members are in different components."""
+    sizes = placed.groupBy("bucket", "component").agg(F.count("*").cast("double").alias("n"))
+    sums = sizes.groupBy("bucket").agg(F.sum("n").alias("n"), F.sum(F.col("n") * F.col("n")).alias("within"))
+    row = sums.agg(F.sum("n"), F.sum((F.col("n") * F.col("n") - F.col("within")) / 2)).first()
+    return row[0] or 0, row[1] or 0
 
 
 def near_duplicate_groups(docs: DataFrame, size: int = 5, threshold: int = 80) -> DataFrame:
@@ -192,9 +218,9 @@ def near_duplicate_groups(docs: DataFrame, size: int = 5, threshold: int = 80) -
     Documents with equal sets are folded into one class first. Within a band
     bucket, every class is compared with the bucket's smallest and largest id,
     which joins large groups of copies by a number of pairs in proportion to
-    their size. Classes that still lie in different groups are then compared
-    with one that each bucket picks by chance, and what remains apart after
-    that with all likely partners.
+    their size. Where very many pairs still lie in different groups, classes
+    are compared with one that each bucket picks by chance, as long as that
+    finds links. What remains apart is compared with all likely partners.
     """
     whole = docs.select(F.col("doc_id").cast("long"), "text")
     marks = stored(whole.mapInArrow(_band_batches(size), _BANDS), "bands")
@@ -207,7 +233,7 @@ def near_duplicate_groups(docs: DataFrame, size: int = 5, threshold: int = 80) -
         "classes",
     )
     heads = marks.join(classes.where("doc_id = class_id"), "doc_id")
-    members = heads.select(F.explode("bands").alias("bucket"), "doc_id")
+    members = heads.select(F.explode("bands").alias("bucket"), "doc_id").repartition("bucket")
     spans = members.groupBy("bucket").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low != high")
     members = stored(members.join(spans, "bucket"), "buckets")
     # Texts are picked where they are read, not shuffled; a few without a partner may come along.
@@ -222,28 +248,33 @@ def near_duplicate_groups(docs: DataFrame, size: int = 5, threshold: int = 80) -
         (estimated_similarity("x", "y") >= threshold / 100 - MARGIN)
         & (100 * F.least("x.n_shingles", "y.n_shingles") >= threshold * F.greatest("x.n_shingles", "y.n_shingles"))
     )
-    stars = members.select(F.col("doc_id").alias("a"), F.explode(F.array("low", "high")).alias("b")).where("a != b")
-    stars = stars.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-    stars = (
-        stars.join(sketch.alias("x"), F.col("a") == F.col("x.doc_id"))
-        .join(sketch.alias("y"), (F.col("b") == F.col("y.doc_id")) & likely)
-        .select("a", "b")
-    )
-    checked = _confirmed(stars, texts, size, threshold, "pairs")
+    stars = members.select(F.col("doc_id").alias("a"), F.explode(F.array("low", "high")).alias("b"), "low")
+    # The smallest and the largest id make one pair, not two.
+    stars = stars.where("a != b and a != low").select("a", "b")
+    checked = _confirmed(_compared(stars, sketch, likely), texts, size, threshold)
     groups = connected_components(checked.where("linked"))
+    useful = True
     for seed in (*range(CHANCE_ROUNDS), None):
+        if seed is not None and not useful:
+            continue
         placed = (
             members.select("bucket", "doc_id")
             .join(groups, F.col("doc_id") == F.col("id"), "left")
             .select("bucket", "doc_id", F.coalesce("component", "doc_id").alias("component"))
         )
-        mixed = placed.groupBy("bucket").agg(
-            F.min("component").alias("c"),
-            F.max("component").alias("d"),
-            F.min_by(F.struct("doc_id", "component"), F.xxhash64("bucket", "doc_id", F.lit(seed or 0))).alias("pick"),
-        )
-        mixed = mixed.where("c != d")
-        if seed is None:
+        if seed is not None:
+            rows, apart = _pairs_apart(placed)
+            useful = apart > FEW_APART * rows
+            if not useful:
+                continue
+            picks = placed.groupBy("bucket").agg(
+                F.min_by(F.struct("doc_id", "component"), F.xxhash64("bucket", "doc_id", F.lit(seed))).alias("pick")
+            )
+            picked = placed.join(picks, "bucket").where("component != pick.component")
+            pairs = _compared(picked.select(F.col("doc_id").alias("a"), F.col("pick.doc_id").alias("b")), sketch, likely)
+        else:
+            placed = placed.repartition("bucket")
+            mixed = placed.groupBy("bucket").agg(F.min("component").alias("c"), F.max("component").alias("d")).where("c != d")
             placed = placed.join(mixed.select("bucket"), "bucket").join(sketch, "doc_id")
             pairs = placed.alias("x").join(
                 placed.alias("y"),
@@ -251,21 +282,10 @@ def near_duplicate_groups(docs: DataFrame, size: int = 5, threshold: int = 80) -
                 # Each pair once, from the first bucket it shares.
                 & (F.array_min(F.array_intersect("x.bands", "y.bands")) == F.col("x.bucket")),
             )
-            pairs = pairs.select(F.col("x.doc_id").alias("p"), F.col("y.doc_id").alias("q"))
-        else:
-            picked = placed.join(mixed.select("bucket", "pick"), "bucket").where("component != pick.component")
-            picked = picked.select(F.col("doc_id").alias("p"), F.col("pick.doc_id").alias("q")).distinct()
-            pairs = (
-                picked.join(sketch.alias("x"), F.col("p") == F.col("x.doc_id"))
-                .join(sketch.alias("y"), (F.col("q") == F.col("y.doc_id")) & likely)
-                .select("p", "q")
-            )
-        pairs = pairs.select(F.least("p", "q").alias("a"), F.greatest("p", "q").alias("b")).distinct()
-        fresh = pairs.join(checked.select("a", "b"), ["a", "b"], "left_anti")
-        fresh = _confirmed(fresh, texts, size, threshold, "pairs")
-        checked = checked.union(fresh)
-        links = fresh.where("linked").select("a", "b")
-        if not links.isEmpty():
+            pairs = pairs.select(F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b"))
+        links = _confirmed(pairs, texts, size, threshold).where("linked").select("a", "b")
+        useful = not links.isEmpty()
+        if useful:
             # The groups found so far stand for all earlier links.
             groups = connected_components(links.union(groups.select("id", "component")))
 

@@ -10,7 +10,7 @@ import pytest
 import sentencepiece
 from pyspark.sql import functions as F
 
-from metricwatch.llm import language, neighbours, quality, toxicity
+from metricwatch.llm import language, near_duplicates, neighbours, quality, toxicity
 from metricwatch.llm.benchmark_overlap import benchmark_overlap, hit_words, without_benchmark
 from metricwatch.llm.hashed_terms import label_shares, labelled_sample, read_sample
 from metricwatch.llm.main_text import extract_main_text, main_text
@@ -18,6 +18,7 @@ from metricwatch.llm.near_duplicates import near_duplicate_groups, without_near_
 from metricwatch.llm.neighbours import nearest_neighbours
 from metricwatch.llm.pieces import encode_pieces
 from metricwatch.llm.repeated_passages import without_repeated_passages
+from metricwatch.llm.storage import stored
 from metricwatch.llm.surrogates import find_entities, replace_personal_data
 
 WORDS = np.array([f"w{i}" for i in range(400)])
@@ -72,6 +73,16 @@ def test_near_duplicates_match_all_pairs(docs, nothing):
     assert near_duplicate_groups(nothing).count() == 0
 
 
+@pytest.mark.parametrize(("few", "rounds"), [(near_duplicates.FEW_APART, 2), (-1, 3)])
+def test_near_duplicates_search_by_chance_only_while_it_pays(docs, monkeypatch, few, rounds):
+    purposes = []
+    monkeypatch.setattr(near_duplicates, "FEW_APART", few)
+    monkeypatch.setattr(near_duplicates, "stored", lambda frame, purpose: purposes.append(purpose) or stored(frame, purpose))
+    found = by_id(near_duplicate_groups(docs))
+    assert purposes.count("pairs") == rounds
+    assert [found[i]["component_id"] for i in (3, 4, 6, 7, 8)] == [3, 3, 6, 6, 6]
+
+
 def test_repeated_passages_match_brute_force(docs, nothing):
     first, expected = {}, {}
     for i, text in enumerate(odd_texts()):
