@@ -37,6 +37,9 @@ CHANCE_ROUNDS = 2
 # Pairs apart for each row of the buckets up to which all are compared without such a round.
 FEW_APART = 16
 
+# Bytes of text whose words are hashed at once; some ten times as much memory is needed for them.
+SLICE = 2 << 20
+
 _random = np.random.default_rng(20240229)
 _FACTORS = _random.integers(0, 1 << 31, SIGNED, np.uint32) * np.uint32(2) + np.uint32(1)
 _SHIFTS = _random.integers(0, 1 << 32, SIGNED, np.uint32)
@@ -107,7 +110,7 @@ def _band_lists(lowest: np.ndarray) -> pa.ListArray:
 def _band_batches(size: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
-            for batch in text_slices(whole, 1):
+            for batch in text_slices(whole, 1, SLICE):
                 sets = shingle_sets(texts_of(batch.column(1)), size)
                 columns = [
                     batch.column(0),
@@ -124,7 +127,7 @@ def _band_batches(size: int):
 def _bit_batches(size: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
-            for batch in text_slices(whole, 1):
+            for batch in text_slices(whole, 1, SLICE):
                 sets = shingle_sets(texts_of(batch.column(1)), size)
                 lowest = np.stack([minima(s, SIGNED) for s in sets])
                 columns = [

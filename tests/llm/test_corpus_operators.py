@@ -6,6 +6,7 @@ import re
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import sentencepiece
 from pyspark.sql import functions as F
@@ -83,6 +84,14 @@ def test_near_duplicates_search_by_chance_only_while_it_pays(docs, monkeypatch,
     assert [found[i]["component_id"] for i in (3, 4, 6, 7, 8)] == [3, 3, 6, 6, 6]
 
 
+def test_near_duplicates_hash_few_texts_at_once():
+    texts = [sentence(i, 30_000) for i in range(40)]
+    batch = pa.RecordBatch.from_arrays([pa.array(range(40)), pa.array(texts)], ["doc_id", "text"])
+    for batches in (near_duplicates._band_batches(5), near_duplicates._bit_batches(5)):
+        parts = [part.num_rows for part in batches(iter([batch]))]
+        assert sum(parts) == 40 and max(parts) * len(texts[0]) < 3 << 20
+
+
 def test_repeated_passages_match_brute_force(docs, nothing):
     first, expected = {}, {}
     for i, text in enumerate(odd_texts()):
